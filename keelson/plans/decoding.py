@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from keelson.functions.codecs import RECORD_COLUMNS, csv_decode as csv_decode_frame
 from keelson.functions.codecs import split_decode as split_decode_frame
@@ -20,9 +28,19 @@ from keelson.sources.tables import load
 from keelson.sources.topic import POSITION, distinct_messages, good_records
 
 DECODED_COLUMNS = [*POSITION, *RECORD_COLUMNS, "is_bad", "error"]
-DECODED_SCHEMA = StructType.fromDDL(
-    "partition INT, offset BIGINT, uuid STRING, name STRING, age INT, dt BIGINT, "
-    "pt STRING, error STRING, value BINARY, is_bad BOOLEAN"
+DECODED_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("uuid", StringType()),
+        StructField("name", StringType()),
+        StructField("age", IntegerType()),
+        StructField("dt", LongType()),
+        StructField("pt", StringType()),
+        StructField("error", StringType()),
+        StructField("value", BinaryType()),
+        StructField("is_bad", BooleanType()),
+    ]
 )
 
 

@@ -16,7 +16,15 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from keelson.functions.codecs import RECORD_COLUMNS, encode_line, split_decode
 
@@ -24,7 +32,17 @@ MESSAGE_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, "
     "timestampType INT, key BINARY, value BINARY"
 )
-MESSAGE_SCHEMA = StructType.fromDDL(MESSAGE_DDL)
+MESSAGE_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampNTZType()),
+        StructField("timestampType", IntegerType()),
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+    ]
+)
 POSITION = ["partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
 
