@@ -18,7 +18,7 @@ no de-duplication because the max-per-key reduction is idempotent.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +33,25 @@ STORED_COLUMNS = ["uuid", "name", "age", "dt", "pt"]
 class MergeRule:
     """How rows of one table are merged: key, partition column and ordering.
 
-    ``order`` is compared left to right; the default orders by ``dt`` as
-    text, then the commit, then the arrival sequence.
+    ``order`` columns are compared left to right, those in ``as_text`` by
+    their text; the default orders by ``dt`` as text, then the commit, then
+    the arrival sequence.
     """
 
     key: str = "uuid"
     partition: str = "pt"
     columns: tuple[str, ...] = tuple(STORED_COLUMNS)
-    order: tuple[OrderItem, ...] = field(
-        default_factory=lambda: (F.col("dt").cast("string"), "_commit", "_seq")
-    )
+    order: tuple[str, ...] = ("dt", "_commit", "_seq")
+    as_text: tuple[str, ...] = ("dt",)
     hidden: tuple[str, ...] = ("_commit", "_seq")
 
+    def order_columns(self) -> list[OrderItem]:
+        return [F.col(c).cast("string") if c in self.as_text else c for c in self.order]
+
     def merge(self, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         """Newest row per key, with the record, hidden and ``extra`` columns."""
         keep = [c for c in (*self.columns, *self.hidden, *extra) if c != self.key]
-        return latest_by(rows, [self.key], list(self.order), keep).select(
+        return latest_by(rows, [self.key], self.order_columns(), keep).select(
             *self.columns, *self.hidden, *extra
         )
 
