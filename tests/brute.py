@@ -362,3 +362,48 @@ COLS = ("uuid", "name", "age", "dt", "pt")
 
 def project(best, cols=COLS + ("_commit",)):
     return sorted(tuple(r[c] for c in cols) for r in best.values())
+
+
+def backfill_records(tables_dir):
+    """Good backfill lines as text records with their (path, line_no)."""
+    out = []
+    for r in rows(tables_dir, "backfill_lines"):
+        line = r["line"].removeprefix("﻿").removesuffix("\r")
+        if line.strip(" \t") == "":
+            continue
+        rec = csv_fields(line)
+        if rec is None or rec[0] is None:
+            continue
+        uuid, name, age, dt, pt = rec
+        out.append(((r["path"], r["line_no"]), {
+            "uuid": uuid, "name": name,
+            "age": None if age is None else str(age),
+            "dt": None if dt is None else str(dt),
+            "pt": pt if pt else None,
+        }))
+    return out
+
+
+def backfill_upsert(tables_dir):
+    best = snapshot(tables_dir)
+    new_commit = max(r["commit_id"] for r in rows(tables_dir, "lake_commits")) + 1
+    ordered = sorted(backfill_records(tables_dir), key=lambda x: x[0])
+    for i, (_, rec) in enumerate(ordered):
+        r = dict(rec, _commit=new_commit, _seq=i)
+        cur = best.get(r["uuid"])
+        if cur is None or _order(r) > _order(cur):
+            best[r["uuid"]] = r
+    return best
+
+
+def add_column(tables_dir):
+    best = {k: dict(v, extra=None) for k, v in snapshot(tables_dir).items()}
+    new_commit = max(r["commit_id"] for r in rows(tables_dir, "lake_commits")) + 1
+    recs = sorted(good(tables_dir), key=lambda x: arrival(x[0]))
+    for i, (_, rec) in enumerate(recs):
+        r = {"uuid": rec[0], "name": rec[1], "age": str(rec[2]), "dt": str(rec[3]),
+             "pt": rec[4] if rec[4] else None, "extra": "666666", "_commit": new_commit, "_seq": i}
+        cur = best.get(r["uuid"])
+        if cur is None or _order(r) > _order(cur):
+            best[r["uuid"]] = r
+    return best
