@@ -20,6 +20,7 @@ from keelson.operators import snapshot as snap
 from keelson.operators import timeline as tl
 from keelson.sources.specs import spec_option, validate_specs
 from keelson.sources.tables import load
+from keelson.streaming.console import print_rows
 
 TABLE = "persona_mor"
 SNAPSHOT_COLUMNS = [*RECORD_COLUMNS, "_commit"]
@@ -138,21 +139,6 @@ def encode_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("uuid", encode_line_col(RECORD_COLUMNS).alias("line"))
 
 
-def print_rows(df: DataFrame) -> None:
-    """Print every row, untruncated, from the tasks that hold them.
-
-    Each task writes its own rows to its standard output, as a streaming
-    print sink does; nothing is collected to the driver.
-    """
-    columns = df.columns
-
-    def emit(rows):
-        for row in rows:
-            print(" | ".join("NULL" if row[c] is None else str(row[c]) for c in columns))
-
-    df.foreachPartition(emit)
-
-
 def mor_table_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the table under five text columns, merge, and print every row."""
     rows = stored_state(spark, tables_dir).snapshot().select(*RECORD_COLUMNS)

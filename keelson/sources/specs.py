@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 TABLE_TYPES = ("COPY_ON_WRITE", "MERGE_ON_READ")
 # A column entry of the DDL list: a name, blanks, and a type word with
 # optional parenthesised arguments, e.g. ``dt VARCHAR(20)``.
-_COLUMN_ENTRY = r"\A\s*[A-Za-z_][A-Za-z0-9_]*\s+[A-Za-z]+\s*(\(\s*[0-9]+(\s*,\s*[0-9]+)?\s*\))?\s*\z"
+_COLUMN_BODY = r"\s*[A-Za-z_][A-Za-z0-9_]*\s+[A-Za-z]+\s*(\(\s*[0-9]+(\s*,\s*[0-9]+)?\s*\))?\s*"
+_COLUMN_ENTRY = r"\A" + _COLUMN_BODY + r"\z"
 # Split the DDL at commas that are not inside parentheses.
 _TOP_LEVEL_COMMA = r",(?![^(]*\))"
 
@@ -111,7 +112,7 @@ def _problem_of(spec: TableSpec) -> str | None:
     if (spec.table_type or "").strip().upper() not in TABLE_TYPES:
         return f"unknown table type {spec.table_type!r}"
     entries = _split_top_level(spec.columns or "")
-    if not entries or not all(re.match(_COLUMN_ENTRY, e) for e in entries):
+    if not entries or not all(re.fullmatch(_COLUMN_BODY, e) for e in entries):
         return "columns is not a list of 'name TYPE'"
     names = [e.split()[0].lower() for e in entries]
     if len(set(names)) != len(names):

@@ -94,13 +94,20 @@ def topic_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if not _is_dir(spark, path):
         # A single file: stream its folder, restricted to that file name.
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop verbatim redeliveries: one row per ``(partition, offset)``."""
     return messages.dropDuplicates(POSITION)

@@ -120,7 +120,7 @@ def csv_fields(line, types=("s", "s", "i", "l", "s")):
     return tuple(out)
 
 
-def csv_decode(value):
+def csv_decode(value, types=("s", "s", "i", "l", "s")):
     text = utf8(value)
     if not text:
         return None
@@ -128,7 +128,7 @@ def csv_decode(value):
         text = text[:-2]
     elif text.endswith("\n"):
         text = text[:-1]
-    return csv_fields(text)
+    return csv_fields(text, types)
 
 
 def distinct_messages(tables_dir):
@@ -407,3 +407,32 @@ def add_column(tables_dir):
         if cur is None or _order(r) > _order(cur):
             best[r["uuid"]] = r
     return best
+
+
+def stream_latest(tables_dir, columns=("uuid", "name", "age", "dt", "pt")):
+    """Rows of the text ingest targets: newest by dt text, ties to later arrival."""
+    best = {}
+    for r, rec in good(tables_dir):
+        k = (str(rec[3]), arrival(r))
+        if rec[0] not in best or k > best[rec[0]][0]:
+            best[rec[0]] = (k, rec)
+    out = []
+    for _, rec in best.values():
+        full = {"uuid": rec[0], "name": rec[1], "age": str(rec[2]), "dt": str(rec[3]), "pt": rec[4] or None}
+        out.append(tuple(full[c] for c in columns))
+    return out
+
+
+def csv_latest(tables_dir, order):
+    """Rows of the CSV ingest targets (order 'ts' or 'arrival')."""
+    best = {}
+    for r in distinct_messages(tables_dir):
+        rec = csv_decode(r["value"], ("s", "s", "i", "s", "s") if order == "ts" else ("s", "s", "i", "l", "s"))
+        if rec is None or rec[0] is None:
+            continue
+        rec = rec[:4] + (rec[4] or None,)
+        ts_text = rec[3]
+        k = ((ts_text is not None, ts_text or ""), arrival(r)) if order == "ts" else (arrival(r),)
+        if rec[0] not in best or k > best[rec[0]][0]:
+            best[rec[0]] = (k, rec)
+    return [v[1] for v in best.values()]
