@@ -74,9 +74,13 @@ def split_decode(df: DataFrame, value: str = "value") -> DataFrame:
         "__parts", split_fields(F.col("__text"))
     )
     parts = F.col("__parts")
-    uuid, name, pt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 4)
-    age = strict_int(F.get(parts, 2), "int")
-    dt = strict_int(F.get(parts, 3), "bigint")
+    # Named steps keep each parse from being repeated inside later expressions.
+    staged = staged.select(
+        "*",
+        F.get(parts, 0).alias("__uuid"),
+        strict_int(F.get(parts, 2), "int").alias("__age"),
+        strict_int(F.get(parts, 3), "bigint").alias("__dt"),
+    )
     error = (
         F.when(raw.isNull(), F.lit("null value"))
         .when(F.col("__text").isNull(), F.lit("invalid utf-8"))
@@ -85,19 +89,19 @@ def split_decode(df: DataFrame, value: str = "value") -> DataFrame:
             F.size(parts) < 5,
             F.concat(F.lit("expected 5 fields, found "), F.size(parts).cast("string")),
         )
-        .when(uuid == "", F.lit("empty uuid"))
-        .when(age.isNull(), F.lit("age is not a 32-bit integer"))
-        .when(dt.isNull(), F.lit("dt is not a 64-bit integer"))
+        .when(F.col("__uuid") == "", F.lit("empty uuid"))
+        .when(F.col("__age").isNull(), F.lit("age is not a 32-bit integer"))
+        .when(F.col("__dt").isNull(), F.lit("dt is not a 64-bit integer"))
     )
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     return staged.select(
         *[F.col(c) for c in df.columns],
-        F.when(ok, uuid).alias("uuid"),
-        F.when(ok, name).alias("name"),
-        F.when(ok, age).alias("age"),
-        F.when(ok, dt).alias("dt"),
-        F.when(ok, pt).alias("pt"),
+        F.when(ok, F.col("__uuid")).alias("uuid"),
+        F.when(ok, F.get(parts, 1)).alias("name"),
+        F.when(ok, F.col("__age")).alias("age"),
+        F.when(ok, F.col("__dt")).alias("dt"),
+        F.when(ok, F.get(parts, 4)).alias("pt"),
         (~ok).alias("is_bad"),
         F.col("error"),
     )
@@ -115,25 +119,45 @@ def csv_decode_text(
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    pattern = csv_record_pattern(len(schema.fields))
-    staged = df.withColumn("__csv", text)
-    line = F.col("__csv")
-    raws = [F.regexp_extract(line, pattern, i + 1) for i in range(len(schema.fields))]
-    values = [_unquote(r) for r in raws]
-    typed = [_typed(v, f.dataType) for v, f in zip(values, schema.fields)]
+    n = len(schema.fields)
+    pattern = csv_record_pattern(n)
+    # Each step is its own projection over named columns, so that no
+    # expression is repeated inside another one.
+    staged = df.withColumn("__csv", text).withColumn("__quoted", F.col("__csv").contains('"'))
+    line, quoted = F.col("__csv"), F.col("__quoted")
+    # Lines without a quote are plain comma lists: split once.  Only quoted
+    # lines pay for the full CSV grammar.
+    staged = staged.withColumn("__parts", F.split(line, ",", -1))
+    staged = staged.select(
+        "*",
+        F.when(quoted, line.rlike(pattern))
+        .otherwise(F.size(F.col("__parts")) == n)
+        .alias("__wf"),
+        *[
+            F.when(quoted, F.regexp_extract(line, pattern, i + 1))
+            .otherwise(F.get(F.col("__parts"), i))
+            .alias(f"__r{i}")
+            for i in range(n)
+        ],
+    )
+    staged = staged.select("*", *[_unquote(F.col(f"__r{i}")).alias(f"__v{i}") for i in range(n)])
+    staged = staged.select(
+        "*", *[_typed(F.col(f"__v{i}"), f.dataType).alias(f"__t{i}") for i, f in enumerate(schema.fields)]
+    )
     error = F.when(line.isNull(), F.lit("not text")).when(
-        ~line.rlike(pattern), F.lit(f"not a CSV record of {len(schema.fields)} fields")
+        ~F.col("__wf"), F.lit(f"not a CSV record of {n} fields")
     )
-    for v, t, f in zip(values, typed, schema.fields):
+    for i, f in enumerate(schema.fields):
         if not isinstance(f.dataType, StringType):
             error = error.when(
-                (v != "") & t.isNull(), F.lit(f"{f.name} is not a valid {f.dataType.simpleString()}")
+                (F.col(f"__v{i}") != "") & F.col(f"__t{i}").isNull(),
+                F.lit(f"{f.name} is not a valid {f.dataType.simpleString()}"),
             )
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     return staged.select(
         *[F.col(c) for c in df.columns],
-        *[F.when(ok, t).alias(f.name) for t, f in zip(typed, schema.fields)],
+        *[F.when(ok, F.col(f"__t{i}")).alias(f.name) for i, f in enumerate(schema.fields)],
         (~ok).alias("is_bad"),
         F.col("error"),
     )

@@ -43,7 +43,7 @@ def split_fields(text: Column) -> Column:
     This is the classic ``String.split(",")`` rule: ``"a,b,,"`` has two
     fields and an empty or all-comma text has none.
     """
-    trimmed = F.regexp_replace(text, r",+\z", "")
+    trimmed = F.rtrim(text, F.lit(","))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1)
     )

@@ -121,7 +121,10 @@ def _text_targets(n: int, columns=RECORD_COLUMNS):
 
 
 def fanout_stream_ingest(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    max_files_per_trigger: int | None = None,
+    print_records: bool = True,
 ) -> DataFrame:
     """Main job: one stream into a merge-on-read and a copy-on-write table.
 
@@ -136,7 +139,7 @@ def fanout_stream_ingest(
         split_decode,
         _text_targets(2),
         ["persona_mor", "persona_cow"],
-        print_records=[*POSITION, *RECORD_COLUMNS],
+        print_records=[*POSITION, *RECORD_COLUMNS] if print_records else None,
         group_id=INGEST_GROUP,
         max_files_per_trigger=max_files_per_trigger,
     )
