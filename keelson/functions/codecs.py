@@ -60,41 +60,53 @@ def _typed(text: Column, data_type) -> Column:
     return text.try_cast(data_type)
 
 
-def split_decode(df: DataFrame, value: str = "value") -> DataFrame:
-    """Decode ``value`` bytes with the strict splitter into the typed record.
-
-    Adds ``uuid, name, age, dt, pt, is_bad, error`` to ``df``.  A record is bad
-    when the value is NULL, empty or not UTF-8, has fewer than five fields,
-    an empty uuid, or an age/dt that is not a 32/64-bit integer.  Text fields
-    are kept exactly (case, blanks, line breaks).  Bad rows have NULL record
-    columns and a reason in ``error``.
-    """
+def _split_stages(df: DataFrame, value: str) -> DataFrame:
+    """Named parse steps of the strict splitter, one projection each."""
     raw = F.col(value)
     staged = df.withColumn("__text", utf8_text(raw)).withColumn(
         "__parts", split_fields(F.col("__text"))
     )
     parts = F.col("__parts")
-    # Named steps keep each parse from being repeated inside later expressions.
     staged = staged.select(
         "*",
         F.get(parts, 0).alias("__uuid"),
         strict_int(F.get(parts, 2), "int").alias("__age"),
         strict_int(F.get(parts, 3), "bigint").alias("__dt"),
     )
+    ok = (
+        (F.size(parts) >= 5)
+        & (F.col("__uuid") != "")
+        & F.col("__age").isNotNull()
+        & F.col("__dt").isNotNull()
+    )
+    return staged.withColumn("__ok", F.coalesce(ok, F.lit(False)))
+
+
+def split_decode(df: DataFrame, value: str = "value") -> DataFrame:
+    """Decode ``value`` bytes with the strict splitter into the typed record.
+
+    Adds ``uuid, name, age, dt, pt, is_bad, error`` to ``df``.  A record is bad
+    when the value is NULL, empty or not UTF-8, has fewer than five fields,
+    an empty uuid, or an age/dt that is not a 32/64-bit integer.  Text fields
+    are kept exactly (case, blanks, line breaks).  Bad rows have NULL record
+    columns and a reason in ``error``.
+    """
+    raw = F.col(value)
+    staged = _split_stages(df, value)
+    parts, ok = F.col("__parts"), F.col("__ok")
     error = (
-        F.when(raw.isNull(), F.lit("null value"))
+        F.when(ok, F.lit(None).cast("string"))
+        .when(raw.isNull(), F.lit("null value"))
         .when(F.col("__text").isNull(), F.lit("invalid utf-8"))
         .when(F.col("__text") == "", F.lit("empty value"))
         .when(
             F.size(parts) < 5,
-            F.concat(F.lit("expected 5 fields, found "), F.size(parts).cast("string")),
+            F.concat(F.lit("fewer than 5 fields: "), F.size(parts).cast("string")),
         )
         .when(F.col("__uuid") == "", F.lit("empty uuid"))
         .when(F.col("__age").isNull(), F.lit("age is not a 32-bit integer"))
-        .when(F.col("__dt").isNull(), F.lit("dt is not a 64-bit integer"))
+        .otherwise(F.lit("dt is not a 64-bit integer"))
     )
-    staged = staged.withColumn("error", error)
-    ok = F.col("error").isNull()
     return staged.select(
         *[F.col(c) for c in df.columns],
         F.when(ok, F.col("__uuid")).alias("uuid"),
@@ -103,8 +115,28 @@ def split_decode(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, F.col("__dt")).alias("dt"),
         F.when(ok, F.get(parts, 4)).alias("pt"),
         (~ok).alias("is_bad"),
-        F.col("error"),
+        error.alias("error"),
+    )
+
+
+def split_decode_good(df: DataFrame, value: str = "value") -> DataFrame:
+    """Only the records the strict splitter accepts, with ``df``'s other columns.
+
+    Rejected rows are dropped by generating zero rows for them rather than
+    by a filter, so that the optimizer cannot copy the whole parse into a
+    pushed-down predicate and evaluate it twice.
+    """
+    staged = _split_stages(df, value)
+    parts = F.col("__parts")
+    record = F.struct(
+        F.col("__uuid").alias("uuid"),
+        F.get(parts, 1).alias("name"),
+        F.col("__age").alias("age"),
+        F.col("__dt").alias("dt"),
+        F.get(parts, 4).alias("pt"),
     )
+    keep = [c for c in df.columns if c != value]
+    return staged.select(*keep, F.inline(F.when(F.col("__ok"), F.array(record))))
 
 
 def csv_decode_text(

@@ -34,19 +34,25 @@ def strict_int(text: Column, type_name: str = "int") -> Column:
     decimal point); values outside the type's range give NULL.  ``+012``
     gives 12.
     """
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
+    # One pass over the text: the pattern's group is empty unless the whole
+    # text matches, and the cast turns empty text into NULL.
+    return F.regexp_extract(text, r"\A([+-]?[0-9]+)\z", 1).try_cast(type_name)
 
 
 def split_fields(text: Column) -> Column:
     """Split at every comma with no quoting, dropping trailing empty fields.
 
     This is the classic ``String.split(",")`` rule: ``"a,b,,"`` has two
-    fields and an empty or all-comma text has none.
+    fields.  An empty or all-comma text gives one empty field here; use
+    :func:`field_count` for the number of fields, which is 0 for it.
     """
+    return F.split(F.rtrim(text, F.lit(",")), ",", -1)
+
+
+def field_count(text: Column) -> Column:
+    """Number of fields :func:`split_fields` finds; 0 for empty or all-comma text."""
     trimmed = F.rtrim(text, F.lit(","))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, ",", -1)
-    )
+    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, ",", -1)))
 
 
 def epoch_millis(ts: str, ts_type: DataType) -> Column:

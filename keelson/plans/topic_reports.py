@@ -16,7 +16,7 @@ from keelson.functions.scalars import (
     epoch_day_of_millis,
     epoch_millis,
     floor_div,
-    split_fields,
+    field_count,
     utc_day,
     utf8_text,
 )
@@ -141,8 +141,8 @@ def backfill_then_stream_latest(spark: SparkSession, tables_dir: str) -> DataFra
 def field_counts(messages: DataFrame) -> DataFrame:
     """Messages per number of comma-separated fields (UTF-8 values only)."""
     text = utf8_text(F.col("value"))
-    staged = messages.select(*POSITION, F.size(split_fields(text)).alias("fields")).where(
-        text.isNotNull()
+    staged = messages.select(*POSITION, field_count(text).alias("fields")).where(
+        F.col("fields").isNotNull()
     )
     return distinct_messages(staged).groupBy(F.col("fields").cast("int").alias("fields")).agg(
         F.count("*").alias("messages")

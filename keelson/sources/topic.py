@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from keelson.functions.codecs import RECORD_COLUMNS, encode_line, split_decode
+from keelson.functions.codecs import RECORD_COLUMNS, encode_line, split_decode, split_decode_good
 
 MESSAGE_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, "
@@ -127,7 +127,7 @@ def good_records(messages: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False``: copies share their whole row, so they cannot change a
     maximum, and the de-duplication shuffle is saved.
     """
-    decoded = split_decode(messages).where(~F.col("is_bad"))
+    decoded = split_decode_good(messages.select(*ARRIVAL, "value"))
     decoded = distinct_messages(decoded) if distinct else decoded
     return decoded.select(*ARRIVAL, *RECORD_COLUMNS)
 
