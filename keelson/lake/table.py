@@ -126,6 +126,7 @@ class LakeTable:
     write_tasks: int | None = None
     compact_every: int | None = None
     retain_commits: int | None = None
+    _timeline_cache: list[Row] | None = field(default=None, repr=False, compare=False)
 
     # ------------------------------------------------------------------ paths
 
@@ -195,14 +196,31 @@ class LakeTable:
         return self.timeline().drop("partitions")
 
     def _timeline_rows(self) -> list[Row]:
-        # The timeline is metadata: one small row per commit.
-        return self.timeline().collect()
+        """The timeline as rows (metadata: one small row per commit).
+
+        The table is its own only writer, so the rows are read once and then
+        kept current by every record this object writes.
+        """
+        if self._timeline_cache is None:
+            self._timeline_cache = self.timeline().collect()
+        return list(self._timeline_cache)
+
+    def refresh(self) -> None:
+        """Forget the cached timeline, e.g. after another process committed."""
+        self._timeline_cache = None
 
     def _write_record(self, record: dict) -> None:
         full = {f: record.get(f) for f in TIMELINE_SCHEMA.fieldNames()}
-        df = self.spark.createDataFrame([Row(**full)], TIMELINE_SCHEMA)
+        row = Row(**full)
+        df = self.spark.createDataFrame([row], TIMELINE_SCHEMA)
         target = f"{self.timeline_dir}/c{record['commit_id']}-{record['state']}"
         df.coalesce(1).write.mode("overwrite").parquet(target)
+        if self._timeline_cache is not None:
+            rank = {COMPLETED: 2, INFLIGHT: 1}
+            kept = [r for r in self._timeline_cache if r["commit_id"] != record["commit_id"]]
+            old = [r for r in self._timeline_cache if r["commit_id"] == record["commit_id"]]
+            best = max(old + [row], key=lambda r: rank.get(r["state"], 0))
+            self._timeline_cache = kept + [best]
 
     def _next_commit(self, rows: list[Row]) -> tuple[int, str]:
         last_id = max((r["commit_id"] for r in rows), default=0)
@@ -632,6 +650,7 @@ class LakeTable:
         self.spark.createDataFrame(records, TIMELINE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.timeline_dir}/adopted"
         )
+        self._timeline_cache = None
 
 
 def _escape_path_name(value: str) -> str:
