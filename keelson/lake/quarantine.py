@@ -22,7 +22,7 @@ def write_decoded(decoded: DataFrame, path: str, raw: str = "value") -> None:
     ``raw`` (the undecoded bytes or line) is kept for bad rows only.
     """
     out = decoded.withColumn(raw, F.when(F.col("is_bad"), F.col(raw)))
-    out.write.mode("overwrite").partitionBy("is_bad").parquet(path)
+    out.hint("rebalance", "is_bad").write.mode("overwrite").partitionBy("is_bad").parquet(path)
 
 
 def read_decoded(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:

@@ -407,6 +407,18 @@ class LakeTable:
             rows = rows.withColumn(self.part, F.when(p.cast("string") != "", p))
         return self.rule.merge(self._key_guard(rows))
 
+    def _writer_input(self, df: DataFrame, by: str | None) -> DataFrame:
+        """Rows grouped for writing: each writer task gets whole partitions.
+
+        With ``write_tasks`` the rows are hashed into that many tasks by the
+        partition column.  Otherwise adaptive execution sizes the tasks
+        (``rebalance``): small partitions are packed together, and a large one
+        is split across tasks instead of loading one writer.
+        """
+        if self.write_tasks:
+            return df.repartition(self.write_tasks, *([by] if by else []))
+        return df.hint("rebalance", *([by] if by else []))
+
     def _partition_filter(self, names: Iterable[tuple[bool, str | None]]) -> Column:
         names = list(names)
         plain = [n for is_null, n in names if not is_null]
@@ -457,10 +469,7 @@ class LakeTable:
         old = stored.where(self._partition_filter(touched))
         merged = self.rule.merge(old.unionByName(incoming.select(*self._columns_all())))
         out_dir = f"{self.base_dir}/_version={commit_id}"
-        writer_input = merged
-        if self.write_tasks:
-            writer_input = merged.repartition(self.write_tasks, self.part)
-        writer_input.write.mode("overwrite").partitionBy(self.part).parquet(out_dir)
+        self._writer_input(merged, self.part).write.mode("overwrite").partitionBy(self.part).parquet(out_dir)
         _WRITTEN_THIS_RUN.add(out_dir)
         counts = self._written_counts(out_dir)
         return [
@@ -514,9 +523,7 @@ class LakeTable:
         if self.merge_on_read:
             self._record(commit_id, instant, DELTA, started, [], stream_id, batch_id, INFLIGHT)
             out_dir = f"{self.changes_dir}/_commit={commit_id}"
-            data = prepared.drop("_commit")
-            if self.write_tasks:
-                data = data.repartition(self.write_tasks, self.key)
+            data = self._writer_input(prepared.drop("_commit"), None)
             data.write.mode("overwrite").parquet(out_dir)
             counts = self._written_counts(out_dir)
             entries = [
@@ -623,8 +630,12 @@ class LakeTable:
         aggregate over ``base``.
         """
         cols = self._columns_all()
-        base.select(*cols, "_version").write.mode("overwrite").partitionBy("_version", self.part).parquet(self.base_dir)
-        changes.select(*[c for c in cols if c != "_commit"], "_commit").write.mode("overwrite").partitionBy(
+        base.select(*cols, "_version").hint("rebalance", "_version", self.part).write.mode(
+            "overwrite"
+        ).partitionBy("_version", self.part).parquet(self.base_dir)
+        changes.select(*[c for c in cols if c != "_commit"], "_commit").hint(
+            "rebalance", "_commit"
+        ).write.mode("overwrite").partitionBy(
             "_commit"
         ).parquet(self.changes_dir)
         counts = base.groupBy("_version", self.part).count().collect()

@@ -55,7 +55,6 @@ def spec_table(spark: SparkSession, spec: TableSpec, root: str) -> LakeTable:
         partition=spec.partition_field,
         ordering=ordering,
         merge_on_read=spec.is_mor,
-        write_tasks=spec.write_tasks,
         compact_every=(spec.compact_every or 1) if spec.is_mor and spec.compact_inline else None,
         retain_commits=spec.retain_commits,
     )
