@@ -180,11 +180,13 @@ def partition_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_counts_top(messages: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` keys with the most good records, with their share of all."""
-    good = good_records(messages).select("uuid")
-    total = good.agg(F.count("*")).scalar()
-    top = good.groupBy("uuid").agg(F.count("*").alias("records")).orderBy(
-        F.col("records").desc(), F.col("uuid").asc()
-    ).limit(n)
+    counts = good_records(messages).select("uuid").groupBy("uuid").agg(
+        F.count("*").alias("records")
+    )
+    # The total is summed from the per-key counts, so the scalar subquery
+    # reuses their exchange instead of decoding the topic a second time.
+    total = counts.agg(F.sum("records")).scalar()
+    top = counts.orderBy(F.col("records").desc(), F.col("uuid").asc()).limit(n)
     # At most n rows remain, so ranking them in one window is bounded.
     rank = F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("uuid").asc()))
     return top.select(
