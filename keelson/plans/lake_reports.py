@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS, encode_line as encode_line_col
-from keelson.functions.scalars import strict_int
+from keelson.functions.scalars import epoch_millis, strict_int
 from keelson.operators import snapshot as snap
 from keelson.operators import timeline as tl
 from keelson.sources.specs import spec_option, validate_specs
@@ -219,3 +219,39 @@ def retain_versions_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_define_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every declared table spec before any write."""
     return validate_specs(load(spark, tables_dir, "table_specs"))
+
+
+def commit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each counted commit took and how long after the previous one of
+    its kind it started, to size trigger and compaction intervals.
+
+    The timeline holds one row per commit, so ordering it per action is
+    bounded by the number of commits, not by the data.
+    """
+    counted = tl.counted_commits(stored_state(spark, tables_dir).commits)
+    types = {f.name: f.dataType for f in counted.schema.fields}
+    requested = epoch_millis("requested_at", types["requested_at"])
+    completed = epoch_millis("completed_at", types["completed_at"])
+    w = Window.partitionBy("action").orderBy("commit_id")
+    return counted.select(
+        "commit_id",
+        "instant",
+        "action",
+        ((completed - requested) / 1000).cast("double").alias("seconds"),
+        ((requested - F.lag(requested).over(w)) / 1000).cast("double").alias("seconds_since_previous"),
+    )
+
+
+def base_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition of the compacted base: retained versions, the current one,
+    and its rows and files, to watch retention and file counts."""
+    base = load(spark, tables_dir, "lake_base")
+    per_version = base.groupBy("pt", "_version").agg(
+        F.count("*").alias("rows"), F.countDistinct("_file").alias("files")
+    )
+    return per_version.groupBy("pt").agg(
+        F.count("*").alias("versions"),
+        F.max("_version").alias("current_version"),
+        F.max_by("rows", "_version").alias("current_rows"),
+        F.max_by("files", "_version").alias("current_files"),
+    )

@@ -324,3 +324,18 @@ def approx_label_keys(messages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
 def approx_keys_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheap distinct-key estimate per day label, within a few percent."""
     return approx_label_keys(_messages(spark, tables_dir))
+
+
+def error_reasons(messages: DataFrame) -> DataFrame:
+    """Undecodable messages per topic partition and reason, with their offset span."""
+    decoded = split_decode(messages.select(*POSITION, "value")).where(F.col("is_bad"))
+    return distinct_messages(decoded.select(*POSITION, "error")).groupBy("partition", "error").agg(
+        F.count("*").alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
+def decode_error_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why messages fail to decode, per topic partition: the quarantine's breakdown."""
+    return error_reasons(_messages(spark, tables_dir))
