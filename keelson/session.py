@@ -28,3 +28,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/keelson/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings these jobs are planned for on a large cluster: adaptive
+# execution sizes shuffle partitions from runtime statistics, splits skewed
+# join partitions, and picks broadcast joins only for sides measured small.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_recommended_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set the recommended runtime settings that the session allows changing."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
