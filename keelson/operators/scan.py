@@ -78,3 +78,45 @@ def previous_value(
     return joined.withColumn(
         out, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__in"))
     ).drop("__blk", "__in", "__first", "__carry")
+
+
+def with_adaptive_blocks(
+    df: DataFrame,
+    key: str,
+    ms: Column,
+    width_ms: int,
+    rows_per_block: int = 1_000_000,
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """Add ``__block``: block numbers along time ``ms``, finer for hot keys.
+
+    Every key is cut into blocks of ``width_ms``.  A key holding more than
+    ``hot_share`` of all rows (so at most ``1 / hot_share`` keys qualify) and
+    more than ``rows_per_block`` rows gets a narrower width: its time span
+    divided so that a block holds about ``rows_per_block`` of its rows.  The
+    hot keys' widths are broadcast; their number is bounded by
+    ``1 / hot_share`` whatever the data size.  Blocks never decrease along
+    ``ms`` within a key, as :func:`prior_max` requires.
+    """
+    staged = df.withColumn("__ms", ms)
+    per_key = staged.groupBy(key).agg(
+        F.count("*").alias("__n"), F.min("__ms").alias("__lo"), F.max("__ms").alias("__hi")
+    )
+    total = per_key.agg(F.sum("__n")).scalar()
+    threshold = F.greatest(total * F.lit(hot_share), F.lit(rows_per_block))
+    hot = per_key.where(F.col("__n") > threshold).select(
+        key,
+        F.greatest(
+            F.lit(1).cast("bigint"),
+            F.least(
+                F.lit(width_ms).cast("bigint"),
+                ((F.col("__hi") - F.col("__lo") + 1) * rows_per_block / F.col("__n")).cast("bigint"),
+            ),
+        ).alias("__width"),
+    )
+    joined = staged.join(F.broadcast(hot), key, "left")
+    width = F.coalesce(F.col("__width"), F.lit(width_ms).cast("bigint"))
+    block = F.call_function("div", F.col("__ms"), width) - F.when(
+        F.col("__ms") % width < 0, 1
+    ).otherwise(0)
+    return joined.withColumn("__block", block).drop("__ms", "__width")

@@ -15,19 +15,20 @@ from keelson.functions.codecs import RECORD_COLUMNS, split_decode
 from keelson.functions.scalars import (
     epoch_day_of_millis,
     epoch_millis,
-    floor_div,
     field_count,
     utc_day,
     utf8_text,
 )
 from keelson.operators.latest import latest_by, text_order
-from keelson.operators.scan import previous_value, prior_max
+from keelson.operators.scan import previous_value, prior_max, with_adaptive_blocks
 from keelson.sources.backfill import scan_record_lines
 from keelson.sources.tables import load
 from keelson.sources.topic import ARRIVAL, POSITION, distinct_messages, good_records
 
 # Cut a key's arrivals into one-minute blocks for skew-safe ordered scans.
 LATE_BLOCK_MS = 60_000
+# Rows a block of one hot key should hold in an ordered scan.
+ROWS_PER_BLOCK = 1_000_000
 # Offsets per block when scanning a topic partition in offset order.
 OFFSET_BLOCK = 1 << 20
 # Relative standard deviation asked of the distinct-count sketch.
@@ -71,17 +72,21 @@ def latest_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_records(_messages(spark, tables_dir), "arrival")
 
 
-def late_records(messages: DataFrame, block_ms: int = LATE_BLOCK_MS) -> DataFrame:
+def late_records(
+    messages: DataFrame, block_ms: int = LATE_BLOCK_MS, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """Records that arrive after a newer record of the same key.
 
     ``newer_dt`` is the greatest ``dt`` among the key's earlier arrivals.  The
-    running maximum is computed per one-minute block of arrival time and
-    carried across blocks, so a hot key is spread over many tasks.
+    running maximum is computed per block of arrival time (one minute, or
+    narrower for keys that send a large share of all records) and carried
+    across blocks, so a hot key is spread over many tasks.
     """
     good = good_records(messages)
     ms = epoch_millis("timestamp", good.schema["timestamp"].dataType)
+    blocked = with_adaptive_blocks(good, "uuid", ms, block_ms, rows_per_block)
     scanned = prior_max(
-        good, ["uuid"], ARRIVAL, "dt", floor_div(ms, block_ms), out="newer_dt"
+        blocked, ["uuid"], ARRIVAL, "dt", F.col("__block"), out="newer_dt"
     )
     return scanned.where(F.col("newer_dt") > F.col("dt")).select(
         "partition", "offset", "uuid", "dt", "newer_dt"

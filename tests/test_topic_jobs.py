@@ -71,6 +71,8 @@ def test_late_records_across_small_blocks(spark, tables):
     messages = spark.read.parquet(f"{tables}/feed_messages.parquet")
     got = collect(topic_reports.late_records(messages, block_ms=1000))
     assert got == brute.late_records(tables)
+    # Every key with more than 50 records is cut into blocks of about 50.
+    assert collect(topic_reports.late_records(messages, rows_per_block=50)) == brute.late_records(tables)
 
 
 def test_field_count_profile(spark, tables):
