@@ -188,3 +188,59 @@ class CatalogSync:
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column to the catalog table (older rows read it as NULL)."""
         self.spark.sql(f"ALTER TABLE {self.data_table} ADD COLUMNS (`{name}` {data_type})")
+
+
+def ensure_partitioned_table(
+    spark: SparkSession,
+    db: str,
+    table: str,
+    columns_ddl: str,
+    part: str,
+    location: str,
+    db_location: str | None = None,
+) -> None:
+    """Create the database and an external Parquet table partitioned by ``part``."""
+    db_loc = f" LOCATION {_sql_text(db_location)}" if db_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{db_loc}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns_ddl}) USING parquet "
+        f"PARTITIONED BY (`{part}`) LOCATION {_sql_text(location)}"
+    )
+
+
+def apply_partition_plan(
+    spark: SparkSession, db: str, table: str, plan: DataFrame, part: str = "pt", root: str = ""
+) -> dict[str, int]:
+    """Apply a :func:`partition_plan` to catalog table ``db.table`` and refresh it.
+
+    ``root`` is put in front of every location, mapping the table's logical
+    path onto the file system the catalog should point at.  The plan has one
+    row per changed partition, so it is collected to issue the statements.
+    """
+    counts = {"add": 0, "drop": 0, "relocate": 0}
+    for row in plan.where(F.col("table_name") == table).collect():
+        value = None if row["partition_value"] == NULL_PARTITION else row["partition_value"]
+        spec = _spec(part, value)
+        if row["action"] == "add":
+            spark.sql(
+                f"ALTER TABLE {db}.{table} ADD IF NOT EXISTS PARTITION ({spec}) "
+                f"LOCATION {_sql_text(root + row['location'])}"
+            )
+        elif row["action"] == "relocate":
+            spark.sql(
+                f"ALTER TABLE {db}.{table} PARTITION ({spec}) SET LOCATION {_sql_text(root + row['location'])}"
+            )
+        else:
+            spark.sql(f"ALTER TABLE {db}.{table} DROP IF EXISTS PARTITION ({spec})")
+        counts[row["action"]] += 1
+    spark.sql(f"REFRESH TABLE {db}.{table}")
+    return counts
+
+
+def catalog_partitions(spark: SparkSession, db: str, table: str) -> list[str | None]:
+    """Partition values the catalog lists for ``db.table`` (None is NULL)."""
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {db}.{table}").collect():
+        value = _unescape(row[0].split("=", 1)[1])
+        out.append(None if value == NULL_PARTITION else value)
+    return out

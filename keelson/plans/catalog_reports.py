@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS
-from keelson.lake.catalog import desired_partitions, partition_plan
+from keelson.lake.catalog import (
+    apply_partition_plan,
+    desired_partitions,
+    ensure_partitioned_table,
+    partition_plan,
+)
 from keelson.plans.lake_reports import TABLE, stored_state
 from keelson.plans.topic_reports import latest_records
 from keelson.sources.specs import read_spec
@@ -48,6 +53,26 @@ def catalog_sync_mor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(ro, catalog, db, f"{name}_ro").unionByName(_plan(rt, catalog, db, f"{name}_rt"))
 
 
+STORED_DDL = "uuid STRING, name STRING, age STRING, dt STRING, _commit BIGINT, _seq BIGINT, pt STRING"
+
+
+def publish_mor(spark: SparkSession, tables_dir: str, root: str, db_location: str | None = None) -> DataFrame:
+    """Apply the merge-on-read table's partition plan to the session catalog.
+
+    Creates ``lake_db`` and both tables when missing, adds, drops and
+    relocates partitions (locations under ``root``) and refreshes them.
+    Returns the plan applied.
+    """
+    spec = read_spec(load(spark, tables_dir, "table_specs"), TABLE)
+    db = spec.sync_db or SYNC_DB
+    name = spec.sync_table or TABLE
+    plan = catalog_sync_mor(spark, tables_dir).cache()
+    for table in (f"{name}_ro", f"{name}_rt"):
+        ensure_partitioned_table(spark, db, table, STORED_DDL, "pt", root + spec.path, db_location)
+        apply_partition_plan(spark, db, table, plan, "pt", root)
+    return plan
+
+
 def catalog_sync_cow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition changes keeping the copy-on-write table's catalog entry current.
 
