@@ -129,28 +129,26 @@ class CatalogSync:
             folder = NULL_PARTITION if is_null else _escape_path_name(name)
             desired[value] = f"{self.table.base_dir}/_version={version}/{self.table.part}={folder}"
         listed = self.listed()
-        counts = {"add": 0, "relocate": 0, "drop": 0}
-        for value, location in desired.items():
-            spec = _spec(self.table.part, value)
-            if value not in listed:
-                self.spark.sql(
-                    f"ALTER TABLE {self.data_table} ADD IF NOT EXISTS PARTITION ({spec}) "
-                    f"LOCATION {_sql_text(location)}"
-                )
-                counts["add"] += 1
-            elif self._located.get(value) != location:
-                self.spark.sql(
-                    f"ALTER TABLE {self.data_table} PARTITION ({spec}) SET LOCATION {_sql_text(location)}"
-                )
-                counts["relocate"] += 1
-            self._located[value] = location
-        for value in listed:
-            if value not in desired:
-                self.spark.sql(
-                    f"ALTER TABLE {self.data_table} DROP IF EXISTS PARTITION ({_spec(self.table.part, value)})"
-                )
-                self._located.pop(value, None)
-                counts["drop"] += 1
+        part = self.table.part
+        adds = [(v, loc) for v, loc in desired.items() if v not in listed]
+        moves = [(v, loc) for v, loc in desired.items() if v in listed and self._located.get(v) != loc]
+        drops = [v for v in listed if v not in desired]
+        if adds:
+            # One statement adds every new partition.
+            specs = " ".join(
+                f"PARTITION ({_spec(part, v)}) LOCATION {_sql_text(loc)}" for v, loc in adds
+            )
+            self.spark.sql(f"ALTER TABLE {self.data_table} ADD IF NOT EXISTS {specs}")
+        for value, location in moves:
+            self.spark.sql(
+                f"ALTER TABLE {self.data_table} PARTITION ({_spec(part, value)}) "
+                f"SET LOCATION {_sql_text(location)}"
+            )
+        if drops:
+            specs = ", ".join(f"PARTITION ({_spec(part, v)})" for v in drops)
+            self.spark.sql(f"ALTER TABLE {self.data_table} DROP IF EXISTS {specs}")
+        self._located = dict(desired)
+        counts = {"add": len(adds), "relocate": len(moves), "drop": len(drops)}
         self.spark.sql(f"REFRESH TABLE {self.data_table}")
         if self.table.merge_on_read:
             self._replace_view(rows)

@@ -85,10 +85,14 @@ def _run(
     group_id: str | None = None,
     sql_view: str | None = None,
     max_files_per_trigger: int | None = None,
+    retain_default: int | None = None,
 ):
     root = new_run_dir(spark, job)
     specs = _specs(spark, tables_dir, names)
     tables = [spec_table(spark, s, root) for s in specs]
+    for t in tables:
+        if t.retain_commits is None:
+            t.retain_commits = retain_default
     targets = [
         Target(t, conform, spec_catalog(spark, s, t, root), accept)
         for s, t, (conform, accept) in zip(specs, tables, targets_of(tables))
@@ -128,8 +132,8 @@ def fanout_stream_ingest(
     """Main job: one stream into a merge-on-read and a copy-on-write table.
 
     Both targets keep the newest record per uuid by ``dt`` as text, ties to
-    the later arrival, are published to the catalog, print each decoded
-    record, and commit the group's positions.
+    the later arrival, keep one past commit, are published to the catalog,
+    print each decoded record, and commit the group's positions.
     """
     mor, cow = _run(
         spark,
@@ -141,6 +145,7 @@ def fanout_stream_ingest(
         print_records=[*POSITION, *RECORD_COLUMNS] if print_records else None,
         group_id=INGEST_GROUP,
         max_files_per_trigger=max_files_per_trigger,
+        retain_default=1,
     )
     return mor.snapshot().select(F.lit("persona_mor").alias("target"), *RECORD_COLUMNS).unionByName(
         cow.snapshot().select(F.lit("persona_cow").alias("target"), *RECORD_COLUMNS)
