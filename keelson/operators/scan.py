@@ -87,24 +87,33 @@ def with_adaptive_blocks(
     width_ms: int,
     rows_per_block: int = 1_000_000,
     hot_share: float = 0.001,
+    sample: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``__block``: block numbers along time ``ms``, finer for hot keys.
 
     Every key is cut into blocks of ``width_ms``.  A key holding more than
-    ``hot_share`` of all rows (so at most ``1 / hot_share`` keys qualify) and
-    more than ``rows_per_block`` rows gets a narrower width: its time span
-    divided so that a block holds about ``rows_per_block`` of its rows.  The
-    hot keys' widths are broadcast; their number is bounded by
-    ``1 / hot_share`` whatever the data size.  Blocks never decrease along
-    ``ms`` within a key, as :func:`prior_max` requires.
+    ``hot_share`` of ``total`` rows (so at most ``1 / hot_share`` keys
+    qualify) and more than ``rows_per_block`` rows gets a narrower width: its
+    time span divided so that a block holds about ``rows_per_block`` of its
+    rows.  The hot keys' widths are broadcast; their number is bounded by
+    ``1 / hot_share`` whatever the data size.
+
+    Widths only steer how rows spread over tasks, never the result, so the
+    per-key counts may come from a cheaper ``sample`` of the rows (default:
+    ``df`` itself) and ``total`` may over-count (default: rows of ``df``).
+    Blocks never decrease along ``ms`` within a key, as :func:`prior_max`
+    requires.
     """
+    source = (sample if sample is not None else df).withColumn("__ms", ms)
     staged = df.withColumn("__ms", ms)
-    per_key = staged.groupBy(key).agg(
+    if total is None:
+        total = df.count()
+    threshold = max(total * hot_share, rows_per_block)
+    per_key = source.groupBy(key).agg(
         F.count("*").alias("__n"), F.min("__ms").alias("__lo"), F.max("__ms").alias("__hi")
     )
-    total = per_key.agg(F.sum("__n")).scalar()
-    threshold = F.greatest(total * F.lit(hot_share), F.lit(rows_per_block))
-    hot = per_key.where(F.col("__n") > threshold).select(
+    hot = per_key.where(F.col("__n") > F.lit(threshold)).select(
         key,
         F.greatest(
             F.lit(1).cast("bigint"),

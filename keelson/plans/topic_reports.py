@@ -84,7 +84,17 @@ def late_records(
     """
     good = good_records(messages)
     ms = epoch_millis("timestamp", good.schema["timestamp"].dataType)
-    blocked = with_adaptive_blocks(good, "uuid", ms, block_ms, rows_per_block)
+    # Per-key counts for the block widths skip the de-duplication, and the
+    # total is the topic's row count, read from file footers.
+    blocked = with_adaptive_blocks(
+        good,
+        "uuid",
+        ms,
+        block_ms,
+        rows_per_block,
+        sample=good_records(messages, distinct=False),
+        total=messages.count(),
+    )
     scanned = prior_max(
         blocked, ["uuid"], ARRIVAL, "dt", F.col("__block"), out="newer_dt"
     )
