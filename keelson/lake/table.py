@@ -127,6 +127,12 @@ class LakeTable:
     compact_every: int | None = None
     retain_commits: int | None = None
     _timeline_cache: list[Row] | None = field(default=None, repr=False, compare=False)
+    # Files of a taken-over table, read in place: base rows (with
+    # ``_version``), log rows (with ``_commit``) and the last commit number
+    # they cover.  Everything after it lives in this table's folder.
+    inherited_base: DataFrame | None = field(default=None, repr=False, compare=False)
+    inherited_changes: DataFrame | None = field(default=None, repr=False, compare=False)
+    inherited_upto: int = 0
 
     # ------------------------------------------------------------------ paths
 
@@ -286,28 +292,64 @@ class LakeTable:
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def _version_filter(self, versions: dict[tuple[bool, str | None], int]) -> Column:
+        """Rows of the given (partition, version) pairs: a map from partition
+        name to version, plus the NULL partition."""
+        named = {k[1]: v for k, v in versions.items() if not k[0]}
+        null_version = next((v for k, v in versions.items() if k[0]), None)
+        pred = F.lit(False)
+        if named:
+            version_of = F.create_map(*[F.lit(x) for kv in named.items() for x in kv])
+            pred = pred | (F.element_at(version_of, F.col(self.part)) == F.col("_version"))
+        if null_version is not None:
+            pred = pred | (F.col(self.part).isNull() & (F.col("_version") == null_version))
+        return pred
+
     def current_base(self, rows: list[Row] | None = None, upto: int | None = None) -> DataFrame:
         """Rows of every partition's current base version.
 
         The (partition, version) pairs come from the timeline and become a
         filter on partition columns only, so Spark prunes every other folder
-        before reading a file.
+        before reading a file.  Versions of a taken-over table are read from
+        its own files in place.
         """
         rows = self._timeline_rows() if rows is None else rows
         current = self._versions(rows, upto)
         schema = self._base_schema()
-        if not current:
+        own = {k: v for k, v in current.items() if v > self.inherited_upto}
+        inherited = {k: v for k, v in current.items() if v <= self.inherited_upto}
+        parts = []
+        if own:
+            df = self.spark.read.schema(schema).option("basePath", self.base_dir).parquet(self.base_dir)
+            parts.append(df.where(self._version_filter(own)))
+        if inherited and self.inherited_base is not None:
+            df = _conform(self.inherited_base, schema)
+            parts.append(df.where(self._version_filter(inherited)))
+        if not parts:
             return self._empty(schema)
-        df = self.spark.read.schema(schema).option("basePath", self.base_dir).parquet(self.base_dir)
-        named = {k[1]: v for k, v in current.items() if not k[0]}
-        null_version = next((v for k, v in current.items() if k[0]), None)
-        pred = F.lit(False)
-        if named:
-            version_of = F.create_map(*[F.lit(x) for kv in named.items() for x in kv])
-            pred = pred | (F.element_at(version_of, F.col(self.part)) == F.col("_version"))
-        if null_version is not None:
-            pred = pred | (F.col(self.part).isNull() & (F.col("_version") == null_version))
-        return df.where(pred)
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
+
+    def _log_rows(self, ids: list[int]) -> DataFrame:
+        """Log rows of the given commits, from this folder or the taken-over files."""
+        schema = self._changes_schema()
+        own = [i for i in ids if i > self.inherited_upto]
+        inherited = [i for i in ids if i <= self.inherited_upto]
+        parts = []
+        if own:
+            df = self.spark.read.schema(schema).option("basePath", self.changes_dir).parquet(self.changes_dir)
+            parts.append(df.where(F.col("_commit").isin(own)))
+        if inherited and self.inherited_changes is not None:
+            df = _conform(self.inherited_changes, schema)
+            parts.append(df.where(F.col("_commit").isin(inherited)))
+        if not parts:
+            return self._empty(schema)
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
 
     def _pending_ids(self, rows: list[Row], upto: int | None = None) -> list[int]:
         """Counted delta commits after the last compaction that folded the log.
@@ -336,12 +378,7 @@ class LakeTable:
     def pending_changes(self, rows: list[Row] | None = None, upto: int | None = None) -> DataFrame:
         """Log rows of counted delta commits not yet folded into the base."""
         rows = self._timeline_rows() if rows is None else rows
-        ids = self._pending_ids(rows, upto)
-        schema = self._changes_schema()
-        if not ids:
-            return self._empty(schema)
-        df = self.spark.read.schema(schema).option("basePath", self.changes_dir).parquet(self.changes_dir)
-        return df.where(F.col("_commit").isin(ids))
+        return self._log_rows(self._pending_ids(rows, upto))
 
     def _columns_all(self) -> list[str]:
         return [*self.columns, *[f.name for f in self._hidden_fields()]]
@@ -377,11 +414,7 @@ class LakeTable:
             for r in self._counted_ids(rows)
             if r["action"] == DELTA and r["commit_id"] >= start
         ]
-        schema = self._changes_schema()
-        if not ids:
-            return self._empty(schema)
-        df = self.spark.read.schema(schema).option("basePath", self.changes_dir).parquet(self.changes_dir)
-        return df.where(F.col("_commit").isin(ids))
+        return self._log_rows(ids)
 
     # ----------------------------------------------------------------- writes
 
@@ -621,25 +654,16 @@ class LakeTable:
     # ------------------------------------------------------------------ adopt
 
     def adopt(self, base: DataFrame, changes: DataFrame, commits: DataFrame) -> None:
-        """Take over an existing table's state: base versions, log and timeline.
+        """Take over an existing table: its base versions, log and timeline.
 
         ``base`` rows carry ``_version`` (the compaction that wrote them) and
-        ``changes`` rows ``_commit``; ``commits`` is the timeline.  Rows are
-        written into this table's layout in two distributed writes; the
-        per-version partition counts recorded in the timeline are one
-        aggregate over ``base``.
+        ``changes`` rows ``_commit``; ``commits`` is the timeline.  Their files
+        are read in place and never written or removed; only the timeline,
+        with the per-version partition counts (one aggregate over ``base``),
+        is recorded in this table's folder, and new commits are numbered
+        after the taken-over ones.
         """
-        cols = self._columns_all()
-        base.select(*cols, "_version").hint("rebalance", "_version", self.part).write.mode(
-            "overwrite"
-        ).partitionBy("_version", self.part).parquet(self.base_dir)
-        changes.select(*[c for c in cols if c != "_commit"], "_commit").hint(
-            "rebalance", "_commit"
-        ).write.mode("overwrite").partitionBy(
-            "_commit"
-        ).parquet(self.changes_dir)
         counts = base.groupBy("_version", self.part).count().collect()
-        _WRITTEN_THIS_RUN.update(f"{self.base_dir}/_version={r['_version']}" for r in counts)
         per_version: dict[int, list[dict]] = {}
         for r in counts:
             per_version.setdefault(r["_version"], []).append(
@@ -661,9 +685,27 @@ class LakeTable:
         self.spark.createDataFrame(records, TIMELINE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.timeline_dir}/adopted"
         )
+        self.inherited_base = base
+        self.inherited_changes = changes
+        self.inherited_upto = max(
+            [r["commit_id"] for r in records] + list(per_version) + list(per_commit) + [0]
+        )
         self._timeline_cache = None
 
 
+def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` under ``schema``: columns by name, missing ones (added later) NULL."""
+    have = set(df.columns)
+    return df.select(
+        *[
+            F.col(f.name).cast(f.dataType).alias(f.name)
+            if f.name in have
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def _escape_path_name(value: str) -> str:
     """Spark's escaping of a partition value in a folder name."""
     out = []
