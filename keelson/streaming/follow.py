@@ -48,14 +48,7 @@ class CommitEmitter:
         emit = sorted(c for c in seen & counted if c >= self.start)
         if not emit:
             return
-        schema = self.table._changes_schema()
-        written = (
-            self.spark.read.schema(schema)
-            .option("basePath", self.table.changes_dir)
-            .parquet(self.table.changes_dir)
-            .where(F.col("_commit").isin(emit))
-            .dropDuplicates()
-        )
+        written = self.table._log_rows(emit).dropDuplicates()
         # One write per poll; replacing only the emitted commits' folders keeps
         # a replayed poll from emitting a commit twice.
         written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
