@@ -101,9 +101,25 @@ class CatalogSync:
         return ", ".join(cols)
 
     def ensure(self) -> None:
-        """Create the database and the table (and view) when missing."""
+        """Create the database and the table when missing.
+
+        A table of the same name that points elsewhere or has other columns
+        is re-registered for this table; being external, dropping its
+        catalog entry leaves its files alone.
+        """
         location = f" LOCATION {_sql_text(self.db_location)}" if self.db_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db}{location}")
+        if self.spark.catalog.tableExists(self.data_table):
+            details = {
+                r["col_name"]: r["data_type"]
+                for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.data_table}").collect()
+            }
+            columns = [f.name for f in [*self.table.schema.fields, *self.table._hidden_fields()]]
+            same_columns = sorted(self.spark.table(self.data_table).columns) == sorted(columns)
+            same_place = details.get("Location", "").rstrip("/").endswith(self.table.base_dir.split(":", 1)[-1].rstrip("/"))
+            if not (same_columns and same_place):
+                self.spark.sql(f"DROP TABLE {self.data_table}")
+                self._located = {}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.data_table} ({self._ddl_columns()}) "
             f"USING parquet PARTITIONED BY (`{self.table.part}`) "
@@ -177,6 +193,12 @@ class CatalogSync:
         select = ", ".join(
             f"`{t.key}`" if c == t.key else f"w.`{c}` AS `{c}`" for c in [*t.columns, *hidden]
         )
+        if (
+            self.spark.catalog.tableExists(self.merged_view)
+            and self.spark.catalog.getTable(self.merged_view).tableType != "VIEW"
+        ):
+            # A table of that name (an older publication) gives way to the view.
+            self.spark.sql(f"DROP TABLE {self.merged_view}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.merged_view} AS SELECT {select} FROM ({merged})")
 
     @staticmethod
