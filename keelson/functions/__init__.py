@@ -10,10 +10,12 @@ from keelson.functions.codecs import (
     encode_line,
     is_blank,
     split_decode,
+    split_decode_good,
 )
 from keelson.functions.scalars import (
     epoch_day_of_millis,
     epoch_millis,
+    field_count,
     floor_div,
     split_fields,
     strict_int,
@@ -31,9 +33,11 @@ __all__ = [
     "encode_line",
     "epoch_day_of_millis",
     "epoch_millis",
+    "field_count",
     "floor_div",
     "is_blank",
     "split_decode",
+    "split_decode_good",
     "split_fields",
     "strict_int",
     "utc_day",
