@@ -383,20 +383,45 @@ class LakeTable:
     def _columns_all(self) -> list[str]:
         return [*self.columns, *[f.name for f in self._hidden_fields()]]
 
+    def _base_is_unique(self, rows: list[Row], upto: int | None = None) -> bool:
+        """True when every current base version was written by this table.
+
+        Its commits rewrite every partition that holds a key they write, so
+        a key then sits in exactly one current partition.  A taken-over base
+        may still list a moved key in two partitions.
+        """
+        return all(v > self.inherited_upto for v in self._versions(rows, upto).values())
+
     def snapshot(self, upto: int | None = None, hidden: bool = False) -> DataFrame:
-        """Current row per key (merge-on-read: base merged with pending changes)."""
+        """Current row per key (merge-on-read: base merged with pending changes).
+
+        When the base holds each key once, only base rows whose key has
+        pending changes take part in the merge; the rest pass straight
+        through, so a read shuffles the pending keys' rows instead of the
+        whole base.  Spark broadcasts the pending key list when it measures
+        it small.
+        """
         rows = self._timeline_rows()
         cols = self._columns_all()
-        merged_input = self.current_base(rows, upto).select(*cols)
-        if self.merge_on_read:
-            merged_input = merged_input.unionByName(self.pending_changes(rows, upto).select(*cols))
-        out = self.rule.merge(merged_input)
+        base = self.current_base(rows, upto).select(*cols)
+        if not self.merge_on_read:
+            out = base if self._base_is_unique(rows, upto) else self.rule.merge(base)
+            return out if hidden else out.select(*self.columns)
+        pending = self.pending_changes(rows, upto).select(*cols)
+        if self._base_is_unique(rows, upto):
+            keys = pending.select(self.key).distinct()
+            untouched = base.join(keys, self.key, "left_anti")
+            touched = base.join(keys, self.key, "left_semi")
+            out = untouched.unionByName(self.rule.merge(touched.unionByName(pending)))
+        else:
+            out = self.rule.merge(base.unionByName(pending))
         return out if hidden else out.select(*self.columns)
 
     def read_optimized(self, hidden: bool = False) -> DataFrame:
         """Only compacted base data (the snapshot of a copy-on-write table)."""
-        cur = self.current_base().select(*self._columns_all(), "_version")
-        out = self.rule.merge(cur, extra=("_version",))
+        rows = self._timeline_rows()
+        cur = self.current_base(rows).select(*self._columns_all(), "_version")
+        out = cur if self._base_is_unique(rows) else self.rule.merge(cur, extra=("_version",))
         return out if hidden else out.select(*self.columns)
 
     def incremental(self, start: str | int, hidden: bool = False) -> DataFrame:
