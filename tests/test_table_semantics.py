@@ -140,3 +140,14 @@ def test_null_key_fails_the_commit(spark, tmp_path):
     bad = _rows(spark, [(1, None, "x", 1, "p1")])
     with pytest.raises(Exception):
         t.upsert(bad)
+
+
+def test_snapshot_merges_only_keys_with_pending_changes(spark, tmp_path):
+    t = _table(spark, tmp_path / "t", True)
+    t.upsert(_rows(spark, BATCH_1))
+    t.compact()
+    t.upsert(_rows(spark, BATCH_2[:2]))
+    snap = t.snapshot()
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert _names(snap) == ["a1", "b2", "c1", "d1"]
