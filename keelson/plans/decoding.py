@@ -46,7 +46,10 @@ DECODED_SCHEMA = StructType(
 
 def _decode_job(spark: SparkSession, tables_dir: str, job: str, decoder) -> DataFrame:
     messages = load(spark, tables_dir, "feed_messages").select(*POSITION, "value")
-    decoded = distinct_messages(decoder(messages))
+    # Raw bytes are kept for the quarantine only, so good rows drop them
+    # before the de-duplication shuffle.
+    decoded = decoder(messages).withColumn("value", F.when(F.col("is_bad"), F.col("value")))
+    decoded = distinct_messages(decoded)
     run = new_run_dir(spark, job)
     write_decoded(decoded.select(*POSITION, *RECORD_COLUMNS, "error", "value", "is_bad"), run)
     return read_decoded(spark, run, DECODED_SCHEMA, DECODED_COLUMNS)
