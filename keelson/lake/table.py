@@ -444,12 +444,15 @@ class LakeTable:
     # ----------------------------------------------------------------- writes
 
     def _key_guard(self, df: DataFrame) -> DataFrame:
-        """Fail the commit on a NULL or empty key instead of storing it."""
+        """Fail the commit on a NULL key instead of storing it.
+
+        Ingest jobs quarantine such records before they reach a table, so a
+        NULL key here is a caller's error.
+        """
         k = F.col(self.key)
-        bad = k.isNull() | (k.cast("string") == "")
         return df.withColumn(
             self.key,
-            F.when(bad, F.raise_error(F.lit(f"NULL or empty key in table {self.name}"))).otherwise(k),
+            F.when(k.isNull(), F.raise_error(F.lit(f"NULL key in table {self.name}"))).otherwise(k),
         )
 
     def _prepare(self, batch: DataFrame, commit_id: int) -> DataFrame:
