@@ -44,7 +44,6 @@ class Target:
     table: LakeTable
     conform: Callable[[DataFrame], DataFrame]
     catalog: CatalogSync | None = None
-    accept: Callable[[DataFrame], DataFrame] | None = None
 
 
 def checkpoint_stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -119,8 +118,7 @@ class IngestSink:
             if self.print_records:
                 print_rows(good.select(*self.print_records))
             for target in self.targets:
-                rows = target.accept(good) if target.accept else good
-                committed = target.table.upsert(target.conform(rows), sid, batch_id)
+                committed = target.table.upsert(target.conform(good), sid, batch_id)
                 if target.catalog is not None and committed is not None:
                     target.catalog.sync()
             if self.positions:

@@ -11,6 +11,7 @@ and the spec's trigger interval instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS, csv_decode, split_decode
@@ -73,29 +74,39 @@ def _specs(spark: SparkSession, tables_dir: str, names: list[str]) -> list[Table
     return [read_spec(specs, n) for n in names]
 
 
-def _run(
+def start_spec_ingest(
     spark: SparkSession,
-    tables_dir: str,
+    specs: list[TableSpec],
+    stream: DataFrame,
+    root: str,
     job: str,
     decoder,
-    targets_of,
-    names: list[str],
+    conforms: list,
+    *,
     print_records=None,
-    interval: str = STREAM_INTERVAL,
+    interval: str | None = STREAM_INTERVAL,
+    available_now: bool = False,
     group_id: str | None = None,
-    sql_view: str | None = None,
-    max_files_per_trigger: int | None = None,
     retain_default: int | None = None,
-):
-    root = new_run_dir(spark, job)
-    specs = _specs(spark, tables_dir, names)
+) -> tuple[list[LakeTable], StreamingQuery]:
+    """Start an ingest stream into the tables ``specs`` declare, under ``root``.
+
+    ``stream`` is the topic (Kafka or files, see
+    :func:`keelson.sources.topic.topic_stream`); ``conforms`` gives each
+    target's projection.  Each target keeps its own replay guard, catalog
+    publication, compaction and retention from its spec.  Runs every
+    ``interval`` (the commit and checkpoint period) until stopped, or until
+    the source is drained with ``available_now``.  The checkpoint lives in
+    ``root``, so starting again with the same root resumes where the last
+    committed batch ended.
+    """
     tables = [spec_table(spark, s, root) for s in specs]
     for t in tables:
         if t.retain_commits is None:
             t.retain_commits = retain_default
     targets = [
-        Target(t, conform, spec_catalog(spark, s, t, root), accept)
-        for s, t, (conform, accept) in zip(specs, tables, targets_of(tables))
+        Target(t, conform, spec_catalog(spark, s, t, root))
+        for s, t, conform in zip(specs, tables, conforms)
     ]
     checkpoint = f"{root}/_checkpoints/{job}"
     sink = IngestSink(
@@ -107,6 +118,29 @@ def _run(
         positions=f"{root}/consumer_offsets" if group_id else None,
         group_id=group_id,
     )
+    query = start_ingest(
+        stream, sink, checkpoint, interval=interval, available_now=available_now, query_name=job
+    )
+    return tables, query
+
+
+def _run(
+    spark: SparkSession,
+    tables_dir: str,
+    job: str,
+    decoder,
+    conforms: list,
+    names: list[str],
+    print_records=None,
+    interval: str = STREAM_INTERVAL,
+    group_id: str | None = None,
+    sql_view: str | None = None,
+    max_files_per_trigger: int | None = None,
+    retain_default: int | None = None,
+):
+    """Drain the topic table of ``tables_dir`` through the job into a new folder."""
+    root = new_run_dir(spark, job)
+    specs = _specs(spark, tables_dir, names)
     stream = topic_stream(
         spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger
     )
@@ -114,13 +148,26 @@ def _run(
         # The SQL jobs: the insert is a SQL query over the stream's view.
         stream.createOrReplaceTempView(sql_view)
         stream = spark.sql(f"SELECT * FROM {sql_view}")
-    query = start_ingest(stream, sink, checkpoint, interval=interval, available_now=True)
+    tables, query = start_spec_ingest(
+        spark,
+        specs,
+        stream,
+        root,
+        job,
+        decoder,
+        conforms,
+        print_records=print_records,
+        interval=interval,
+        available_now=True,
+        group_id=group_id,
+        retain_default=retain_default,
+    )
     query.awaitTermination()
     return tables
 
 
 def _text_targets(n: int, columns=RECORD_COLUMNS):
-    return lambda tables: [(as_text_record(columns), None)] * n
+    return [as_text_record(columns)] * n
 
 
 def fanout_stream_ingest(
@@ -211,7 +258,7 @@ def located_cow_sql_ingest(
         tables_dir,
         "located_cow_sql_ingest",
         _located_decoder,
-        lambda tables: [(as_typed_record(LOCATED_COLUMNS), None)],
+        [as_typed_record(LOCATED_COLUMNS)],
         ["persona_located"],
         interval=SQL_INTERVAL,
         sql_view="persona_feed_located",
@@ -229,7 +276,7 @@ def typed_cow_sql_ingest(
         tables_dir,
         "typed_cow_sql_ingest",
         _typed_decoder,
-        lambda tables: [(as_typed_record(RECORD_COLUMNS), None)],
+        [as_typed_record(RECORD_COLUMNS)],
         ["persona_typed_cow"],
         interval=SQL_INTERVAL,
         sql_view="persona_feed_typed",
