@@ -141,3 +141,31 @@ def test_replayed_batch_is_skipped(spark, odd, tmp_path):
     first = collect(table.snapshot())
     assert table.upsert(rows, "s", 0) is None
     assert collect(table.snapshot()) == first == [("k1", "b", "1", "200", "p2"), ("k2", "c", "1", "100", None)]
+
+
+def test_continuous_ingest_resumes_from_checkpoint(spark, split_topic, odd, tmp_path):
+    from keelson.functions.codecs import split_decode
+    from keelson.sources.specs import read_spec
+    from keelson.sources.topic import topic_stream
+    from keelson.streaming.ingest import as_text_record
+    from keelson.streaming.jobs import start_spec_ingest
+
+    specs_df = spark.read.parquet(f"{odd}/table_specs.parquet")
+    specs = [read_spec(specs_df, "persona_mor_alt")]
+    root = str(tmp_path / "lake")
+
+    def run():
+        stream = topic_stream(spark, f"{split_topic}/feed_messages.parquet", max_files_per_trigger=1)
+        tables, query = start_spec_ingest(
+            spark, specs, stream, root, "resume", split_decode, [as_text_record()], interval="1 second"
+        )
+        query.processAllAvailable()
+        query.stop()
+        return tables[0]
+
+    first = run()
+    commits = first.commits().count()
+    assert collect(first.snapshot()) == _sorted(brute.stream_latest(odd))
+    again = run()
+    assert again.commits().count() == commits
+    assert collect(again.snapshot()) == _sorted(brute.stream_latest(odd))
