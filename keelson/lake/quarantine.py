@@ -19,10 +19,12 @@ from pyspark.sql.types import StructType
 def write_decoded(decoded: DataFrame, path: str, raw: str = "value") -> None:
     """Write decoded rows and the quarantine in one pass.
 
-    ``raw`` (the undecoded bytes or line) is kept for bad rows only.
+    ``raw`` (the undecoded bytes or line) is kept for bad rows only.  Each
+    task writes at most two files (good and bad), so no extra shuffle is
+    needed to size the output.
     """
     out = decoded.withColumn(raw, F.when(F.col("is_bad"), F.col(raw)))
-    out.hint("rebalance", "is_bad").write.mode("overwrite").partitionBy("is_bad").parquet(path)
+    out.write.mode("overwrite").partitionBy("is_bad").parquet(path)
 
 
 def read_decoded(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
