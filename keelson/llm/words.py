@@ -16,6 +16,7 @@ import pyarrow as pa
 SEPARATORS = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MOST_ROWS = 65_535
+_PART_BYTES = 1 << 20
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -107,10 +108,16 @@ def split_words(texts: pa.Array, lower: bool = False, breaks: bytes = SEPARATORS
         return Words(data, starts, ends, np.zeros(0, np.uint64), rows)
     sizes = ends - starts
     heads = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum()), dtype=np.int32) - np.repeat(heads.astype(np.int32), sizes)
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data[letter]]
-    codes *= powers(int(sizes.max()))[place]
-    return Words(data, starts, ends, mix(np.add.reduceat(codes, heads)), rows)
+    table, factors, letters = _LOWER_CODES if lower else _BYTE_CODES, powers(int(sizes.max())), data[letter]
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(heads, np.arange(0, len(letters), _PART_BYTES)), len(starts)))
+    for first, end in zip(cuts[:-1], cuts[1:]):  # in parts, as a byte takes 20 bytes here
+        own, begins = sizes[first:end], heads[first:end] - heads[first]
+        place = np.arange(int(own.sum()), dtype=np.int32) - np.repeat(begins.astype(np.int32), own)
+        codes = table[letters[heads[first] : heads[first] + len(place)]]
+        codes *= factors[place]
+        hashes[first:end] = np.add.reduceat(codes, begins)
+    return Words(data, starts, ends, mix(hashes), rows)
 
 
 def distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
