@@ -4,26 +4,31 @@ A merge model joins the best-ranked pair again and again, which is not the
 best-scoring path that a Viterbi search finds; see ``unigram_scan`` for models
 of that kind.  But no piece reaches from one word into the next, so a text's
 ids are those of its words in a row.  A word here is a run of spaces with what
-follows up to the next space.  Each distinct word of a slice is encoded once,
-and the ids are put together with numpy; a text of any length needs no more
-than that.
+follows up to the next space.  Words met before aren't encoded again, and the
+ids are put together with numpy; a text of any length needs no more than that.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.llm.words import slices, text_bytes
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+SLICE_BYTES = 2 << 20
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -37,6 +42,38 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+class _WordIds:
+    """Ids of the words met so far, back to back; begins anew when it holds ``most`` words."""
+
+    def __init__(self, model: bytes, most: int = 100_000) -> None:
+        self.processor, self.most = _processor(model), most
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict[bytes, int] = {}
+        self.flat, self.starts = array("i"), array("q", [0])
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and where each word's begin."""
+        if len(self.index) > self.most:
+            self.clear()
+        known = len(self.index)
+        chosen = np.fromiter((self.index.setdefault(w, len(self.index)) for w in words), dtype=np.int64, count=len(words))
+        new = [w.decode() for w in islice(self.index, known, None)]
+        for first in range(0, len(new), 10_000):
+            part = new[first : first + 10_000]
+            for word, ids in zip(part, self.processor.encode(part, num_threads=1)):
+                # A text's last space leaves an empty word, which the processor alone would drop.
+                self.flat.extend(ids if word else [self.processor.piece_to_id(SPACE)])
+                self.starts.append(len(self.flat))
+        return _gather(np.array(self.flat, dtype=np.int32), np.array(self.starts, dtype=np.int64), chosen)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(model: bytes) -> _WordIds:
+    return _WordIds(model)
+
+
 @lru_cache(maxsize=2)
 def _piece_bytes(model: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that each id stands for, back to back, and where each id's begin."""
@@ -79,15 +116,8 @@ def _encode_slice(texts: pa.Array, model: bytes) -> pa.Array:
     ends = np.append(begins[1:], len(data))
     heads = np.isin(begins, offsets)  # a text's first word has no space of its own to drop
     raw = data.tobytes()
-    index: dict[bytes, int] = {}
-    chosen = np.fromiter((index.setdefault(raw[a:b], len(index)) for a, b in zip((begins + ~heads).tolist(), ends.tolist())), dtype=np.int64, count=len(begins))
-    processor = _processor(model)
-    lists = processor.encode([w.decode() for w in index], num_threads=1)
-    if b"" in index:  # the last space of a text
-        lists[index[b""]] = [processor.piece_to_id(SPACE)]
-    sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-    flat = np.fromiter((i for ids in lists for i in ids), dtype=np.int32, count=int(sizes.sum()))
-    ids, places = _gather(flat, np.concatenate(([0], np.cumsum(sizes))), chosen)
+    words = [raw[a:b] for a, b in zip((begins + ~heads).tolist(), ends.tolist())]
+    ids, places = _word_ids(model).find(words)
     rows = places[np.searchsorted(begins, offsets)]
     return pa.LargeListArray.from_arrays(pa.array(rows), pa.array(ids)).cast(pa.list_(pa.int32()))
 
@@ -110,7 +140,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-        parts = [_encode_slice(part.column(0), model) for part in slices(batch, "text", 16 << 20)]
+        parts = [_encode_slice(part.column(0), model) for part in slices(batch, "text", SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.when(text.isNotNull(), F.arrow_udf(run, "array<int>")(text))
@@ -122,9 +152,26 @@ def decode(ids: Column, model: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Ids of every text, and whether they decode to exactly that text: ``id_col, ids, n_ids, exact``."""
-    found = docs.select(id_col, F.col(text_col).alias("text"), encode(F.col(text_col), model).alias("ids"))
-    return found.select(id_col, "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("exact"))
+    """Ids of every text, and whether they decode to exactly that text: ``id_col, ids, n_ids, exact``.
+
+    Null texts have null ids.  Texts that hold the model's own sign for a
+    space decode to a space there, so they aren't exact.
+    """
+    check_model(model)
+    key = docs.select(id_col).schema.fields[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                texts = part.column("text")
+                ids = _encode_slice(texts, model)
+                exact = pc.equal(_decode(ids, model), texts.cast(pa.string())).fill_null(True)
+                sizes = ids.value_lengths()
+                ids = pc.if_else(texts.is_valid(), ids, pa.scalar(None, ids.type))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, sizes, exact], names=[key.name, "ids", "n_ids", "exact"])
+
+    schema = StructType([key, *StructType.fromDDL("ids array<int>, n_ids int, exact boolean").fields])
+    return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
 def encoded_documents(spark, tables_dir: str) -> DataFrame:
