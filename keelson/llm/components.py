@@ -28,11 +28,12 @@ def components(links: DataFrame) -> DataFrame:
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = stored(pairs.distinct(), "links")
     before = _print_of(pairs)
+    # The hints put a shuffle of its own under each join, so that Spark can split a much-linked node's rows.
     while before[0]:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).hint("rebalance")
         pairs = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = pairs.groupBy("a").agg(F.min("b").alias("m"))
+        least = pairs.groupBy("a").agg(F.min("b").alias("m")).hint("rebalance")
         joined = pairs.join(least, "a")
         pairs = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
         pairs = stored(pairs.distinct(), "links")

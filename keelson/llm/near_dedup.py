@@ -90,25 +90,19 @@ def _sketch(size: int, bands: int, bins: int):
     return run
 
 
-def _near(shared: np.ndarray, one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+def _near(shared, one, two, percent: int):
+    """Whether sets of sizes ``one`` and ``two`` share enough; for arrays and for columns."""
     return 100 * shared >= percent * (one + two - shared)
 
 
-def _sets_of(size: int):
-    def run(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-        return pa.array([s.tobytes() for part in slices(batch, "text") for s in shingle_sets(part.column(0), size)], pa.binary())
-
-    return run
-
-
-def _near_centre(percent: int):
-    def run(sets: pa.Array, centres: pa.Array) -> pa.Array:
-        out = []
-        for one, two in zip(sets, centres):
-            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, two))
-            out.append(bool(_near(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent)))
-        return pa.array(out, pa.bool_())
+def _with_sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                sets = list(shingle_sets(part.column("text"), size))
+                offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("cluster"), column], names=["id", "cluster", "shingles"])
 
     return run
 
@@ -145,7 +139,7 @@ def _link_blocks(percent: int):
                 mask &= rows.column(c).to_numpy() == value
             part = rows.filter(pa.array(mask))
             ids, far = part.column("id").to_numpy(), part.column("far").to_numpy()
-            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in part.column("shingles")]
+            sets = [x.values.to_numpy(zero_copy_only=False) for x in part.column("shingles")]
             left, right = np.flatnonzero(far), np.flatnonzero(~far)
             if not len(left) or not len(right):
                 continue
@@ -201,11 +195,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = stored(clusters.join(weights, "id"), "clusters")
     centres = clusters.groupBy("cluster").agg(F.max(F.struct("n", -F.col("id"))).alias("top")).select("cluster", (-F.col("top.col2")).alias("centre"))
 
-    shingles = F.arrow_udf(_sets_of(size), "binary")
-    members = stored(texts.join(clusters.select("id", "cluster"), "id").select("id", "cluster", shingles("text").alias("shingles")), "members")
+    members = texts.join(clusters.select("id", "cluster"), "id").mapInArrow(_with_sets(size), "id long, cluster long, shingles array<long>")
+    members = stored(members, "members")
     heads = members.join(centres, [members["id"] == centres["centre"], members["cluster"] == centres["cluster"]]).select(centres["cluster"], "centre", F.col("shingles").alias("middle"))
-    near = F.arrow_udf(_near_centre(percent), "boolean")
-    judged = members.join(heads, "cluster").select("id", "cluster", "centre", near("shingles", "middle").alias("near"))
+    shared = F.size(F.array_intersect("shingles", "middle"))
+    judged = members.join(heads, "cluster").select("id", "cluster", "centre", _near(shared, F.size("shingles"), F.size("middle"), percent).alias("near"))
     judged = stored(judged, "near-centre")
     links = judged.where("near").select(F.col("id").alias("a"), F.col("centre").alias("b"))
     if judged.where("not near").limit(1).count():
