@@ -23,8 +23,9 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.llm.words import Words, runs_of_words, slices, split_words, text_bytes
 
@@ -33,6 +34,7 @@ BUCKET_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
 _PACKED = "bucket long, ids binary, tags binary, firsts binary, sizes binary, text binary"
 _CUTS = "id long, tag long, first int, many int"
+_ID, _TAG, _COVERED = "_repeats_id", "_repeats_tag", "_repeats_covered"
 _PART = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -167,42 +169,39 @@ def _sift(size: int):
     return run
 
 
-def _cut(size: int):
+def _cut(size: int, columns: list[str], text_col: str):
     """Drop the covered words, each with the white space after it; other texts stay byte for byte."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
-                cuts = part.column("cuts").to_pylist()
+            for part in slices(batch, text_col, SLICE_BYTES):
+                data, offsets = text_bytes(part.column(text_col))
                 n_words, n_removed, kept = [], [], []
-                for k, (text, cut) in enumerate(zip(part.column("text").to_pylist(), cuts)):
+                for k, cut in enumerate(part.column(_COVERED).to_pylist()):
                     raw = data[offsets[k] : offsets[k + 1]].tobytes()
-                    if not cut:
-                        n_words.append(len(raw.split()))
-                        n_removed.append(0)
-                        kept.append(text)
-                        continue
-                    words = _PART.findall(raw)
+                    words = _PART.findall(raw) if cut else raw.split()
                     keep = np.ones(len(words), dtype=bool)
-                    for c in cut:
+                    for c in cut or ():
                         keep[c["first"] : c["first"] + c["many"] + size - 1] = False
                     n_words.append(len(words))
                     n_removed.append(int(len(words) - keep.sum()))
-                    kept.append(b"".join(compress(words, keep)).decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("tag"), pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                    names=["id", "tag", "kept", "n_words", "n_removed"],
-                )
+                    kept.append(b"".join(compress(words, keep)) if cut else raw if part.column(text_col)[k].is_valid else None)
+                text = pa.array(kept, pa.binary()).cast(pa.string())
+                out = [text if c == text_col else part.column(c) for c in columns]
+                yield pa.RecordBatch.from_arrays([*out, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=[*columns, "n_words", "n_removed"])
 
     return run
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _checksum(text: Column) -> Column:
+    return F.coalesce(F.crc32(text.cast("binary")), F.lit(0))
+
+
+def _named(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.col(text_col)
     return docs.select(
         F.col(id_col).cast("long").alias("id"),
-        F.coalesce(F.crc32(text.cast("binary")), F.lit(0)).alias("tag"),
+        _checksum(text).alias("tag"),
         text.alias("text"),
     )
 
@@ -216,7 +215,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     if size < TRIPLE:
         raise ValueError(f"a window needs at least {TRIPLE} words")
-    source = _sized(docs, id_col, text_col).where("id is not null and text is not null")
+    source = _named(docs, id_col, text_col).where("id is not null and text is not null")
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 3 * total // BUCKET_BYTES
     packed = source.mapInArrow(_pack(size, buckets), _PACKED)
@@ -224,22 +223,25 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
-    """Texts without the passages that a document with a smaller id already holds.
-
-    Returns ``id, kept, n_words, n_removed`` per input row.  A text without
-    such a passage is returned unchanged; null stays null and has no words.
-    Repeats within one document, and among rows that share an id, stay.  A
-    document under ``size`` words is never cut.  Rows without an id are kept
-    whole.  Repeated rows are each returned.
+    """Documents without the passages that one with a smaller id already holds.
+
+    Returns the input's columns with the text cut, and ``n_words, n_removed``
+    (which replace columns of these names).  A text without such a passage is
+    unchanged; null stays null and has no words.  Repeats within one document,
+    and among rows that share an id, stay.  A document under ``size`` words is
+    never cut.  Rows without an id are kept whole.  Repeated rows are each
+    returned.
     """
+    docs = docs.drop("n_words", "n_removed")
     cuts = repeated_windows(docs, id_col, text_col, size)
-    cuts = cuts.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "many")).alias("cuts"))
-    joined = _sized(docs, id_col, text_col).join(cuts, ["id", "tag"], "left")
-    return joined.mapInArrow(_cut(size), "id long, tag long, kept string, n_words long, n_removed long").drop("tag")
+    cuts = cuts.groupBy(F.col("id").alias(_ID), F.col("tag").alias(_TAG)).agg(F.collect_list(F.struct("first", "many")).alias(_COVERED))
+    tagged = docs.withColumns({_ID: F.col(id_col).cast("long"), _TAG: _checksum(F.col(text_col))})
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_words long, n_removed long").fields])
+    return tagged.join(cuts, [_ID, _TAG], "left").drop(_ID, _TAG).mapInArrow(_cut(size, docs.columns, text_col), schema)
 
 
 def substring_dedup_digest(spark, tables_dir: str) -> DataFrame:
     """Words removed per document, and the digest of the words left joined by one space."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return remove_repeats(docs).select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
