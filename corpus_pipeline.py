@@ -32,10 +32,8 @@ def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those left without any word go."""
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("id").alias("doc_id"), "kept", (F.col("n_words") > F.col("n_removed")).alias("any"))
-    joined = docs.join(cut, "doc_id", "left").where(F.coalesce("any", F.lit(True)))
-    text = F.coalesce("kept", "text")
-    return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    cut = remove_repeats(docs).where("n_removed = 0 or n_words > n_removed")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
