@@ -20,9 +20,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 
@@ -60,14 +61,15 @@ def python_decoder(decode: Callable[[bytes | None], tuple | None], output: Struc
     names = output.fieldNames()
     flagged = StructType([*output.fields, StructField("__ok", BooleanType())])
 
-    @F.pandas_udf(flagged)
-    def run(values: pd.Series) -> pd.DataFrame:
-        records = [decode(None if v is None else bytes(v)) for v in values]
-        frame = pd.DataFrame(
-            [r if r is not None else (None,) * len(names) for r in records], columns=names
-        )
-        frame["__ok"] = [r is not None for r in records]
-        return frame
+    kinds = to_arrow_schema(flagged)
+
+    def run_batch(values: pa.Array) -> pa.Array:
+        records = [decode(v) for v in values.to_pylist()]
+        rows = [None if r is None else dict(zip(names, r)) for r in records]
+        rows = [{"__ok": False} if r is None else {**r, "__ok": True} for r in rows]
+        return pa.array(rows, pa.struct(list(kinds)))
+
+    run = F.arrow_udf(run_batch, flagged)
 
     def fn(value: Column) -> Column:
         rec = run(value)
@@ -82,15 +84,14 @@ def map_rows(
     """Apply a one-to-one Python function over rows, a batch at a time.
 
     ``fn`` takes a row as a dict and returns the output row as a dict; it
-    runs inside ``mapInPandas`` on the executors.
+    runs inside ``mapInArrow`` on the executors.
     """
 
-    schema = output if isinstance(output, StructType) else None
-    names = schema.fieldNames() if schema is not None else None
+    schema = output if isinstance(output, StructType) else StructType.fromDDL(output)
+    kinds = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            rows = [fn(r) for r in batch.to_dict("records")]
-            yield pd.DataFrame(rows, columns=names)
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], schema=kinds)
 
-    return df.mapInPandas(run, output)
+    return df.mapInArrow(run, schema)
