@@ -26,6 +26,11 @@ from keelson.lake.table import LakeTable, _escape_path_name, _sql_text
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+#: Marks the catalog entries that this library may replace or drop.
+PUBLISHED_KEY = "keelson.published"
+PUBLISHED = f"'{PUBLISHED_KEY}' = 'true'"
+
+
 def partition_name(part: str = "pt"):
     """Catalog name of a partition value: NULL becomes the default partition."""
     return F.coalesce(F.col(part), F.lit(NULL_PARTITION))
@@ -103,9 +108,9 @@ class CatalogSync:
     def ensure(self) -> None:
         """Create the database and the table when missing.
 
-        A table of the same name that points elsewhere or has other columns
-        is re-registered for this table; being external, dropping its
-        catalog entry leaves its files alone.
+        An entry published from here before that points elsewhere or has other
+        columns is registered anew; being external, its files stay.  Any other
+        table of that name is left alone and raises an error.
         """
         location = f" LOCATION {_sql_text(self.db_location)}" if self.db_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db}{location}")
@@ -118,12 +123,14 @@ class CatalogSync:
             same_columns = sorted(self.spark.table(self.data_table).columns) == sorted(columns)
             same_place = details.get("Location", "").rstrip("/").endswith(self.table.base_dir.split(":", 1)[-1].rstrip("/"))
             if not (same_columns and same_place):
-                self.spark.sql(f"DROP TABLE {self.data_table}")
+                drop_published(self.spark, self.data_table)
                 self._located = {}
+            else:
+                check_published(self.spark, self.data_table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.data_table} ({self._ddl_columns()}) "
             f"USING parquet PARTITIONED BY (`{self.table.part}`) "
-            f"LOCATION {_sql_text(self.table.base_dir)}"
+            f"LOCATION {_sql_text(self.table.base_dir)} TBLPROPERTIES ({PUBLISHED})"
         )
 
     def listed(self) -> dict[str | None, None]:
@@ -193,13 +200,13 @@ class CatalogSync:
         select = ", ".join(
             f"`{t.key}`" if c == t.key else f"w.`{c}` AS `{c}`" for c in [*t.columns, *hidden]
         )
-        if (
-            self.spark.catalog.tableExists(self.merged_view)
-            and self.spark.catalog.getTable(self.merged_view).tableType != "VIEW"
-        ):
-            # A table of that name (an older publication) gives way to the view.
-            self.spark.sql(f"DROP TABLE {self.merged_view}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.merged_view} AS SELECT {select} FROM ({merged})")
+        if self.spark.catalog.tableExists(self.merged_view):
+            if self.spark.catalog.getTable(self.merged_view).tableType == "VIEW":
+                check_published(self.spark, self.merged_view)
+            else:
+                # A table published under that name gives way to the view.
+                drop_published(self.spark, self.merged_view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.merged_view} TBLPROPERTIES ({PUBLISHED}) AS SELECT {select} FROM ({merged})")
 
     @staticmethod
     def _path_ident(path: str) -> str:
@@ -210,6 +217,20 @@ class CatalogSync:
         self.spark.sql(f"ALTER TABLE {self.data_table} ADD COLUMNS (`{name}` {data_type})")
 
 
+def check_published(spark: SparkSession, name: str) -> None:
+    """Raise an error unless catalog entry ``name`` was published from here."""
+    found = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if PUBLISHED_KEY not in found:
+        raise ValueError(f"{name} exists and wasn't published by this library; choose another name or remove it")
+
+
+def drop_published(spark: SparkSession, name: str) -> None:
+    """Drop a catalog entry published from here; its files stay, as it is external."""
+    check_published(spark, name)
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} {name}")
+
+
 def ensure_partitioned_table(
     spark: SparkSession,
     db: str,
@@ -219,13 +240,17 @@ def ensure_partitioned_table(
     location: str,
     db_location: str | None = None,
 ) -> None:
-    """Create the database and an external Parquet table partitioned by ``part``."""
+    """Create the database and an external Parquet table partitioned by ``part``.
+
+    A table of that name that wasn't published from here raises an error.
+    """
     db_loc = f" LOCATION {_sql_text(db_location)}" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{db_loc}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns_ddl}) USING parquet "
-        f"PARTITIONED BY (`{part}`) LOCATION {_sql_text(location)}"
+        f"PARTITIONED BY (`{part}`) LOCATION {_sql_text(location)} TBLPROPERTIES ({PUBLISHED})"
     )
+    check_published(spark, f"{db}.{table}")
 
 
 def apply_partition_plan(
