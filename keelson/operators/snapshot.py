@@ -57,13 +57,15 @@ class MergeRule:
 
 
 DEFAULT_RULE = MergeRule()
+MOST_LISTED = 20_000
 
 
 def current_base(base: DataFrame, rule: MergeRule = DEFAULT_RULE, upto: int | None = None) -> DataFrame:
     """Rows of each partition's greatest ``_version`` (at or below ``upto``).
 
-    The per-partition maximum is a small aggregate (one row per partition),
-    joined back null-safely so that the NULL partition is one partition.
+    The current versions, one row per partition, are listed first, so that
+    Spark knows how small the list is and filters the base where it lies.  A
+    table of more than ``MOST_LISTED`` partitions is joined with it instead.
     """
     if upto is not None:
         base = base.where(F.col("_version") <= upto)
@@ -71,6 +73,9 @@ def current_base(base: DataFrame, rule: MergeRule = DEFAULT_RULE, upto: int | No
     cur = base.groupBy(part).agg(F.max("_version").alias("__cur")).withColumnRenamed(
         part, "__part"
     )
+    listed = cur.limit(MOST_LISTED + 1).collect()
+    if len(listed) <= MOST_LISTED:
+        cur = base.sparkSession.createDataFrame(listed, cur.schema)
     cond = base[part].eqNullSafe(cur["__part"]) & (base["_version"] == cur["__cur"])
     return base.join(cur, cond, "left_semi")
 
