@@ -384,13 +384,14 @@ class LakeTable:
         return [*self.columns, *[f.name for f in self._hidden_fields()]]
 
     def _base_is_unique(self, rows: list[Row], upto: int | None = None) -> bool:
-        """True when every current base version was written by this table.
+        """True when this table wrote its base from the start.
 
         Its commits rewrite every partition that holds a key they write, so
         a key then sits in exactly one current partition.  A taken-over base
-        may still list a moved key in two partitions.
+        may list a moved key in two partitions, and rewriting each of them on
+        its own keeps both rows.
         """
-        return all(v > self.inherited_upto for v in self._versions(rows, upto).values())
+        return self.inherited_upto == 0
 
     def snapshot(self, upto: int | None = None, hidden: bool = False) -> DataFrame:
         """Current row per key (merge-on-read: base merged with pending changes).
@@ -648,8 +649,8 @@ class LakeTable:
     def clean(self, retain: int) -> int | None:
         """Expire base versions beyond the newest ``retain + 1`` per partition.
 
-        Records a clean commit listing them (readers that need one then get an
-        error) and deletes the folders of expired versions that this process
+        First records a clean commit listing them, so that readers that need one
+        get an error even if this stops halfway, and then deletes the folders of expired versions that this process
         wrote.  Log records and each partition's current version are kept.
         """
         rows = self._timeline_rows()
@@ -658,13 +659,13 @@ class LakeTable:
             return None
         commit_id, instant = self._next_commit(rows)
         started = _now()
+        entries = [{"pt": n, "is_null": is_null, "rows": None, "version": v} for is_null, n, v in expired]
+        self._record(commit_id, instant, CLEAN, started, entries)
         for is_null, name, version in expired:
             folder = f"{self.base_dir}/_version={version}"
             if folder in _WRITTEN_THIS_RUN:
                 value = "__HIVE_DEFAULT_PARTITION__" if is_null else _escape_path_name(name)
                 _delete_path(self.spark, f"{folder}/{self.part}={value}")
-        entries = [{"pt": n, "is_null": is_null, "rows": None, "version": v} for is_null, n, v in expired]
-        self._record(commit_id, instant, CLEAN, started, entries)
         return commit_id
 
     def with_column(self, name: str, data_type: DataType) -> "LakeTable":
@@ -774,7 +775,7 @@ def text_table(
         as_text=as_text,
         hidden=("_commit", *arrival),
     )
-    types = {"_ts": TimestampNTZType(), "_part": IntegerType(), "_off": LongType()}
+    types = {"_ts": LongType(), "_part": IntegerType(), "_off": LongType()}
     return LakeTable(
         spark,
         path,

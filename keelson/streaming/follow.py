@@ -43,6 +43,7 @@ class CommitEmitter:
         }
         if not seen:
             return
+        self.table.refresh()  # another process may have committed since the last poll
         rows = self.table._timeline_rows()
         counted = {r["commit_id"] for r in self.table._counted_ids(rows)}
         emit = sorted(c for c in seen & counted if c >= self.start)

@@ -25,9 +25,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampNTZType
 
 from keelson.lake.catalog import CatalogSync
 from keelson.lake.table import LakeTable
@@ -56,9 +57,16 @@ def checkpoint_stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(line)["id"]
 
 
+def _micros(df: DataFrame) -> Column:
+    """Arrival as microseconds since 1970, which clock changes can't reorder."""
+    if isinstance(df.schema["timestamp"].dataType, TimestampNTZType):
+        return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', timestamp)")
+    return F.unix_micros("timestamp")
+
+
 def arrival_columns(df: DataFrame) -> DataFrame:
     """Hidden arrival columns stored with each row: time, partition, offset."""
-    return df.withColumn("_ts", F.col("timestamp")).withColumn(
+    return df.withColumn("_ts", _micros(df)).withColumn(
         "_part", F.col("partition")
     ).withColumn("_off", F.col("offset"))
 
@@ -118,15 +126,16 @@ class IngestSink:
             if self.print_records:
                 print_rows(good.select(*self.print_records))
             for target in self.targets:
-                committed = target.table.upsert(target.conform(good), sid, batch_id)
-                if target.catalog is not None and committed is not None:
+                target.table.upsert(target.conform(good), sid, batch_id)
+                # Also after a replayed batch: a stop may have come between its commit and this.
+                if target.catalog is not None:
                     target.catalog.sync()
             if self.positions:
-                self._commit_positions(batch, batch_id)
+                self._commit_positions(batch, f"{sid}-{batch_id}")
         finally:
             decoded.unpersist()
 
-    def _commit_positions(self, batch: DataFrame, batch_id: int) -> None:
+    def _commit_positions(self, batch: DataFrame, batch_id: str) -> None:
         """Record the next offset to read per topic partition for the group."""
         positions = batch.groupBy("topic", "partition").agg(
             (F.max("offset") + 1).alias("offset")

@@ -136,7 +136,7 @@ def test_replayed_batch_is_skipped(spark, odd, tmp_path):
          ("k1", "b", "1", "200", "p2", "2026-03-01 00:00:01", 0, 2),
          ("k2", "c", "1", "100", "", "2026-03-01 00:00:02", 0, 3)],
         "uuid string, name string, age string, dt string, pt string, _ts string, _part int, _off long",
-    ).withColumn("_ts", F.col("_ts").cast("timestamp_ntz"))
+    ).withColumn("_ts", F.unix_micros(F.col("_ts").cast("timestamp")))
     assert table.upsert(rows, "s", 0) is not None
     first = collect(table.snapshot())
     assert table.upsert(rows, "s", 0) is None
