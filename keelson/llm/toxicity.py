@@ -52,20 +52,26 @@ def _inputs(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     return np.hstack([out, text_statistics(texts)])
 
 
-def _fit_linear(values: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
-    x = np.hstack([values, np.ones((len(values), 1))]).astype(np.float64)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    weights = np.zeros(x.shape[1])
+def _fit_linear(values: np.ndarray, labels: np.ndarray, rows: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+    """Logistic regression on some rows by Newton steps; the last weight is the constant.
+
+    Rows are taken a few thousand at a time, so no second copy of them is made.
+    """
+    share = (labels[rows].sum() + 0.5) / (len(rows) + 1)
+    weights = np.zeros(values.shape[1] + 1)
     weights[-1] = np.log(share / (1 - share))
-    if len(labels) == 0 or labels.min() == labels.max():
+    if len(rows) == 0 or labels[rows].min() == labels[rows].max():
         return weights
     keep = np.full(len(weights), penalty)
     keep[-1] = 1e-6
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - chance) - keep * weights
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(keep)
+        slope, curve = -keep * weights, np.diag(keep)
+        for first in range(0, len(rows), 4096):
+            part = rows[first : first + 4096]
+            x = np.hstack([values[part], np.ones((len(part), 1))])
+            chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (labels[part] - chance)
+            curve += (x * (chance * (1 - chance))[:, None]).T @ x
         step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-4:
@@ -119,20 +125,22 @@ def fit_chain(sample: DataFrame, categories: list[str], words: int = WORDS, fold
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), width).cast(pa.list_(pa.float32()))
 
     table = sample.select("id", *categories, F.arrow_udf(inputs, "array<float>")("text").alias("inputs")).toArrow().sort_by("id")
-    values = table.column("inputs").combine_chunks().flatten().to_numpy().reshape(-1, width)
+    values = table.column("inputs").combine_chunks().flatten().to_numpy().reshape(-1, width).copy()
+    table = table.drop_columns("inputs")
     centre = values.mean(axis=0) if len(values) else np.zeros(width, np.float32)
     scale = np.ones(width, dtype=np.float32)
     if len(values):
         scale[len(vocabulary) :] = np.maximum(values[:, len(vocabulary) :].std(axis=0), 1e-3)
-    values = (values - centre) / scale
+    values -= centre
+    values /= scale
     fold = np.arange(len(values)) % folds
     models = []
     for c in categories:
         labels = table.column(c).to_numpy().astype(np.float64)
-        models.append(_fit_linear(values, labels))
-        unseen = np.zeros(len(values))
+        models.append(_fit_linear(values, labels, np.arange(len(values))))
+        unseen = np.zeros(len(values), dtype=np.float32)
         for k in range(folds):
-            unseen[fold == k] = _apply(_fit_linear(values[fold != k], labels[fold != k]), values[fold == k])
+            unseen[fold == k] = _apply(_fit_linear(values, labels, np.flatnonzero(fold != k)), values[fold == k])
         values = np.column_stack([values, unseen])
     return ToxicityChain(categories, vocabulary, centre, scale, models)
 
