@@ -9,8 +9,8 @@ touched and refreshing cached metadata.
 
 :func:`partition_plan` states the differences between the partitions a table
 should list and those a catalog lists, as a DataFrame; :class:`CatalogSync`
-applies them to the session catalog (in-memory, or Hive when the session has
-Hive support).  Catalog statements run on the driver, one per changed
+keeps a table's entry in the session catalog current (in-memory, or Hive when
+the session has Hive support), and :func:`publish_rows` publishes any rows.  Catalog statements run on the driver, one per changed
 partition: their number is bounded by the partitions a commit touches.
 """
 
@@ -20,6 +20,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.lake.table import LakeTable, _escape_path_name, _sql_text
 
@@ -108,9 +109,10 @@ class CatalogSync:
     def ensure(self) -> None:
         """Create the database and the table when missing.
 
-        An entry published from here before that points elsewhere or has other
-        columns is registered anew; being external, its files stay.  Any other
-        table of that name is left alone and raises an error.
+        Columns added to the table since are added to its entry.  An entry
+        published from here before that points elsewhere or has columns the
+        table lacks is registered anew; being external, its files stay.  Any
+        other table of that name is left alone and raises an error.
         """
         location = f" LOCATION {_sql_text(self.db_location)}" if self.db_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db}{location}")
@@ -119,60 +121,40 @@ class CatalogSync:
                 r["col_name"]: r["data_type"]
                 for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.data_table}").collect()
             }
-            columns = [f.name for f in [*self.table.schema.fields, *self.table._hidden_fields()]]
-            same_columns = sorted(self.spark.table(self.data_table).columns) == sorted(columns)
+            fields = [*self.table.schema.fields, *self.table._hidden_fields()]
+            listed = set(self.spark.table(self.data_table).columns)
             same_place = details.get("Location", "").rstrip("/").endswith(self.table.base_dir.split(":", 1)[-1].rstrip("/"))
-            if not (same_columns and same_place):
+            if not same_place or listed - {f.name for f in fields}:
                 drop_published(self.spark, self.data_table)
                 self._located = {}
             else:
                 check_published(self.spark, self.data_table)
+                for f in fields:
+                    if f.name not in listed:
+                        self.add_column(f.name, f.dataType.simpleString())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.data_table} ({self._ddl_columns()}) "
             f"USING parquet PARTITIONED BY (`{self.table.part}`) "
             f"LOCATION {_sql_text(self.table.base_dir)} TBLPROPERTIES ({PUBLISHED})"
         )
 
-    def listed(self) -> dict[str | None, None]:
-        """Partitions the catalog lists now (None is the NULL partition)."""
-        out = {}
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.data_table}").collect():
-            value = _unescape(row[0].split("=", 1)[1])
-            out[None if value == NULL_PARTITION else value] = None
-        return out
-
     def sync(self) -> dict[str, int]:
-        """Add, relocate and drop partitions to match the table's current versions."""
-        self.ensure()
+        """Add, relocate and drop partitions to match the table's current versions.
+
+        A taken-over table is compacted in full first: the files it took over
+        don't lie in partition folders that a catalog could point at.
+        """
         rows = self.table._timeline_rows()
         current = self.table._versions(rows)
+        if any(version <= self.table.inherited_upto for version in current.values()):
+            raise ValueError(f"table {self.table.name} has partitions in taken-over files; compact it in full before publishing")
+        self.ensure()
         desired = {}
         for (is_null, name), version in current.items():
             value = None if is_null else name
-            folder = NULL_PARTITION if is_null else _escape_path_name(name)
-            desired[value] = f"{self.table.base_dir}/_version={version}/{self.table.part}={folder}"
-        listed = self.listed()
-        part = self.table.part
-        adds = [(v, loc) for v, loc in desired.items() if v not in listed]
-        moves = [(v, loc) for v, loc in desired.items() if v in listed and self._located.get(v) != loc]
-        drops = [v for v in listed if v not in desired]
-        if adds:
-            # One statement adds every new partition.
-            specs = " ".join(
-                f"PARTITION ({_spec(part, v)}) LOCATION {_sql_text(loc)}" for v, loc in adds
-            )
-            self.spark.sql(f"ALTER TABLE {self.data_table} ADD IF NOT EXISTS {specs}")
-        for value, location in moves:
-            self.spark.sql(
-                f"ALTER TABLE {self.data_table} PARTITION ({_spec(part, value)}) "
-                f"SET LOCATION {_sql_text(location)}"
-            )
-        if drops:
-            specs = ", ".join(f"PARTITION ({_spec(part, v)})" for v in drops)
-            self.spark.sql(f"ALTER TABLE {self.data_table} DROP IF EXISTS {specs}")
-        self._located = dict(desired)
-        counts = {"add": len(adds), "relocate": len(moves), "drop": len(drops)}
-        self.spark.sql(f"REFRESH TABLE {self.data_table}")
+            desired[value] = partition_folder(f"{self.table.base_dir}/_version={version}", self.table.part, value)
+        counts = set_partitions(self.spark, self.data_table, self.table.part, desired, self._located)
+        self._located = desired
         if self.table.merge_on_read:
             self._replace_view(rows)
         return counts
@@ -242,50 +224,83 @@ def ensure_partitioned_table(
 ) -> None:
     """Create the database and an external Parquet table partitioned by ``part``.
 
-    A table of that name that wasn't published from here raises an error.
+    An entry published from here with other columns is registered anew.  A
+    table of that name that wasn't published from here raises an error.
     """
+    name = f"{db}.{table}"
     db_loc = f" LOCATION {_sql_text(db_location)}" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{db_loc}")
+    if spark.catalog.tableExists(name):
+        check_published(spark, name)
+        wanted = {(f.name, f.dataType) for f in StructType.fromDDL(columns_ddl)}
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        if is_view or {(f.name, f.dataType) for f in spark.table(name).schema} != wanted:
+            drop_published(spark, name)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns_ddl}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING parquet "
         f"PARTITIONED BY (`{part}`) LOCATION {_sql_text(location)} TBLPROPERTIES ({PUBLISHED})"
     )
-    check_published(spark, f"{db}.{table}")
 
 
-def apply_partition_plan(
-    spark: SparkSession, db: str, table: str, plan: DataFrame, part: str = "pt", root: str = ""
-) -> dict[str, int]:
-    """Apply a :func:`partition_plan` to catalog table ``db.table`` and refresh it.
-
-    ``root`` is put in front of every location, mapping the table's logical
-    path onto the file system the catalog should point at.  The plan has one
-    row per changed partition, so it is collected to issue the statements.
-    """
-    counts = {"add": 0, "drop": 0, "relocate": 0}
-    for row in plan.where(F.col("table_name") == table).collect():
-        value = None if row["partition_value"] == NULL_PARTITION else row["partition_value"]
-        spec = _spec(part, value)
-        if row["action"] == "add":
-            spark.sql(
-                f"ALTER TABLE {db}.{table} ADD IF NOT EXISTS PARTITION ({spec}) "
-                f"LOCATION {_sql_text(root + row['location'])}"
-            )
-        elif row["action"] == "relocate":
-            spark.sql(
-                f"ALTER TABLE {db}.{table} PARTITION ({spec}) SET LOCATION {_sql_text(root + row['location'])}"
-            )
-        else:
-            spark.sql(f"ALTER TABLE {db}.{table} DROP IF EXISTS PARTITION ({spec})")
-        counts[row["action"]] += 1
-    spark.sql(f"REFRESH TABLE {db}.{table}")
-    return counts
+def partition_folder(folder: str, part: str, value: str | None) -> str:
+    """Where Spark writes the rows of one partition value below ``folder``."""
+    return f"{folder}/{part}={NULL_PARTITION if value is None else _escape_path_name(value)}"
 
 
-def catalog_partitions(spark: SparkSession, db: str, table: str) -> list[str | None]:
-    """Partition values the catalog lists for ``db.table`` (None is NULL)."""
+def catalog_partitions(spark: SparkSession, name: str) -> list[str | None]:
+    """Partition values the catalog lists for table ``name`` (None is NULL)."""
     out = []
-    for row in spark.sql(f"SHOW PARTITIONS {db}.{table}").collect():
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
         value = _unescape(row[0].split("=", 1)[1])
         out.append(None if value == NULL_PARTITION else value)
     return out
+
+
+def set_partitions(
+    spark: SparkSession,
+    name: str,
+    part: str,
+    desired: dict[str | None, str],
+    known: dict[str | None, str] | None = None,
+) -> dict[str, int]:
+    """Make catalog table ``name`` list exactly the ``desired`` partitions, and refresh it.
+
+    ``desired`` maps partition values to folders.  ``known`` tells where listed
+    partitions are known to point; any other listed one is pointed anew.
+    Returns how many partitions were added, relocated and dropped.
+    """
+    known = known or {}
+    listed = set(catalog_partitions(spark, name))
+    adds = [(v, folder) for v, folder in desired.items() if v not in listed]
+    moves = [(v, folder) for v, folder in desired.items() if v in listed and known.get(v) != folder]
+    drops = [v for v in listed if v not in desired]
+    if adds:
+        # One statement adds every new partition.
+        specs = " ".join(f"PARTITION ({_spec(part, v)}) LOCATION {_sql_text(folder)}" for v, folder in adds)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+    for value, folder in moves:
+        spark.sql(f"ALTER TABLE {name} PARTITION ({_spec(part, value)}) SET LOCATION {_sql_text(folder)}")
+    if drops:
+        specs = ", ".join(f"PARTITION ({_spec(part, v)})" for v in drops)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+    spark.sql(f"REFRESH TABLE {name}")
+    return {"add": len(adds), "relocate": len(moves), "drop": len(drops)}
+
+
+def publish_rows(
+    spark: SparkSession, rows: DataFrame, db: str, table: str, folder: str, part: str = "pt", db_location: str | None = None
+) -> DataFrame:
+    """Write ``rows`` below the new folder ``folder`` and let ``db.table`` serve exactly them.
+
+    Creates the database and the table when missing.  Readers of the table see
+    its earlier rows until the write is complete.  Returns the partition
+    values written, one row each.
+    """
+    columns = [f for f in rows.schema if f.name != part] + [rows.schema[part]]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    ensure_partitioned_table(spark, db, table, ddl, part, folder, db_location)
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(folder)
+    written = spark.read.schema(StructType([rows.schema[part]])).option("basePath", folder).parquet(folder).distinct()
+    desired = {r[0]: partition_folder(folder, part, r[0]) for r in written.collect()}
+    set_partitions(spark, f"{db}.{table}", part, desired)
+    return written

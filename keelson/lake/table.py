@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -309,8 +309,8 @@ class LakeTable:
         """Rows of every partition's current base version.
 
         The (partition, version) pairs come from the timeline and become a
-        filter on partition columns only, so Spark prunes every other folder
-        before reading a file.  Versions of a taken-over table are read from
+        filter on partition columns only, so Spark lists only the folders of
+        current versions and prunes replaced partitions before reading a file.  Versions of a taken-over table are read from
         its own files in place.
         """
         rows = self._timeline_rows() if rows is None else rows
@@ -320,7 +320,8 @@ class LakeTable:
         inherited = {k: v for k, v in current.items() if v <= self.inherited_upto}
         parts = []
         if own:
-            df = self.spark.read.schema(schema).option("basePath", self.base_dir).parquet(self.base_dir)
+            folders = [f"{self.base_dir}/_version={v}" for v in sorted(set(own.values()))]
+            df = self.spark.read.schema(schema).option("basePath", self.base_dir).parquet(*folders)
             parts.append(df.where(self._version_filter(own)))
         if inherited and self.inherited_base is not None:
             df = _conform(self.inherited_base, schema)
@@ -339,8 +340,8 @@ class LakeTable:
         inherited = [i for i in ids if i <= self.inherited_upto]
         parts = []
         if own:
-            df = self.spark.read.schema(schema).option("basePath", self.changes_dir).parquet(self.changes_dir)
-            parts.append(df.where(F.col("_commit").isin(own)))
+            folders = [f"{self.changes_dir}/_commit={i}" for i in own]
+            parts.append(self.spark.read.schema(schema).option("basePath", self.changes_dir).parquet(*folders))
         if inherited and self.inherited_changes is not None:
             df = _conform(self.inherited_changes, schema)
             parts.append(df.where(F.col("_commit").isin(inherited)))
@@ -517,15 +518,24 @@ class LakeTable:
         """Merge ``incoming`` into the base and write version ``commit_id``.
 
         Rewrites the incoming rows' partitions and those that hold their keys
-        now (all current partitions when ``full``).  Returns the partition
-        entries of the new version, zero counts included.
+        now (all current partitions when ``full``).  The incoming rows are kept
+        while that is found out, so they are computed once.  Returns the
+        partition entries of the new version, zero counts included.
         """
+        incoming = incoming.persist()
+        try:
+            return self._rewrite_kept(incoming, commit_id, rows, full)
+        finally:
+            incoming.unpersist()
+
+    def _rewrite_kept(self, incoming: DataFrame, commit_id: int, rows: list[Row], full: bool) -> list[dict]:
         stored = self.current_base(rows).select(*self._columns_all())
         touched = self._distinct_partitions(incoming)
-        keys = incoming.select(self.key).distinct()
-        touched |= self._distinct_partitions(stored.join(keys, self.key, "left_semi"))
         if full:
-            touched |= {(k[0], k[1]) for k in self._versions(rows)}
+            touched |= set(self._versions(rows))
+        else:
+            keys = incoming.select(self.key).distinct()
+            touched |= self._distinct_partitions(stored.join(keys, self.key, "left_semi"))
         if not touched:
             return []
         old = stored.where(self._partition_filter(touched))
@@ -650,8 +660,8 @@ class LakeTable:
         """Expire base versions beyond the newest ``retain + 1`` per partition.
 
         First records a clean commit listing them, so that readers that need one
-        get an error even if this stops halfway, and then deletes the folders of expired versions that this process
-        wrote.  Log records and each partition's current version are kept.
+        get an error even if this stops halfway, and then deletes the folders of
+        expired versions that this process wrote.  Log records and each partition's current version are kept.
         """
         rows = self._timeline_rows()
         expired = self.expired_versions(retain, rows)
@@ -672,13 +682,25 @@ class LakeTable:
         """The table widened by one column; rows written before read it as NULL.
 
         Parquet files without the column yield NULL under the wider read
-        schema, so no existing file is rewritten.
+        schema, so no existing file is rewritten.  The wider schema is stored
+        with the table, for :meth:`reopened`.
         """
-        import dataclasses
-
-        schema = StructType([*self.schema.fields, StructField(name, data_type)])
-        rule = dataclasses.replace(self.rule, columns=(*self.rule.columns, name))
-        return dataclasses.replace(self, schema=schema, rule=rule)
+        wide = self._widened([StructField(name, data_type)])
+        folder = f"{self.path}/schema/{len(wide.schema)}-columns"
+        self.spark.createDataFrame([], wide.schema).write.mode("overwrite").parquet(folder)
+        return wide
+
+    def reopened(self) -> "LakeTable":
+        """The table with every column that was added to it, by any process."""
+        folder = f"{self.path}/schema"
+        if not path_exists(self.spark, folder):
+            return self
+        stored = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(folder).schema
+        return self._widened([f for f in stored if f.name not in self.columns])
+
+    def _widened(self, added: list[StructField]) -> "LakeTable":
+        rule = replace(self.rule, columns=(*self.rule.columns, *[f.name for f in added]))
+        return replace(self, schema=StructType([*self.schema.fields, *added]), rule=rule)
 
     # ------------------------------------------------------------------ adopt
 

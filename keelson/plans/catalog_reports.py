@@ -1,6 +1,6 @@
-"""Catalog publication plans: which partitions to add, drop or relocate.
+"""Catalog publication: serving tables there, and what that changes in a listing.
 
-The catalog's current listing comes from ``catalog_partitions`` (database,
+The listing to compare with comes from ``catalog_partitions`` (database,
 table, partition name, location).  The desired partitions follow from the
 tables' contents; a NULL partition is named ``__HIVE_DEFAULT_PARTITION__``
 and each partition is expected at ``<table path>/pt=<name>``.
@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS
-from keelson.lake.catalog import (
-    apply_partition_plan,
-    desired_partitions,
-    ensure_partitioned_table,
-    partition_plan,
-)
+from keelson.lake.catalog import desired_partitions, partition_plan, publish_rows
 from keelson.plans.lake_reports import TABLE, stored_state
 from keelson.plans.topic_reports import latest_records
+from keelson.session import new_run_dir
 from keelson.sources.specs import read_spec
 from keelson.sources.tables import load
 
@@ -37,53 +33,45 @@ def _plan(desired: DataFrame, catalog: DataFrame, db: str, table: str) -> DataFr
     return plan.select(F.lit(table).alias("table_name"), "partition_value", "action", "location")
 
 
+def _db_location(root: str, db: str) -> str:
+    return f"{root}/warehouse/{db}.db"
+
+
 def catalog_sync_mor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partition changes publishing the merge-on-read table as ``_ro`` and ``_rt``.
+    """Publish the merge-on-read table as ``_ro`` and ``_rt``.
 
-    ``_ro`` lists the partitions of compacted data, ``_rt`` those of the
-    merged snapshot; both point at the table's partition folders.
+    ``_ro`` serves the compacted rows and ``_rt`` the merged snapshot, both as
+    partitioned tables of the session catalog.  Returns how the partitions
+    differ from those that ``catalog_partitions`` lists.
     """
     spec = read_spec(load(spark, tables_dir, "table_specs"), TABLE)
-    db = spec.sync_db or SYNC_DB
-    name = spec.sync_table or TABLE
+    db, name = spec.sync_db or SYNC_DB, spec.sync_table or TABLE
+    root = new_run_dir(spark, "catalog_sync_mor")
     st = stored_state(spark, tables_dir)
     catalog = load(spark, tables_dir, "catalog_partitions")
-    ro = desired_partitions(st.read_optimized(), spec.path)
-    rt = desired_partitions(st.snapshot(), spec.path)
-    return _plan(ro, catalog, db, f"{name}_ro").unionByName(_plan(rt, catalog, db, f"{name}_rt"))
-
-
-STORED_DDL = "uuid STRING, name STRING, age STRING, dt STRING, _commit BIGINT, _seq BIGINT, pt STRING"
-
-
-def publish_mor(spark: SparkSession, tables_dir: str, root: str, db_location: str | None = None) -> DataFrame:
-    """Apply the merge-on-read table's partition plan to the session catalog.
-
-    Creates ``lake_db`` and both tables when missing, adds, drops and
-    relocates partitions (locations under ``root``) and refreshes them.
-    Returns the plan applied.
-    """
-    spec = read_spec(load(spark, tables_dir, "table_specs"), TABLE)
-    db = spec.sync_db or SYNC_DB
-    name = spec.sync_table or TABLE
-    plan = catalog_sync_mor(spark, tables_dir).cache()
-    for table in (f"{name}_ro", f"{name}_rt"):
-        ensure_partitioned_table(spark, db, table, STORED_DDL, "pt", root + spec.path, db_location)
-        apply_partition_plan(spark, db, table, plan, "pt", root)
-    return plan
+    plans = []
+    for table, rows in ((f"{name}_ro", st.read_optimized()), (f"{name}_rt", st.snapshot())):
+        written = publish_rows(
+            spark, rows.select(*RECORD_COLUMNS), db, table, f"{root}/{table}", db_location=_db_location(root, db)
+        )
+        plans.append(_plan(desired_partitions(written, spec.path), catalog, db, table))
+    return plans[0].unionByName(plans[1])
 
 
 def catalog_sync_cow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partition changes keeping the copy-on-write table's catalog entry current.
+    """Publish the copy-on-write table's current rows to the session catalog.
 
     The table's contents are those the main ingest leaves: the newest record
     per uuid by ``dt`` as text, ties to the later arrival, an empty partition
-    value stored as NULL.
+    value stored as NULL.  Returns how the partitions differ from those that
+    ``catalog_partitions`` lists.
     """
     spec = read_spec(load(spark, tables_dir, "table_specs"), "persona_cow")
-    db = spec.sync_db or SYNC_DB
-    rows = latest_records(load(spark, tables_dir, "feed_messages"), "text").select(
-        *RECORD_COLUMNS
-    ).withColumn("pt", F.when(F.col("pt") != "", F.col("pt")))
-    catalog = load(spark, tables_dir, "catalog_partitions")
-    return _plan(desired_partitions(rows, spec.path), catalog, db, spec.sync_table or spec.name)
+    db, table = spec.sync_db or SYNC_DB, spec.sync_table or spec.name
+    root = new_run_dir(spark, "catalog_sync_cow")
+    newest = latest_records(load(spark, tables_dir, "feed_messages"), "text")
+    rows = newest.select(*[F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS]).withColumn(
+        "pt", F.when(F.col("pt") != "", F.col("pt"))
+    )
+    written = publish_rows(spark, rows, db, table, f"{root}/{table}", db_location=_db_location(root, db))
+    return _plan(desired_partitions(written, spec.path), load(spark, tables_dir, "catalog_partitions"), db, table)

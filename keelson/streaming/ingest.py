@@ -92,6 +92,21 @@ def as_typed_record(columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return conform
 
 
+def as_query(query: str) -> Callable[[DataFrame], DataFrame]:
+    """The rows that a SQL query makes of each batch of decoded records.
+
+    The query reads ``{records}``: the decoded columns, the message's position
+    and the arrival columns ``_ts, _part, _off``.  It returns the target's
+    columns and the arrival columns, which order rows of equal time, e.g.
+    ``SELECT uuid AS id, age, _ts, _part, _off FROM {records} WHERE age > 17``.
+    """
+
+    def conform(good: DataFrame) -> DataFrame:
+        return good.sparkSession.sql(query, records=arrival_columns(good))
+
+    return conform
+
+
 @dataclass
 class IngestSink:
     """The ``foreachBatch`` function of an ingest stream."""

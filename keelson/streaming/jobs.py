@@ -25,8 +25,8 @@ from keelson.streaming.console import print_rows
 from keelson.streaming.ingest import (
     IngestSink,
     Target,
+    as_query,
     as_text_record,
-    as_typed_record,
     start_ingest,
 )
 
@@ -34,7 +34,8 @@ from keelson.streaming.ingest import (
 STREAM_INTERVAL = "60 seconds"
 SQL_INTERVAL = "2 seconds"
 INGEST_GROUP = "persona-ingest"
-LOCATED_COLUMNS = ["id", "name", "age", "ts", "loc"]
+LOCATED_INSERT = "SELECT id, name, age, ts, loc, _ts, _part, _off FROM {records}"
+TYPED_INSERT = "SELECT uuid, name, age, dt, pt, _ts, _part, _off FROM {records}"
 
 
 def spec_table(spark: SparkSession, spec: TableSpec, root: str) -> LakeTable:
@@ -134,7 +135,6 @@ def _run(
     print_records=None,
     interval: str = STREAM_INTERVAL,
     group_id: str | None = None,
-    sql_view: str | None = None,
     max_files_per_trigger: int | None = None,
     retain_default: int | None = None,
 ):
@@ -144,10 +144,6 @@ def _run(
     stream = topic_stream(
         spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger
     )
-    if sql_view:
-        # The SQL jobs: the insert is a SQL query over the stream's view.
-        stream.createOrReplaceTempView(sql_view)
-        stream = spark.sql(f"SELECT * FROM {sql_view}")
     tables, query = start_spec_ingest(
         spark,
         specs,
@@ -250,36 +246,40 @@ def _typed_decoder(df: DataFrame) -> DataFrame:
 
 
 def located_cow_sql_ingest(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, query: str = LOCATED_INSERT
 ) -> DataFrame:
-    """SQL job: the topic as located CSV, upserted into a copy-on-write table."""
+    """SQL job: the topic as located CSV, upserted into a copy-on-write table.
+
+    ``query`` makes the rows to insert (see :func:`keelson.streaming.ingest.as_query`).
+    """
     (table,) = _run(
         spark,
         tables_dir,
         "located_cow_sql_ingest",
         _located_decoder,
-        [as_typed_record(LOCATED_COLUMNS)],
+        [as_query(query)],
         ["persona_located"],
         interval=SQL_INTERVAL,
-        sql_view="persona_feed_located",
         max_files_per_trigger=max_files_per_trigger,
     )
     return table.snapshot()
 
 
 def typed_cow_sql_ingest(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, query: str = TYPED_INSERT
 ) -> DataFrame:
-    """SQL job: typed CSV records, last arrival wins, two past commits kept."""
+    """SQL job: typed CSV records, last arrival wins, two past commits kept.
+
+    ``query`` makes the rows to insert (see :func:`keelson.streaming.ingest.as_query`).
+    """
     (table,) = _run(
         spark,
         tables_dir,
         "typed_cow_sql_ingest",
         _typed_decoder,
-        [as_typed_record(RECORD_COLUMNS)],
+        [as_query(query)],
         ["persona_typed_cow"],
         interval=SQL_INTERVAL,
-        sql_view="persona_feed_typed",
         max_files_per_trigger=max_files_per_trigger,
     )
     return table.snapshot()
