@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keelson.lake.table import LakeTable
 from keelson.plans import catalog_reports
 from keelson.streaming import jobs
+from keelson.streaming.ingest import as_query
 
 
 def _key(t):
@@ -73,6 +74,17 @@ def test_located_cow_sql(spark, odd):
     assert collect(jobs.located_cow_sql_ingest(spark, odd)) == _sorted(brute.csv_latest(odd, "ts"))
 
 
+def test_sql_insert_renames_and_filters(spark):
+    # Made-up records for the test.
+    records = spark.createDataFrame(
+        [("k1", 17, 0, 5, "1970-01-01 00:00:01"), ("k2", 18, 1, 6, "1970-01-01 00:00:02"), ("k3", None, 1, 7, None)],
+        "uuid string, age int, partition int, offset long, timestamp string",
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    rows = as_query("SELECT uuid AS id, age AS years, _ts, _part, _off FROM {records} WHERE age > 17")(records)
+    assert rows.columns == ["id", "years", "_ts", "_part", "_off"]
+    assert collect(rows) == [("k2", 18, 2_000_000, 1, 6)]
+
+
 def test_typed_cow_sql(spark, odd, split_topic):
     want = _sorted(brute.csv_latest(odd, "arrival"))
     assert collect(jobs.typed_cow_sql_ingest(spark, odd)) == want
