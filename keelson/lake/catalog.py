@@ -141,8 +141,9 @@ class CatalogSync:
     def sync(self) -> dict[str, int]:
         """Add, relocate and drop partitions to match the table's current versions.
 
-        A taken-over table is compacted in full first: the files it took over
-        don't lie in partition folders that a catalog could point at.
+        A taken-over table must have been compacted in full, or this raises an
+        error: the files it took over don't lie in partition folders that a
+        catalog could point at.
         """
         rows = self.table._timeline_rows()
         current = self.table._versions(rows)
