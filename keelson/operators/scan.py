@@ -129,3 +129,31 @@ def with_adaptive_blocks(
         F.col("__ms") % width < 0, 1
     ).otherwise(0)
     return joined.withColumn("__block", block).drop("__ms", "__width")
+
+
+def numbered(
+    df: DataFrame, key: Sequence[str], block: Sequence[str], order: str, marked: Column, out: str = "step", last: str = "previous"
+) -> DataFrame:
+    """Number a key's rows from 1 and add the nearest earlier marked one.
+
+    ``order`` is a column unique within the key that can be compared, such as a
+    struct, and the ``block`` columns are its leading parts, so that rows of
+    one block stand together.  ``last`` holds the ``order`` value of the
+    nearest earlier row for which ``marked`` is true, or NULL.
+    """
+    key, bkey = list(key), [*key, *block]
+    staged = df.withColumn("__marked", F.when(marked, F.col(order)))
+    within = Window.partitionBy(*bkey).orderBy(order)
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    rows = staged.withColumns({"__n": F.row_number().over(within), "__in": F.max("__marked").over(before)})
+    blocks = staged.groupBy(*bkey).agg(F.count("*").alias("__many"), F.max("__marked").alias("__top"))
+    earlier = Window.partitionBy(*key).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(
+        *bkey,
+        F.coalesce(F.sum("__many").over(earlier), F.lit(0)).alias("__skip"),
+        F.max("__top").over(earlier).alias("__carry"),
+    )
+    joined = rows.join(carry, bkey)
+    return joined.withColumns(
+        {out: (F.col("__n") + F.col("__skip")).cast("int"), last: F.coalesce("__in", "__carry")}
+    ).drop("__marked", "__n", "__in", "__skip", "__carry")

@@ -58,20 +58,45 @@ def catalog_sync_mor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans[0].unionByName(plans[1])
 
 
+def _newest_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the main ingest leaves in a table: the newest record per uuid by
+    ``dt`` as text, ties to the later arrival, an empty partition as NULL."""
+    newest = latest_records(load(spark, tables_dir, "feed_messages"), "text")
+    rows = newest.select(*[F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS])
+    return rows.withColumn("pt", F.when(F.col("pt") != "", F.col("pt")))
+
+
 def catalog_sync_cow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the copy-on-write table's current rows to the session catalog.
 
-    The table's contents are those the main ingest leaves: the newest record
-    per uuid by ``dt`` as text, ties to the later arrival, an empty partition
-    value stored as NULL.  Returns how the partitions differ from those that
-    ``catalog_partitions`` lists.
+    The table's contents are those the main ingest leaves.  Returns how the
+    partitions differ from those that ``catalog_partitions`` lists.
     """
     spec = read_spec(load(spark, tables_dir, "table_specs"), "persona_cow")
     db, table = spec.sync_db or SYNC_DB, spec.sync_table or spec.name
     root = new_run_dir(spark, "catalog_sync_cow")
-    newest = latest_records(load(spark, tables_dir, "feed_messages"), "text")
-    rows = newest.select(*[F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS]).withColumn(
-        "pt", F.when(F.col("pt") != "", F.col("pt"))
-    )
+    rows = _newest_text_rows(spark, tables_dir)
     written = publish_rows(spark, rows, db, table, f"{root}/{table}", db_location=_db_location(root, db))
     return _plan(desired_partitions(written, spec.path), load(spark, tables_dir, "catalog_partitions"), db, table)
+
+
+def catalog_publish_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both tables to the session catalog and read each back by name.
+
+    Returns the rows that SQL users find in ``persona_mor_ro`` (compacted),
+    ``persona_mor_rt`` (merged) and ``persona_cow``.
+    """
+    root = new_run_dir(spark, "catalog_publish_read")
+    st = stored_state(spark, tables_dir)
+    served = {
+        f"{TABLE}_ro": st.read_optimized(),
+        f"{TABLE}_rt": st.snapshot(),
+        "persona_cow": _newest_text_rows(spark, tables_dir),
+    }
+    found = []
+    for name, rows in served.items():
+        publish_rows(
+            spark, rows.select(*RECORD_COLUMNS), SYNC_DB, name, f"{root}/{name}", db_location=_db_location(root, SYNC_DB)
+        )
+        found.append(spark.table(f"{SYNC_DB}.{name}").select(F.lit(name).alias("table_name"), *RECORD_COLUMNS))
+    return found[0].unionByName(found[1]).unionByName(found[2])

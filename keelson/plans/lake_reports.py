@@ -242,6 +242,28 @@ def commit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def commit_latency_by_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit durations per ingest stream and per run between its restarts.
+
+    A batch number that doesn't rise shows that the stream started again from
+    its checkpoint.  Bounded by the number of commits, as above.
+    """
+    named = F.col("stream_id").isNotNull() & F.col("batch_id").isNotNull()
+    commits = load(spark, tables_dir, "lake_commits").where((F.col("action") == tl.DELTA) & named)
+    w = Window.partitionBy("stream_id").orderBy("commit_id")
+    again = (F.col("batch_id") <= F.lag("batch_id").over(w)).cast("int")
+    runs = commits.withColumn("again", F.coalesce(again, F.lit(0))).withColumn("restart", F.sum("again").over(w).cast("int"))
+    seconds = F.expr("cast(cast(completed_at - requested_at as interval second) as decimal(18, 6))").cast("double")
+    timed = runs.where((F.col("state") == tl.COMPLETED) & F.col("completed_at").isNotNull()).withColumn("seconds", seconds)
+    return timed.groupBy("stream_id", "restart").agg(
+        F.min("commit_id").alias("first_commit"),
+        F.count("*").alias("commits"),
+        F.min_by("seconds", "commit_id").alias("first_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
 def base_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the compacted base: retained versions, the current one,
     and its rows and files, to watch retention and file counts."""
