@@ -12,6 +12,8 @@ not merged by key, so a stale record appears as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,34 +21,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.lake.table import TIMELINE_SCHEMA, LakeTable
 from keelson.operators.timeline import COMPLETED, DELTA
+from keelson.streaming.ingest import checkpoint_stream_id, start_ingest
 
 # Seconds between polls for new commits.
 POLL_INTERVAL = "4 seconds"
 
 
+def new_commits(table: LakeTable, batch: DataFrame, start: int | str) -> list[int]:
+    """Counted delta commits that one poll brings, from ``start`` on, in commit order.
+
+    ``start`` is a commit number, or an instant ``yyyyMMddHHmmss``, which
+    compares as text.
+    """
+    # Commit records of one poll: metadata-sized.
+    done = batch.where((F.col("state") == COMPLETED) & (F.col("action") == DELTA))
+    seen = {r["commit_id"] for r in done.select("commit_id").collect()}
+    if not seen:
+        return []
+    table.refresh()  # another process may have committed since the last poll
+    by = "instant" if isinstance(start, str) else "commit_id"
+    counted = {r["commit_id"] for r in table._counted_ids(table._timeline_rows()) if r[by] >= start}
+    return sorted(seen & counted)
+
+
 class CommitEmitter:
     """``foreachBatch`` sink writing the rows of each newly completed commit."""
 
-    def __init__(self, table: LakeTable, out: str, start: int = 0):
+    def __init__(self, table: LakeTable, out: str, start: int | str = 0):
         self.spark = table.spark
         self.table = table
         self.out = out
         self.start = start
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Commit records of one poll: metadata-sized.
-        seen = {
-            r["commit_id"]
-            for r in batch.where(
-                (F.col("state") == COMPLETED) & (F.col("action") == DELTA)
-            ).select("commit_id").collect()
-        }
-        if not seen:
-            return
-        self.table.refresh()  # another process may have committed since the last poll
-        rows = self.table._timeline_rows()
-        counted = {r["commit_id"] for r in self.table._counted_ids(rows)}
-        emit = sorted(c for c in seen & counted if c >= self.start)
+        emit = new_commits(self.table, batch, self.start)
         if not emit:
             return
         written = self.table._log_rows(emit).dropDuplicates()
@@ -57,23 +65,50 @@ class CommitEmitter:
         ).parquet(self.out)
 
 
+class CommitUpserter:
+    """``foreachBatch`` sink applying each newly completed commit to another table.
+
+    The target's ``written_by`` column takes the commit's number.  A replayed
+    poll is one that the target has committed already, so it is skipped.
+    """
+
+    def __init__(self, source: LakeTable, target: LakeTable, checkpoint: str, start: int | str = 0):
+        self.source = source
+        self.target = target
+        self.checkpoint = checkpoint
+        self.start = start
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        commits = new_commits(self.source, batch, self.start)
+        if commits:
+            rows = self.source._log_rows(commits).withColumnRenamed("_commit", "written_by")
+            self.target.upsert(rows, checkpoint_stream_id(self.source.spark, self.checkpoint), batch_id)
+
+
+def follow_commits(
+    table: LakeTable,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str = POLL_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Hand the timeline records that appear in ``table`` to ``sink``, poll by poll."""
+    commits = table.spark.readStream.schema(TIMELINE_SCHEMA).parquet(f"{table.timeline_dir}/*")
+    return start_ingest(commits, sink, checkpoint, interval=interval, available_now=available_now)
+
+
 def follow_table(
     spark: SparkSession,
     table: LakeTable,
     out: str,
     checkpoint: str,
     *,
-    start: int = 0,
+    start: int | str = 0,
     interval: str = POLL_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start following ``table``; emitted rows land under ``out/_commit=<n>``."""
-    commits = spark.readStream.schema(TIMELINE_SCHEMA).parquet(f"{table.timeline_dir}/*")
-    writer = commits.writeStream.foreachBatch(CommitEmitter(table, out, start)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return follow_commits(table, CommitEmitter(table, out, start), checkpoint, interval, available_now)
 
 
 def read_emitted(spark: SparkSession, table: LakeTable, out: str) -> DataFrame:

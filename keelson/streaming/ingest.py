@@ -28,8 +28,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructField, TimestampNTZType
 
+from keelson.functions.codecs import RECORD_COLUMNS
 from keelson.lake.catalog import CatalogSync
 from keelson.lake.table import LakeTable
 from keelson.streaming.console import print_rows
@@ -40,11 +41,26 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class Target:
-    """One table fed by the stream: its projection and catalog publication."""
+    """One table fed by the stream: its projection and catalog publication.
+
+    ``optional`` is a column that the table gets, for good, once a record
+    brings a value for it.
+    """
 
     table: LakeTable
     conform: Callable[[DataFrame], DataFrame]
     catalog: CatalogSync | None = None
+    optional: StructField | None = None
+
+    def widen_for(self, rows: DataFrame) -> None:
+        """Add the optional column if the table lacks it and ``rows`` need it."""
+        added = self.optional
+        if added is None or added.name in self.table.columns:
+            return
+        if rows.where(F.col(added.name).isNotNull()).limit(1).count():
+            self.table = self.table.with_column(added.name, added.dataType)
+            if self.catalog is not None:
+                self.catalog.table = self.table
 
 
 def checkpoint_stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -107,9 +123,33 @@ def as_query(query: str) -> Callable[[DataFrame], DataFrame]:
     return conform
 
 
+def as_select(query: str) -> Callable[[DataFrame], DataFrame]:
+    """The rows that a caller's own ``SELECT`` over the view ``source`` makes.
+
+    ``source`` has the record columns and ``arrival``, the record's place in
+    the order of arrival.  The ``SELECT`` may rename, convert and filter, and
+    returns ``arrival`` too, which decides between rows of equal time.
+    """
+
+    def conform(good: DataFrame) -> DataFrame:
+        arrival = F.struct("_ts", "_part", "_off").alias("arrival")
+        # Each batch has a session of its own, so the view doesn't meet a caller's.
+        arrival_columns(good).select(*RECORD_COLUMNS, arrival).createOrReplaceTempView("source")
+        rows = good.sparkSession.sql(query)
+        if "arrival" not in rows.columns:
+            raise ValueError("the SELECT must return arrival, or rows of equal time have no order")
+        return rows.select("*", "arrival.*")
+
+    return conform
+
+
 @dataclass
 class IngestSink:
-    """The ``foreachBatch`` function of an ingest stream."""
+    """The ``foreachBatch`` function of an ingest stream.
+
+    With ``check_keys``, records whose row has a NULL key are quarantined
+    instead of failing the commit.
+    """
 
     decoder: Decoder
     targets: list[Target]
@@ -118,6 +158,7 @@ class IngestSink:
     print_records: Sequence[str] | None = None
     positions: str | None = None
     group_id: str | None = None
+    check_keys: bool = False
     _stream_id: str | None = field(default=None, repr=False)
 
     def stream_id(self, spark: SparkSession) -> str:
@@ -134,14 +175,16 @@ class IngestSink:
                 bad = decoded.where(F.col("is_bad")).select(
                     *POSITION, "timestamp", "value", "error"
                 )
-                bad.write.mode("overwrite").parquet(
-                    f"{self.quarantine}/stream={sid}/batch={batch_id}"
-                )
+                bad.write.mode("overwrite").parquet(self._quarantined(sid, batch_id))
             good = decoded.where(~F.col("is_bad"))
             if self.print_records:
                 print_rows(good.select(*self.print_records))
             for target in self.targets:
-                target.table.upsert(target.conform(good), sid, batch_id)
+                rows = target.conform(good)
+                if self.check_keys:
+                    rows = self._with_keys(rows, target.table.key, good, self._quarantined(sid, batch_id))
+                target.widen_for(rows)
+                target.table.upsert(rows, sid, batch_id)
                 # Also after a replayed batch: a stop may have come between its commit and this.
                 if target.catalog is not None:
                     target.catalog.sync()
@@ -150,6 +193,20 @@ class IngestSink:
         finally:
             decoded.unpersist()
 
+    def _quarantined(self, sid: str, batch_id: int) -> str:
+        return f"{self.quarantine}/stream={sid}/batch={batch_id}"
+
+    def _with_keys(self, rows: DataFrame, key: str, good: DataFrame, folder: str) -> DataFrame:
+        """Rows with a key; the messages of the others join the batch's quarantine.
+
+        A replayed batch writes that folder anew first, so they stand there once.
+        """
+        keyless = rows.where(F.col(key).isNull()).select(F.col("_part").alias("partition"), F.col("_off").alias("offset"))
+        messages = good.join(keyless, POSITION, "left_semi")
+        messages = messages.select(*POSITION, "timestamp", "value", F.lit(f"NULL {key}").alias("error"))
+        messages.write.mode("append").parquet(folder)
+        return rows.where(F.col(key).isNotNull())
+
     def _commit_positions(self, batch: DataFrame, batch_id: str) -> None:
         """Record the next offset to read per topic partition for the group."""
         positions = batch.groupBy("topic", "partition").agg(

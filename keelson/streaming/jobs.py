@@ -10,22 +10,29 @@ and the spec's trigger interval instead.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keelson.functions.codecs import RECORD_COLUMNS, csv_decode, split_decode
+from keelson.functions.codecs import RECORD_COLUMNS, TEXT_DDL, csv_decode, split_decode
+from keelson.functions.scalars import split_fields, utf8_text
 from keelson.lake.catalog import CatalogSync
 from keelson.lake.table import LakeTable, text_table
+from keelson.operators.snapshot import MergeRule
 from keelson.session import new_run_dir
 from keelson.sources.specs import TableSpec, read_spec
 from keelson.sources.tables import load, table_path
 from keelson.sources.topic import POSITION, topic_stream
 from keelson.streaming.console import print_rows
+from keelson.streaming.replay import replay_quarantine
 from keelson.streaming.ingest import (
     IngestSink,
     Target,
     as_query,
+    as_select,
     as_text_record,
     start_ingest,
 )
@@ -37,6 +44,10 @@ INGEST_GROUP = "persona-ingest"
 LOCATED_INSERT = "SELECT id, name, age, ts, loc, _ts, _part, _off FROM {records}"
 TYPED_INSERT = "SELECT uuid, name, age, dt, pt, _ts, _part, _off FROM {records}"
 
+OWN_INSERT = "select uuid as id, name, age, dt as ts, pt as loc, arrival from source where age is not null"
+EXTRA = StructField("extra", StringType())
+FOLLOW_START = "20260315000000"
+
 
 def spec_table(spark: SparkSession, spec: TableSpec, root: str) -> LakeTable:
     """The table a spec declares, stored under ``root`` + the spec's path.
@@ -89,6 +100,8 @@ def start_spec_ingest(
     available_now: bool = False,
     group_id: str | None = None,
     retain_default: int | None = None,
+    optional: StructField | None = None,
+    check_keys: bool = False,
 ) -> tuple[list[LakeTable], StreamingQuery]:
     """Start an ingest stream into the tables ``specs`` declare, under ``root``.
 
@@ -99,14 +112,15 @@ def start_spec_ingest(
     ``interval`` (the commit and checkpoint period) until stopped, or until
     the source is drained with ``available_now``.  The checkpoint lives in
     ``root``, so starting again with the same root resumes where the last
-    committed batch ended.
+    committed batch ended.  ``optional`` is a column that the tables get once
+    a record brings it; ``check_keys`` quarantines rows without a key.
     """
-    tables = [spec_table(spark, s, root) for s in specs]
+    tables = [spec_table(spark, s, root).reopened() for s in specs]
     for t in tables:
         if t.retain_commits is None:
             t.retain_commits = retain_default
     targets = [
-        Target(t, conform, spec_catalog(spark, s, t, root))
+        Target(t, conform, spec_catalog(spark, s, t, root), optional)
         for s, t, conform in zip(specs, tables, conforms)
     ]
     checkpoint = f"{root}/_checkpoints/{job}"
@@ -118,6 +132,7 @@ def start_spec_ingest(
         print_records=print_records,
         positions=f"{root}/consumer_offsets" if group_id else None,
         group_id=group_id,
+        check_keys=check_keys,
     )
     query = start_ingest(
         stream, sink, checkpoint, interval=interval, available_now=available_now, query_name=job
@@ -136,11 +151,16 @@ def _run(
     interval: str = STREAM_INTERVAL,
     group_id: str | None = None,
     max_files_per_trigger: int | None = None,
-    retain_default: int | None = None,
+    columns: str | None = None,
+    root: str | None = None,
+    **options,
 ):
-    """Drain the topic table of ``tables_dir`` through the job into a new folder."""
-    root = new_run_dir(spark, job)
-    specs = _specs(spark, tables_dir, names)
+    """Drain the topic table of ``tables_dir`` through the job into a new folder.
+
+    ``columns`` replaces the declared column lists.
+    """
+    root = root or new_run_dir(spark, job)
+    specs = [replace(s, columns=columns or s.columns) for s in _specs(spark, tables_dir, names)]
     stream = topic_stream(
         spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger
     )
@@ -156,7 +176,7 @@ def _run(
         interval=interval,
         available_now=True,
         group_id=group_id,
-        retain_default=retain_default,
+        **options,
     )
     query.awaitTermination()
     return tables
@@ -284,6 +304,79 @@ def typed_cow_sql_ingest(
     return table.snapshot()
 
 
+def caller_sql_stream_insert(
+    spark: SparkSession,
+    tables_dir: str,
+    query: str = OWN_INSERT,
+    target: str = "persona_located",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """SQL job: a declared table fed by the caller's own SELECT over the topic.
+
+    See :func:`keelson.streaming.ingest.as_select` for what ``query`` reads.
+    It returns all columns of the target, in any order.
+    """
+    (table,) = _run(
+        spark,
+        tables_dir,
+        "caller_sql_stream_insert",
+        csv_decode,
+        [as_select(query)],
+        [target],
+        interval=SQL_INTERVAL,
+        max_files_per_trigger=max_files_per_trigger,
+        check_keys=True,
+    )
+    return table.snapshot()
+
+
+def _widened_decoder(df: DataFrame) -> DataFrame:
+    """Strict decoding that keeps a sixth field as ``extra``; an empty one is NULL."""
+    sixth = F.get(split_fields(utf8_text(F.col("value"))), 5)
+    return split_decode(df).withColumn(EXTRA.name, F.when(sixth != "", sixth))
+
+
+def widened_stream_ingest(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The topic while producers begin to send a sixth field.
+
+    The table starts with five columns and gets ``extra``, there and in the
+    catalog, with the first record that brings it.
+    """
+    (table,) = _run(
+        spark,
+        tables_dir,
+        "widened_stream_ingest",
+        _widened_decoder,
+        _text_targets(1, [*RECORD_COLUMNS, EXTRA.name]),
+        ["persona_mor_v2"],
+        max_files_per_trigger=max_files_per_trigger,
+        columns=TEXT_DDL,
+        optional=EXTRA,
+    )
+    table.refresh()
+    rows = table.reopened().snapshot()
+    return rows if EXTRA.name in rows.columns else rows.withColumn(EXTRA.name, F.lit(None).cast("string"))
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, then upsert the quarantined messages that CSV parsing can read.
+
+    They count as arriving last, so they never replace a newer row.
+    """
+    root = new_run_dir(spark, "quarantine_replay")
+    (table,) = _run(
+        spark, tables_dir, "quarantine_replay", split_decode, _text_targets(1), ["persona_cow"], root=root, retain_default=1
+    )
+    table = replay_quarantine(table, f"{root}/quarantine")
+    (spec,) = _specs(spark, tables_dir, ["persona_cow"])
+    catalog = spec_catalog(spark, spec, table, root)
+    if catalog is not None:
+        catalog.sync()
+    return table.snapshot().withColumn("replayed", F.coalesce("replayed", F.lit(False)))
+
+
 class _PrintSink:
     """Prints each decoded record of a batch and keeps what it printed."""
 
@@ -313,12 +406,12 @@ def console_stream_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).drop("batch").dropDuplicates(POSITION)
 
 
-def streaming_table_read(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFrame:
+def streaming_table_read(spark: SparkSession, tables_dir: str, start: int | str = 0) -> DataFrame:
     """Follow the stored merge-on-read table, emitting each commit's records.
 
     The stored state is taken over into a fresh folder, followed from commit
-    ``start`` until its current end, and the emitted rows are returned with
-    their ``_commit`` and ``_seq``.
+    or instant ``start`` until its current end, and the emitted rows are
+    returned with their ``_commit`` and ``_seq``.
     """
     from keelson.plans.lake_jobs import stored_table
     from keelson.streaming.follow import follow_table, read_emitted
@@ -330,3 +423,32 @@ def streaming_table_read(spark: SparkSession, tables_dir: str, start: int = 0) -
     )
     query.awaitTermination()
     return read_emitted(spark, table, out).select(*RECORD_COLUMNS, "_commit", "_seq")
+
+
+def table_follow_upsert(spark: SparkSession, tables_dir: str, start: str = FOLLOW_START) -> DataFrame:
+    """Keep a second table current from the commits that the first one gets.
+
+    Follows the stored merge-on-read table from instant ``start`` on, at the
+    interval its spec declares, and upserts what each commit wrote.  ``_commit``
+    is the commit of the followed table that wrote the row.
+    """
+    from keelson.plans.lake_jobs import TEXT_SCHEMA, stored_table
+    from keelson.streaming.follow import CommitUpserter, follow_commits
+
+    (spec,) = _specs(spark, tables_dir, ["persona_mor"])
+    if not spec.read_streaming:
+        raise ValueError(f"table {spec.name} isn't declared for streaming reads")
+    source = stored_table(spark, tables_dir, "table_follow_upsert")
+    schema = StructType([*TEXT_SCHEMA, StructField("written_by", LongType())])
+    rule = MergeRule(columns=tuple(schema.fieldNames()), order=("dt", "written_by", "_seq"))
+    target = LakeTable(spark, f"{source.path}_follow", "persona_follow", schema, rule)
+    checkpoint = f"{source.path}_follow_checkpoint"
+    query = follow_commits(
+        source,
+        CommitUpserter(source, target, checkpoint, start),
+        checkpoint,
+        interval=f"{spec.check_interval_s or 4} seconds",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return target.snapshot().withColumnRenamed("written_by", "_commit")

@@ -181,3 +181,83 @@ def test_continuous_ingest_resumes_from_checkpoint(spark, split_topic, odd, tmp_
     again = run()
     assert again.commits().count() == commits
     assert collect(again.snapshot()) == _sorted(brute.stream_latest(odd))
+
+
+def test_caller_sql_insert(spark, odd, split_topic):
+    best = {}
+    for r in brute.distinct_messages(odd):
+        rec = brute.csv_decode(r["value"])
+        if rec is None or rec[0] is None or rec[2] is None:
+            continue
+        ts = None if rec[3] is None else str(rec[3])
+        k = (ts is not None, ts or "", brute.arrival(r))
+        if rec[0] not in best or k > best[rec[0]][0]:
+            best[rec[0]] = (k, (*rec[:3], ts, rec[4] or None))
+    want = _sorted(v for _, v in best.values())
+    assert collect(jobs.caller_sql_stream_insert(spark, odd)) == want
+    assert collect(jobs.caller_sql_stream_insert(spark, split_topic, max_files_per_trigger=1)) == want
+
+
+def test_caller_sql_quarantines_rows_without_a_key(spark, odd):
+    query = "select nullif(uuid, (select min(uuid) from source)) as id, name, age, dt as ts, pt as loc, arrival from source"
+    got = collect(jobs.caller_sql_stream_insert(spark, odd, query))
+    keys = {rec[0] for r in brute.distinct_messages(odd) if (rec := brute.csv_decode(r["value"])) and rec[0] is not None}
+    assert {g[0] for g in got} == keys - {min(keys)}
+
+
+def test_widened_ingest(spark, odd, split_topic):
+    best = {}
+    for r, rec in brute.good(odd):
+        parts = brute.java_split(brute.utf8(r["value"]))
+        k = (str(rec[3]), brute.arrival(r))
+        if rec[0] not in best or k > best[rec[0]][0]:
+            extra = parts[5] if len(parts) > 5 and parts[5] else None
+            best[rec[0]] = (k, (rec[0], rec[1], str(rec[2]), str(rec[3]), rec[4] or None, extra))
+    want = _sorted(v for _, v in best.values())
+    assert any(w[5] for w in want)
+    assert collect(jobs.widened_stream_ingest(spark, odd)) == want
+    assert collect(jobs.widened_stream_ingest(spark, split_topic, max_files_per_trigger=1)) == want
+    for name in ("persona_mor_v2_ro", "persona_mor_v2_rt"):
+        assert collect(spark.table(f"lake_db.{name}").select(*brute.COLS, "extra")) == want
+
+
+def test_follow_upsert(spark, odd):
+    ok = {k for k, c in brute.counted(odd).items() if c["action"] == "deltacommit" and c["instant"] >= jobs.FOLLOW_START}
+    best = {}
+    for r in brute.rows(odd, "lake_changes"):
+        if r["_commit"] in ok and (r["uuid"] not in best or brute._order(r) > brute._order(best[r["uuid"]])):
+            best[r["uuid"]] = r
+    assert collect(jobs.table_follow_upsert(spark, odd)) == _sorted(brute.project(best))
+
+
+def test_quarantine_replay(spark, odd):
+    best = {r[0]: ((True, r[3], 0, ()), (*r, False)) for r in brute.stream_latest(odd)}
+    for r in brute.distinct_messages(odd):
+        rec = brute.csv_decode(r["value"])
+        if brute.split_decode(r["value"]) is not None or rec is None or not rec[0]:
+            continue
+        age, dt = (None if x is None else str(x) for x in rec[2:4])
+        k = (dt is not None, dt or "", 1, brute.arrival(r))
+        if rec[0] not in best or k > best[rec[0]][0]:
+            best[rec[0]] = (k, (rec[0], rec[1], age, dt, rec[4] or None, True))
+    want = _sorted(v for _, v in best.values())
+    assert any(w[5] for w in want)
+    assert collect(jobs.quarantine_replay(spark, odd)) == want
+
+
+def test_replaying_again_changes_nothing(spark, tmp_path):
+    from keelson.lake.table import text_table
+    from keelson.streaming.replay import replay_quarantine, waiting_messages
+
+    # Made-up messages for the test: one that CSV can read, one without a key, one that nothing can read.
+    messages = [(0, 1, b'k1,"a, b",,7,p'), (0, 2, b",a,1,7,p"), (0, 3, b"k1")]
+    quarantine = str(tmp_path / "quarantine")
+    rows = spark.createDataFrame(messages, "partition int, offset long, value binary")
+    rows.withColumn("timestamp", F.timestamp_seconds(F.lit(1))).write.parquet(quarantine)
+    schema = spark.createDataFrame([], "uuid string, name string, age string, dt string, pt string").schema
+    table = text_table(spark, str(tmp_path / "t"), "t", schema)
+    for _ in range(2):
+        table = replay_quarantine(table, quarantine)
+        assert collect(table.snapshot()) == [("k1", "a, b", None, "7", "p", True)]
+        assert table.commits().count() == 1
+        assert collect(waiting_messages(spark, quarantine).select("offset")) == [(2,), (3,)]
