@@ -72,9 +72,10 @@ def _repeats(one: np.ndarray, two: np.ndarray, ids: np.ndarray) -> np.ndarray:
         order = np.lexsort((two, one))
         a, b = one[order], two[order]
     heads = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
+    del a, b, one, two
     least = np.minimum.reduceat(ids[order], heads)
-    out = np.zeros(len(one), dtype=bool)
-    out[order] = ids[order] > np.repeat(least, np.diff(np.append(heads, len(one))))
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = ids[order] > np.repeat(least, np.diff(np.append(heads, len(order))))
     return out
 
 
@@ -103,9 +104,7 @@ def _pack(size: int, buckets: int):
                 row = np.searchsorted(words.rows, at, side="right") - 1
                 ids = part.column("id").to_numpy(zero_copy_only=False)
                 tags = part.column("tag").to_numpy(zero_copy_only=False).astype(np.uint32)
-                one = runs_of_words(words.hashes, size, 1)[at]
-                two = runs_of_words(words.hashes, size, 2)[at]
-                known = _repeats(one, two, ids[row])
+                known = _repeats(runs_of_words(words.hashes, size, 1)[at], runs_of_words(words.hashes, size, 2)[at], ids[row])
                 out = []
 
                 def add(bucket, rows, firsts, sizes, text):
@@ -114,7 +113,7 @@ def _pack(size: int, buckets: int):
                 heads, many = _stretches(at[known])
                 if len(heads):
                     firsts = at[known][heads]
-                    add(int(one[0] % np.uint64(buckets)), row[known][heads], firsts, many, None)
+                    add(int(words.hashes[0] % np.uint64(buckets)), row[known][heads], firsts, many, None)
                 least = _least(runs_of_words(words.hashes, TRIPLE, 3), size - TRIPLE + 1)
                 at, row = at[~known], row[~known]
                 heads, many = _stretches(at, least[at])
@@ -123,11 +122,11 @@ def _pack(size: int, buckets: int):
                 heads, many, goes = heads[order], many[order], goes[order]
                 firsts, rows = at[heads], row[heads]
                 begin, end = words.starts[firsts], words.ends[firsts + many - 1 + size - 1]
-                data = words.data.tobytes()
-                spans = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+                data = memoryview(words.data)
                 edges = np.flatnonzero(np.concatenate(([True], goes[1:] != goes[:-1]))) if len(goes) else []
                 for a, b in zip(edges, [*edges[1:], len(goes)]):
-                    add(int(goes[a]), rows[a:b], firsts[a:b], end[a:b] - begin[a:b], _squeeze(b"".join(spans[a:b])))
+                    text = b"".join(data[x:y] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist()))
+                    add(int(goes[a]), rows[a:b], firsts[a:b], end[a:b] - begin[a:b], _squeeze(text))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out), schema)], schema=schema)
 
     return run
