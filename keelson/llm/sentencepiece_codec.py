@@ -1,11 +1,11 @@
 """Encoding and decoding of whole texts with a SentencePiece model of merge type.
 
 A merge model joins the best-ranked pair again and again, which is not the
-best-scoring path that a Viterbi search finds; see ``unigram_scan`` for models
-of that kind.  But no piece reaches from one word into the next, so a text's
-ids are those of its words in a row.  A word here is a run of spaces with what
-follows up to the next space.  Words met before aren't encoded again, and the
-ids are put together with numpy; a text of any length needs no more than that.
+best-scoring path that a Viterbi search finds.  But no piece reaches from one
+word into the next, so a text's ids are those of its words in a row.  A word
+here is a run of spaces with what follows up to the next space.  Words met
+before aren't encoded again, and the ids are put together with numpy; a text
+of any length needs no more than that.
 """
 
 from __future__ import annotations
