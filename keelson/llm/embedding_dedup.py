@@ -67,11 +67,28 @@ def _bands(bands: int, bits: int):
     return run
 
 
+def _smallest_around(one: np.ndarray, two: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ids on either side of a grid of near pairs, the smallest id reachable over them."""
+    most = 2**63 - 1
+    while True:
+        side = np.minimum(two, np.where(near, one[:, None], most).min(axis=0))
+        new = np.minimum(one, np.where(near, side, most).min(axis=1))
+        if np.array_equal(new, one):
+            return one, side
+        one = new
+
+
 def _links_in_bucket(ids, units, shared, copies, left, right, band: int, least: float):
-    """Rows ``a, b, links`` for members of a bucket that have links across the two sides."""
+    """Rows ``a, b, links`` for members of a bucket that have links across the two sides.
+
+    ``b`` is the smallest id that ``a`` reaches inside the bucket, so these few
+    rows connect all that the links connect.
+    """
     rows, cols = np.flatnonzero(left), np.flatnonzero(right)
     estimate, slack = bounded_cosines(units[rows], units[cols])
     maybe = estimate + slack[:, None] >= least
+    if left is right:
+        maybe |= maybe.T
     rows, cols = rows[maybe.any(axis=1)], cols[maybe.any(axis=0)]
     if not len(rows) or not len(cols):
         return []
@@ -80,10 +97,10 @@ def _links_in_bucket(ids, units, shared, copies, left, right, band: int, least:
     a, b = np.nonzero(near)
     if band:
         first[a, b] = ~(shared[rows[a], :band] == shared[cols[b], :band]).any(axis=1)
-    top = np.where(near, np.minimum(ids[rows][:, None], ids[cols]), 2**63 - 1)
-    out = [(ids[rows], top.min(axis=1), first @ copies[cols])]
+    top, side = _smallest_around(ids[rows], ids[cols], near)
+    out = [(ids[rows], top, first @ copies[cols])]
     if left is not right:
-        out.append((ids[cols], top.min(axis=0), first.T @ copies[rows]))
+        out.append((ids[cols], side, first.T @ copies[rows]))
     return [tuple(c[near.any(axis=k)] for c in part) for k, part in zip((1, 0), out)]
 
 

@@ -80,3 +80,13 @@ def test_near_embeddings_match_brute_force(spark):
     assert found == want
     assert embedding_dedup.near_embeddings(table.limit(0)).count() == 0
     assert nearest.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_near_only_to_their_base_join_it(spark):
+    random = np.random.default_rng(9)
+    turned = np.linalg.qr(random.standard_normal((128, 128)))[0]
+    base, others = turned[0], turned[1:101]
+    rows = [*(0.92 * base + math.sqrt(1 - 0.92**2) * others), base]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["id"]: (r["n_links"], r["component"]) for r in embedding_dedup.near_embeddings(table).collect()}
+    assert found == {k: (1, 0) for k in range(100)} | {100: (100, 0)}
