@@ -28,6 +28,8 @@ BANDS, BITS = 24, 10
 BLOCK = 1024
 TASK_ROWS = 20_000
 DEVIATIONS = 5.0
+_PAIRS = 16_384
+_CODED = pa.struct([("bands", pa.list_(pa.int32())), ("code", pa.binary()), ("caught", pa.float64())])
 
 
 def rotations(size: int, bits: int, seed: int = 7) -> np.ndarray:
@@ -45,24 +47,35 @@ def band_values(unit: np.ndarray, bands: int, bits: int) -> np.ndarray:
     return signs.reshape(len(unit), bands, bits) @ (1 << np.arange(bits))
 
 
-def bounded_cosines(one: np.ndarray, two: np.ndarray, deviations: float = DEVIATIONS) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates of all cosines between unit vectors, and the bound of each row's error."""
-    size = one.shape[1]
-    turn = rotations(size, size)
-    turned = one @ turn
-    codes = np.where(turned > 0, 1.0, -1.0).astype(np.float32) / np.float32(np.sqrt(size))
-    caught = np.maximum((codes * turned).sum(axis=1), 1e-6)
-    estimate = (codes @ (two @ turn).astype(np.float32).T) / caught[:, None]
-    return estimate, deviations * np.sqrt(np.maximum(1 - caught**2, 0)) / caught / np.sqrt(max(size - 1, 1)) + 1e-5
+def sign_codes(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed signs of the rotated unit vectors, and how much of each vector its code catches."""
+    size = unit.shape[1]
+    turned = unit @ rotations(size, size)
+    return np.packbits(turned > 0, axis=1), np.maximum(np.abs(turned).sum(axis=1) / np.sqrt(size), 1e-6)
 
 
-def _bands(bands: int, bits: int):
+def directions(codes: np.ndarray, size: int) -> np.ndarray:
+    """The unit vectors that packed codes stand for, rotated back."""
+    signs = np.unpackbits(codes, axis=1, count=size) * 2.0 - 1
+    return (signs @ rotations(size, size).T / np.sqrt(size)).astype(np.float32)
+
+
+def bounded_cosines(pointing: np.ndarray, caught: np.ndarray, two: np.ndarray, deviations: float = DEVIATIONS) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates of all cosines between coded and unit vectors, and the bound of each row's error."""
+    estimate = (pointing @ two.astype(np.float32).T) / caught[:, None]
+    return estimate, deviations * np.sqrt(np.maximum(1 - caught**2, 0)) / caught / np.sqrt(max(two.shape[1] - 1, 1)) + 1e-5
+
+
+def _coded(bands: int, bits: int):
     def run(vectors: pa.Array) -> pa.Array:
         values = matrix(vectors)
         if not len(values):
-            return pa.array([], pa.list_(pa.int32()))
-        found = band_values(values / np.linalg.norm(values, axis=1)[:, None], bands, bits).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), bands).cast(pa.list_(pa.int32()))
+            return pa.array([], _CODED)
+        unit = values / np.linalg.norm(values, axis=1)[:, None]
+        found = pa.array(band_values(unit, bands, bits).astype(np.int32).ravel())
+        codes, caught = sign_codes(unit)
+        columns = [pa.FixedSizeListArray.from_arrays(found, bands).cast(pa.list_(pa.int32())), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(caught)]
+        return pa.StructArray.from_arrays(columns, fields=list(_CODED))
 
     return run
 
@@ -78,36 +91,48 @@ def _smallest_around(one: np.ndarray, two: np.ndarray, near: np.ndarray) -> tupl
         one = new
 
 
-def _links_in_bucket(ids, units, shared, copies, left, right, band: int, least: float):
+def _near_pairs(one: np.ndarray, two: np.ndarray, maybe: np.ndarray, least: float) -> np.ndarray:
+    """Which of the pairs left open have a cosine of at least ``least``, a slice of them at a time."""
+    near = np.zeros_like(maybe)
+    a, b = np.nonzero(maybe)
+    for first in range(0, len(a), _PAIRS):
+        i, j = a[first : first + _PAIRS], b[first : first + _PAIRS]
+        near[i, j] = np.einsum("ij,ij->i", one[i], two[j]) >= least
+    return near
+
+
+def _links_in_bucket(ids, units, pointing, caught, shared, copies, left, right, band: int, least: float):
     """Rows ``a, b, links`` for members of a bucket that have links across the two sides.
 
     ``b`` is the smallest id that ``a`` reaches inside the bucket, so these few
-    rows connect all that the links connect.
+    rows connect all that the links connect.  Pairs that met in an earlier band
+    were linked there.
     """
     rows, cols = np.flatnonzero(left), np.flatnonzero(right)
-    estimate, slack = bounded_cosines(units[rows], units[cols])
-    maybe = estimate + slack[:, None] >= least
+    estimate, slack = bounded_cosines(pointing[rows], caught[rows], units[cols])
+    maybe = (estimate + slack[:, None] >= least) & (ids[rows][:, None] != ids[cols])
     if left is right:
-        maybe |= maybe.T
-    rows, cols = rows[maybe.any(axis=1)], cols[maybe.any(axis=0)]
-    if not len(rows) or not len(cols):
+        maybe = np.triu(maybe | maybe.T)
+    if not maybe.any():
         return []
-    near = (units[rows] @ units[cols].T >= least) & (ids[rows][:, None] != ids[cols])
-    first = near.copy()
-    a, b = np.nonzero(near)
-    if band:
-        first[a, b] = ~(shared[rows[a], :band] == shared[cols[b], :band]).any(axis=1)
+    for k in range(band):
+        maybe &= shared[rows, k][:, None] != shared[cols, k]
+    near = _near_pairs(units[rows], units[cols], maybe, least)
+    if left is right:
+        near |= near.T
     top, side = _smallest_around(ids[rows], ids[cols], near)
-    out = [(ids[rows], top, first @ copies[cols])]
+    out = [(ids[rows], top, near @ copies[cols])]
     if left is not right:
-        out.append((ids[cols], side, first.T @ copies[rows]))
+        out.append((ids[cols], side, near.T @ copies[rows]))
     return [tuple(c[near.any(axis=k)] for c in part) for k, part in zip((1, 0), out)]
 
 
 def _task(least: float):
     def run(table: pa.Table) -> pa.Table:
-        columns = {c: table.column(c).to_numpy() for c in ("id", "copies", "band", "value", "one", "two", "block")}
+        columns = {c: table.column(c).to_numpy() for c in ("id", "copies", "caught", "band", "value", "one", "two", "block")}
         vectors, shared = matrix(table.column("vector")), matrix(table.column("bands"))
+        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(len(vectors), -1)
+        pointing = directions(codes, vectors.shape[1])
         order = np.lexsort([columns[c] for c in ("id", "two", "one", "value", "band")])
         names = np.column_stack([columns[c] for c in ("band", "value", "one", "two")])[order]
         edges = np.flatnonzero(np.concatenate(([True], (names[1:] != names[:-1]).any(axis=1), [True])))
@@ -117,7 +142,7 @@ def _task(least: float):
             units = vectors[at] / np.linalg.norm(vectors[at], axis=1)[:, None]
             left = columns["block"][at] == one
             right = left if one == two else ~left
-            out += _links_in_bucket(columns["id"][at], units, shared[at], columns["copies"][at], left, right, int(band), least)
+            out += _links_in_bucket(columns["id"][at], units, pointing[at], columns["caught"][at], shared[at], columns["copies"][at], left, right, int(band), least)
         a, b, links = (np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*out)) if out else [np.zeros(0, np.int64)] * 3
         return pa.table({"a": a, "b": b, "links": links.astype(np.int64)})
 
@@ -136,14 +161,15 @@ def near_embeddings(table: DataFrame, least: float = 0.9, id_col: str = "vec_id"
     """
     usable = usable_vectors(table, id_col, vector_col)
     rows = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    rows = stored(rows.withColumn("bands", F.arrow_udf(_bands(bands, bits), "array<int>")("vector")), "codes")
+    coded = F.arrow_udf(_coded(bands, bits), "bands array<int>, code binary, caught double")
+    rows = stored(rows.withColumn("coded", coded("vector")), "codes").select("vector", "id", "copies", "coded.*")
 
     buckets = rows.select("id", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     place = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     visits = buckets.join(sizes, ["band", "value"]).withColumn("block", place)
     visits = visits.groupBy("id").agg(F.collect_list(F.struct("band", "value", "blocks", "block")).alias("visits"))
-    dealt = rows.join(visits, "id").select("id", "vector", "copies", "bands", F.inline("visits"))
+    dealt = rows.join(visits, "id").select("id", "vector", "copies", "bands", "code", "caught", F.inline("visits"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
     tasks = 1 + rows.count() * bands // TASK_ROWS

@@ -90,3 +90,11 @@ def test_copies_near_only_to_their_base_join_it(spark):
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
     found = {r["id"]: (r["n_links"], r["component"]) for r in embedding_dedup.near_embeddings(table).collect()}
     assert found == {k: (1, 0) for k in range(100)} | {100: (100, 0)}
+
+
+def test_stored_codes_bound_every_cosine():
+    rows = np.random.default_rng(3).standard_normal((200, 50))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    codes, caught = embedding_dedup.sign_codes(unit)
+    estimate, slack = embedding_dedup.bounded_cosines(embedding_dedup.directions(codes, 50), caught, unit)
+    assert codes.shape == (200, 7) and (np.abs(estimate - unit @ unit.T) <= slack[:, None]).all()
