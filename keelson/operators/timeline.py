@@ -61,8 +61,8 @@ def counted_delta_commits(commits: DataFrame) -> DataFrame:
 def recovery_plan(commits: DataFrame) -> DataFrame:
     """What to do with each commit that does not count before ingest resumes.
 
-    Unfinished commits (INFLIGHT, REQUESTED) are rolled back: their data is
-    removed.  Replayed delta commits are skipped: readers ignore them.
+    Unfinished commits (INFLIGHT, REQUESTED) are to be rolled back, replayed
+    delta commits to be skipped.  Readers ignore both; this removes no files.
     """
     flagged = with_counting(commits)
     return flagged.where(~F.col("counted")).select(
