@@ -36,15 +36,19 @@ def _statistics(texts: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), len(STATISTICS)).cast(pa.list_(pa.float32()))
 
 
+def usable_labels(labels: DataFrame, label: list[str], id_col: str = "doc_id") -> DataFrame:
+    """``id, *label`` outside the held-out fifth, one row per id, without null ids and labels."""
+    chosen = labels.select(F.col(id_col).alias("id"), *label).dropna().where(~held_out(F.col("id")))
+    return chosen.groupBy("id").agg(*[F.max(c).alias(c) for c in label])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: list[str], id_col: str = "doc_id", text_col: str = "text", most_rows: int = MOST_ROWS) -> DataFrame:
     """Texts of at most ``most_rows`` labelled documents: ``id, text, *label``.
 
     Rows without an id or with a null label are left out, and one row speaks for
     a repeated id.  The choice depends on the ids only.
     """
-    chosen = labels.select(F.col(id_col).alias("id"), *label).dropna().where(~held_out(F.col("id")))
-    chosen = chosen.groupBy("id").agg(*[F.max(c).alias(c) for c in label])
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(most_rows)
+    chosen = usable_labels(labels, label, id_col).orderBy(F.xxhash64("id"), "id").limit(most_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id")  # no more than most_rows rows
 

@@ -6,8 +6,8 @@ probabilities of the categories before it.  In training those probabilities
 come from models that haven't seen the row (out of fold), so later models
 learn from chances as uncertain as they will meet.
 
-Word counts per category are taken in Spark over the labelled rows; the linear
-models are fitted on at most ``most_rows`` of them.
+Word counts per category are taken in Spark over all labelled rows outside the
+held-out fifth; the linear models are fitted on at most ``most_rows`` of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.quality import _over_slices, held_out, labelled_sample
+from keelson.llm.quality import _over_slices, held_out, labelled_sample, usable_labels
 from keelson.llm.storage import stored
 from keelson.llm.text_stats import STATISTICS, text_statistics
 from keelson.llm.words import PUNCTUATION, SEPARATORS, distinct, split_words
@@ -102,15 +102,15 @@ class ToxicityChain:
         return chances
 
 
-def fit_chain(sample: DataFrame, categories: list[str], words: int = WORDS, folds: int = FOLDS) -> ToxicityChain:
-    """Fit the chain on ``id, text, *categories`` rows (0 or 1), bounded by the caller.
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], words: int = WORDS, folds: int = FOLDS, most_rows: int = MOST_ROWS) -> ToxicityChain:
+    """Fit the chain on documents whose ``categories`` are labelled 0 or 1.
 
     Without rows every probability is one half.
     """
-    sample = stored(sample, "toxicity-sample")
-    counts = sample.agg(F.count("*").alias("all"), *[F.sum(c).alias(c) for c in categories]).first()
-    sets = sample.select(*categories, F.explode(F.arrow_udf(_word_sets, "array<long>")("text")).alias("word"))
-    seen = sets.groupBy("word").agg(F.count("*").alias("seen"), *[F.sum(c).alias(c) for c in categories])
+    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(usable_labels(labels, categories), "id")
+    counts = labelled.agg(F.count("*").alias("all"), *[F.sum(c).alias(c) for c in categories]).first()
+    sets = labelled.select(*categories, F.explode(F.arrow_udf(_word_sets, "array<long>")("text")).alias("word"))
+    seen = stored(sets.groupBy("word").agg(F.count("*").alias("seen"), *[F.sum(c).alias(c) for c in categories]), "toxicity-words")
     chosen: set[int] = set()
     for c in categories:
         share = (counts[c] or 0) / max(counts["all"], 1)
@@ -124,6 +124,7 @@ def fit_chain(sample: DataFrame, categories: list[str], words: int = WORDS, fold
         rows = _over_slices(texts, width, lambda part: _inputs(part, vocabulary))
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), width).cast(pa.list_(pa.float32()))
 
+    sample = labelled_sample(docs, labels, categories, most_rows=most_rows)
     table = sample.select("id", *categories, F.arrow_udf(inputs, "array<float>")("text").alias("inputs")).toArrow().sort_by("id")
     values = table.column("inputs").combine_chunks().flatten().to_numpy().reshape(-1, width).copy()
     table = table.drop_columns("inputs")
@@ -161,6 +162,6 @@ def toxic_documents(spark, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("unfit"), "toxic")
-    chain = fit_chain(labelled_sample(docs, labels, ["unfit", "toxic"], most_rows=MOST_ROWS), ["unfit", "toxic"])
+    chain = fit_chain(docs, labels, ["unfit", "toxic"])
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_chances(chain, F.col("text")).alias("chances"))
     return scored.select("doc_id", "held_out", F.col("chances")[0].alias("unfit_score"), F.col("chances")[1].alias("score"), (F.col("chances")[1] >= TOXIC).cast("int").alias("predicted"))
