@@ -6,8 +6,8 @@ probabilities of the categories before it.  In training those probabilities
 come from models that haven't seen the row (out of fold), so later models
 learn from chances as uncertain as they will meet.
 
-Word counts per category are taken in Spark over all labelled rows outside the
-held-out fifth; the linear models are fitted on at most ``most_rows`` of them.
+The chain is fitted, its vocabulary included, on at most ``most_rows`` labelled
+rows outside the held-out fifth, chosen by a hash of their ids.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.quality import _over_slices, held_out, labelled_sample, usable_labels
+from keelson.llm.quality import _over_slices, held_out, labelled_sample
 from keelson.llm.storage import stored
 from keelson.llm.text_stats import STATISTICS, text_statistics
 from keelson.llm.words import PUNCTUATION, SEPARATORS, distinct, split_words
@@ -107,9 +107,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], words:
 
     Without rows every probability is one half.
     """
-    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(usable_labels(labels, categories), "id")
-    counts = labelled.agg(F.count("*").alias("all"), *[F.sum(c).alias(c) for c in categories]).first()
-    sets = labelled.select(*categories, F.explode(F.arrow_udf(_word_sets, "array<long>")("text")).alias("word"))
+    sample = labelled_sample(docs, labels, categories, most_rows=most_rows)
+    counts = sample.agg(F.count("*").alias("all"), *[F.sum(c).alias(c) for c in categories]).first()
+    sets = sample.select(*categories, F.explode(F.arrow_udf(_word_sets, "array<long>")("text")).alias("word"))
     seen = stored(sets.groupBy("word").agg(F.count("*").alias("seen"), *[F.sum(c).alias(c) for c in categories]), "toxicity-words")
     chosen: set[int] = set()
     for c in categories:
@@ -124,7 +124,6 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], words:
         rows = _over_slices(texts, width, lambda part: _inputs(part, vocabulary))
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), width).cast(pa.list_(pa.float32()))
 
-    sample = labelled_sample(docs, labels, categories, most_rows=most_rows)
     table = sample.select("id", *categories, F.arrow_udf(inputs, "array<float>")("text").alias("inputs")).toArrow().sort_by("id")
     values = table.column("inputs").combine_chunks().flatten().to_numpy().reshape(-1, width).copy()
     table = table.drop_columns("inputs")
