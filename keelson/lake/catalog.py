@@ -2,7 +2,8 @@
 
 A copy-on-write table is published as one external, partitioned Parquet
 table; a merge-on-read table as ``<name>_ro`` (compacted data only, the same
-kind of table) and ``<name>_rt`` (a view holding the merged snapshot query).
+kind of table) and ``<name>_rt`` (a view merging it with ``<name>_log``, the
+log records that wait for compaction).
 Each catalog partition points at the partition's current version folder, so
 publishing a commit means adding, relocating or dropping the partitions it
 touched and refreshing cached metadata.
@@ -169,16 +170,10 @@ class CatalogSync:
             f"CAST(`{c}` AS STRING)" if c in t.rule.as_text else f"`{c}`" for c in t.rule.order
         )
         payload = ", ".join(f"`{c}`" for c in [*t.columns, *hidden] if c != t.key)
-        log = ""
-        if pending:
-            ids = ", ".join(str(i) for i in pending)
-            log = (
-                f" UNION ALL SELECT {cols} FROM parquet.{self._path_ident(t.changes_dir)} "
-                f"WHERE _commit IN ({ids})"
-            )
+        log = self._publish_log(pending)
         merged = (
             f"SELECT `{t.key}`, max_by(struct({payload}), struct({order})) AS w "
-            f"FROM (SELECT {cols} FROM {self.data_table}{log}) GROUP BY `{t.key}`"
+            f"FROM (SELECT {cols} FROM {self.data_table} UNION ALL SELECT {cols} FROM {log}) GROUP BY `{t.key}`"
         )
         select = ", ".join(
             f"`{t.key}`" if c == t.key else f"w.`{c}` AS `{c}`" for c in [*t.columns, *hidden]
@@ -191,9 +186,19 @@ class CatalogSync:
                 drop_published(self.spark, self.merged_view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.merged_view} TBLPROPERTIES ({PUBLISHED}) AS SELECT {select} FROM ({merged})")
 
-    @staticmethod
-    def _path_ident(path: str) -> str:
-        return "`" + path.replace("`", "``") + "`"
+    def _publish_log(self, pending: list[int]) -> str:
+        """Register the log records that wait for compaction as a table and return its name.
+
+        Its columns are declared, so that files written before a column was
+        added read it as NULL.
+        """
+        name = f"{self.name}_log"
+        fields = self.table._changes_schema().fields
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        ensure_partitioned_table(self.spark, self.db, name, ddl, "_commit", self.table.changes_dir, self.db_location)
+        folders = {str(i): f"{self.table.changes_dir}/_commit={i}" for i in pending}
+        set_partitions(self.spark, f"{self.db}.{name}", "_commit", folders)
+        return f"{self.db}.{name}"
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column to the catalog table (older rows read it as NULL)."""

@@ -14,8 +14,14 @@ Spark:
 ``timeline/c<n>-<state>/``
     One record per commit and state (INFLIGHT, then COMPLETED), written after
     the data it describes, with the partitions the commit wrote and their row
-    counts.  A crash between the data and the record leaves files no reader
-    looks at, and the retry reuses the commit number and overwrites them.
+    counts.  A crash between the data and the record leaves files that no reader
+    looks at; the retry takes the next number, and :meth:`LakeTable.removable`
+    lists what was left.
+``summary/<n>/``
+    Stands in for the records of commits up to ``n``: which batches were
+    committed (``batches``), what reads and writes still need (``state``) and,
+    for time travel and reports, every commit (``history``).  A table has two
+    summaries at most and the records since, however long it is written.
 
 The driver only handles commit numbers and partition names; rows stay on the
 executors.  One writer at a time per table is assumed.
@@ -49,7 +55,7 @@ from pyspark.sql.types import (
 
 from keelson.operators import snapshot as snap
 from keelson.operators.snapshot import MergeRule
-from keelson.operators.timeline import CLEAN, COMPACTION, COMPLETED, DELTA
+from keelson.operators.timeline import CLEAN, COMPACTION, COMPLETED, DELTA, committed_batches
 
 COMMIT = "commit"  # a copy-on-write commit
 INFLIGHT = "INFLIGHT"
@@ -78,7 +84,7 @@ TIMELINE_SCHEMA = StructType(
     ]
 )
 
-# Version folders written by this process; retention deletes only these.
+# Folders written by this process; nothing else is ever deleted.
 _WRITTEN_THIS_RUN: set[str] = set()
 
 
@@ -101,6 +107,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, p = _hadoop_fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def _delete_path(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
@@ -126,7 +138,11 @@ class LakeTable:
     write_tasks: int | None = None
     compact_every: int | None = None
     retain_commits: int | None = None
+    # Newest commits that keep a record of their own; older ones are folded
+    # into a summary whenever twice as many records have piled up.
+    keep_records: int = 20
     _timeline_cache: list[Row] | None = field(default=None, repr=False, compare=False)
+    _folded_cache: tuple[int, list[Row]] | None = field(default=None, repr=False, compare=False)
     # Files of a taken-over table, read in place: base rows (with
     # ``_version``), log rows (with ``_commit``) and the last commit number
     # they cover.  Everything after it lives in this table's folder.
@@ -134,6 +150,13 @@ class LakeTable:
     inherited_changes: DataFrame | None = field(default=None, repr=False, compare=False)
     inherited_upto: int = 0
 
+    def __post_init__(self) -> None:
+        if self.inherited_base is None and path_exists(self.spark, f"{self.path}/adopted/_SUCCESS"):
+            files = self.spark.read.parquet(f"{self.path}/adopted").first()
+            self.inherited_base = self.spark.read.parquet(files["base"])
+            self.inherited_changes = self.spark.read.parquet(files["changes"])
+            self.inherited_upto = files["upto"]
+
     # ------------------------------------------------------------------ paths
 
     @property
@@ -181,39 +204,126 @@ class LakeTable:
 
     # --------------------------------------------------------------- timeline
 
-    def timeline(self) -> DataFrame:
-        """One row per commit at its latest state, in the timeline's shape."""
-        try:
-            raw = (
-                self.spark.read.schema(TIMELINE_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(self.timeline_dir)
-            )
-        except AnalysisException:
+    def _folded(self) -> tuple[int, list[Row]]:
+        """The last commit that the newest summary stands for (0: none), and its runs of batches."""
+        if self._folded_cache is None:
+            folder = f"{self.path}/summary"
+            found = sorted(map(int, _folders(self.spark, folder)), reverse=True)
+            upto = next((n for n in found if path_exists(self.spark, f"{folder}/{n}/batches/_SUCCESS")), 0)
+            # As many rows as streams and gaps in their batches.
+            runs = self.spark.read.parquet(f"{folder}/{upto}/batches").collect() if upto else []
+            self._folded_cache = (upto, runs)
+        return self._folded_cache
+
+    def _records(self, upto: int) -> DataFrame:
+        """One row per commit after ``upto`` at its latest state, from the commits' own records."""
+        names = _folders(self.spark, self.timeline_dir)
+        names = [n for n in names if (int(n[1:].split("-")[0]) > upto if n[1:2].isdigit() else self.inherited_upto > upto)]
+        if not names:
             return self.spark.createDataFrame([], TIMELINE_SCHEMA)
+        raw = self.spark.read.schema(TIMELINE_SCHEMA).parquet(*[f"{self.timeline_dir}/{n}" for n in names]).where(F.col("commit_id") > upto)
         rank = F.when(F.col("state") == COMPLETED, 2).when(F.col("state") == INFLIGHT, 1).otherwise(0)
         latest = raw.groupBy("commit_id").agg(
             F.max_by(F.struct(*[F.col(c) for c in TIMELINE_SCHEMA.fieldNames()]), rank).alias("r")
         )
         return latest.select("r.*")
 
+    def _summary(self, part: str) -> DataFrame:
+        return self.spark.read.schema(TIMELINE_SCHEMA).parquet(f"{self.path}/summary/{self._folded()[0]}/{part}")
+
+    def timeline(self) -> DataFrame:
+        """One row per commit at its latest state, folded ones included."""
+        upto, _ = self._folded()
+        recent = self._records(upto)
+        return self._summary("history").unionByName(recent) if upto else recent
+
+    def committed_batches(self) -> DataFrame:
+        """Runs of committed batches that the newest summary stands for."""
+        upto, runs = self._folded()
+        schema = "stream_id string, first_batch long, last_batch long, first_commit long, last_commit long"
+        return self.spark.createDataFrame([tuple(r) for r in runs], schema)
+
     def commits(self) -> DataFrame:
         """The timeline without the per-commit partition lists."""
         return self.timeline().drop("partitions")
 
     def _timeline_rows(self) -> list[Row]:
-        """The timeline as rows (metadata: one small row per commit).
+        """What current reads and writes need of the timeline.
 
-        The table is its own only writer, so the rows are read once and then
-        kept current by every record this object writes.
+        That is the newest summary's state and the records since, whose number
+        doesn't grow with the table's age.  The table is its own only writer, so
+        the rows are read once and then kept current by every record this object
+        writes.
         """
         if self._timeline_cache is None:
-            self._timeline_cache = self.timeline().collect()
+            upto, _ = self._folded()
+            recent = self._records(upto)
+            self._timeline_cache = (self._summary("state").unionByName(recent) if upto else recent).collect()
         return list(self._timeline_cache)
 
+    def _rows_at(self, commit: int | None) -> list[Row]:
+        """The timeline's rows for a read as of ``commit``; old ones come from the history."""
+        if commit is not None and commit <= self._folded()[0]:
+            return self.timeline().where(F.col("commit_id") <= commit).collect()
+        return self._timeline_rows()
+
     def refresh(self) -> None:
         """Forget the cached timeline, e.g. after another process committed."""
         self._timeline_cache = None
+        self._folded_cache = None
+
+    def fold_timeline(self, keep: int | None = None) -> int | None:
+        """Replace the records of all but the ``keep`` newest completed commits by a summary.
+
+        Commits that never finished go along with the ones around them, as no
+        writer takes them up again.  Returns the last commit folded, or None if
+        there is nothing new to fold.  Records that this process wrote are
+        deleted, those of earlier ones are no longer read.
+        """
+        keep = self.keep_records if keep is None else keep
+        rows, (before, _) = self._timeline_rows(), self._folded()
+        done = sorted(r["commit_id"] for r in rows if r["state"] == COMPLETED)
+        if len(done) <= keep or done[-keep - 1] <= before:
+            return None
+        upto = done[-keep - 1]
+        folder = f"{self.path}/summary/{upto}"
+        old = self.timeline().where(F.col("commit_id") <= upto)
+        old.coalesce(1).write.mode("overwrite").parquet(f"{folder}/history")
+        state = self.spark.createDataFrame(self._state(rows, upto), TIMELINE_SCHEMA)
+        state.coalesce(1).write.mode("overwrite").parquet(f"{folder}/state")
+        # Written last: a summary counts once this is complete.
+        history = self.spark.read.schema(TIMELINE_SCHEMA).parquet(f"{folder}/history")
+        committed_batches(history, (DELTA, COMMIT)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batches")
+        _WRITTEN_THIS_RUN.add(folder)
+        self.refresh()
+        # The summary before stays for readers that have begun with it.
+        outdated = [f"{self.path}/summary/{n}" for n in _folders(self.spark, f"{self.path}/summary") if int(n) < before]
+        outdated += [f"{self.timeline_dir}/{n}" for n in _folders(self.spark, self.timeline_dir) if n[1:2].isdigit() and int(n[1:].split("-")[0]) <= upto]
+        for path in _WRITTEN_THIS_RUN.intersection(outdated):
+            _delete_path(self.spark, path)
+            _WRITTEN_THIS_RUN.discard(path)
+        return upto
+
+    def _state(self, rows: list[Row], upto: int) -> list[Row]:
+        """Rows up to ``upto`` that later reads and writes need: the log that waits
+        for compaction, the last compaction of the log, and versions not removed."""
+        counted = self._counted_ids(rows)
+        removed = {(bool(e["is_null"]), e["pt"], e["version"]) for r in counted if r["action"] == CLEAN and r["commit_id"] <= upto for e in r["partitions"] or []}
+        pending = set(self._pending_ids(rows, upto))
+        folding = max((r["commit_id"] for r in counted if r["folds_log"] and r["commit_id"] <= upto), default=0)
+        out = []
+        for r in counted:
+            held = []
+            if r["action"] in (COMMIT, COMPACTION):
+                held = [e for e in r["partitions"] or [] if (bool(e["is_null"]), e["pt"], e["version"]) not in removed]
+            if r["commit_id"] <= upto and (held or r["commit_id"] in pending or r["commit_id"] == folding):
+                out.append(Row(**{**r.asDict(), "partitions": held}))
+        return out
+
+    def _fold_when_long(self) -> None:
+        own = max(self._folded()[0], self.inherited_upto)
+        if sum(r["commit_id"] > own for r in self._timeline_rows()) >= 2 * self.keep_records:
+            self.fold_timeline()
 
     def _write_record(self, record: dict) -> None:
         full = {f: record.get(f) for f in TIMELINE_SCHEMA.fieldNames()}
@@ -221,6 +331,7 @@ class LakeTable:
         df = self.spark.createDataFrame([row], TIMELINE_SCHEMA)
         target = f"{self.timeline_dir}/c{record['commit_id']}-{record['state']}"
         df.coalesce(1).write.mode("overwrite").parquet(target)
+        _WRITTEN_THIS_RUN.add(target)
         if self._timeline_cache is not None:
             rank = {COMPLETED: 2, INFLIGHT: 1}
             kept = [r for r in self._timeline_cache if r["commit_id"] != record["commit_id"]]
@@ -239,8 +350,13 @@ class LakeTable:
         # unfinished commit's files.
         return last_id + 1, instant
 
-    @staticmethod
-    def _counted_ids(rows: list[Row]) -> list[Row]:
+    def _is_folded(self, stream_id: str | None, batch_id: int | None) -> bool:
+        if stream_id is None or batch_id is None:
+            return False
+        return any(r["stream_id"] == stream_id and r["first_batch"] <= batch_id <= r["last_batch"] for r in self._folded()[1])
+
+    def _counted_ids(self, rows: list[Row]) -> list[Row]:
+        upto = self._folded()[0]
         seen: set[tuple[str, int]] = set()
         out = []
         for r in sorted(rows, key=lambda r: r["commit_id"]):
@@ -248,7 +364,7 @@ class LakeTable:
                 continue
             if r["action"] == DELTA and r["stream_id"] is not None and r["batch_id"] is not None:
                 k = (r["stream_id"], r["batch_id"])
-                if k in seen:
+                if k in seen or (r["commit_id"] > upto and self._is_folded(*k)):
                     continue
                 seen.add(k)
             out.append(r)
@@ -257,7 +373,7 @@ class LakeTable:
     def already_committed(self, stream_id: str, batch_id: int, rows: list[Row] | None = None) -> bool:
         """True when this stream's batch is already a completed commit."""
         rows = self._timeline_rows() if rows is None else rows
-        return any(
+        return self._is_folded(stream_id, batch_id) or any(
             r["state"] == COMPLETED and r["stream_id"] == stream_id and r["batch_id"] == batch_id
             for r in rows
         )
@@ -403,7 +519,7 @@ class LakeTable:
         whole base.  Spark broadcasts the pending key list when it measures
         it small.
         """
-        rows = self._timeline_rows()
+        rows = self._rows_at(upto)
         cols = self._columns_all()
         base = self.current_base(rows, upto).select(*cols)
         if not self.merge_on_read:
@@ -435,13 +551,17 @@ class LakeTable:
 
     def commit_rows(self, start: int = 0) -> DataFrame:
         """Rows each counted delta commit wrote, from commit ``start`` on, unmerged."""
-        rows = self._timeline_rows()
-        ids = [
-            r["commit_id"]
-            for r in self._counted_ids(rows)
-            if r["action"] == DELTA and r["commit_id"] >= start
-        ]
-        return self._log_rows(ids)
+        return self._log_rows(self.delta_commits(start))
+
+    def delta_commits(self, start: int | str = 0, after: int = 0) -> list[int]:
+        """Counted delta commits after number ``after`` and from ``start`` on, in order.
+
+        ``start`` is a commit number, or an instant ``yyyyMMddHHmmss``, which
+        compares as text.
+        """
+        by, since = ("instant" if isinstance(start, str) else "commit_id"), max(after + 1, start if isinstance(start, int) else 0)
+        rows = self._timeline_rows() if since > self._folded()[0] else self.timeline().collect()
+        return [r["commit_id"] for r in self._counted_ids(rows) if r["action"] == DELTA and r["commit_id"] > after and r[by] >= start]
 
     # ----------------------------------------------------------------- writes
 
@@ -610,6 +730,7 @@ class LakeTable:
             self._record(commit_id, instant, COMMIT, started, entries, stream_id, batch_id)
             if self.retain_commits is not None:
                 self.clean(self.retain_commits)
+        self._fold_when_long()
         return commit_id
 
     def _after_delta(self) -> None:
@@ -704,16 +825,17 @@ class LakeTable:
 
     # ------------------------------------------------------------------ adopt
 
-    def adopt(self, base: DataFrame, changes: DataFrame, commits: DataFrame) -> None:
+    def adopt(self, base_path: str, changes_path: str, commits: DataFrame) -> None:
         """Take over an existing table: its base versions, log and timeline.
 
-        ``base`` rows carry ``_version`` (the compaction that wrote them) and
+        The paths name Parquet tables.  Base rows carry ``_version`` (the compaction that wrote them) and
         ``changes`` rows ``_commit``; ``commits`` is the timeline.  Their files
         are read in place and never written or removed; only the timeline,
         with the per-version partition counts (one aggregate over ``base``),
-        is recorded in this table's folder, and new commits are numbered
-        after the taken-over ones.
+        and where the files lie is recorded in this table's folder, and new
+        commits are numbered after the taken-over ones.
         """
+        base, changes = self.spark.read.parquet(base_path), self.spark.read.parquet(changes_path)
         counts = base.groupBy("_version", self.part).count().collect()
         per_version: dict[int, list[dict]] = {}
         for r in counts:
@@ -741,7 +863,9 @@ class LakeTable:
         self.inherited_upto = max(
             [r["commit_id"] for r in records] + list(per_version) + list(per_commit) + [0]
         )
-        self._timeline_cache = None
+        files = self.spark.createDataFrame([(base_path, changes_path, self.inherited_upto)], "base string, changes string, upto long")
+        files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/adopted")
+        self.refresh()
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ The timeline grows with the number of commits, not with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELTA = "deltacommit"
@@ -75,6 +75,32 @@ def recovery_plan(commits: DataFrame) -> DataFrame:
     )
 
 
+def foldable_commits(commits: DataFrame, keep: int) -> DataFrame:
+    """Completed commits except the ``keep`` newest; unfinished ones are never folded."""
+    done = commits.where(F.col("state") == COMPLETED)
+    kept = done.select(F.col("commit_id").alias("__id")).orderBy(F.desc("__id")).limit(keep)
+    return done.join(kept, F.col("commit_id") == F.col("__id"), "left_anti")
+
+
+def committed_batches(commits: DataFrame, actions: tuple[str, ...] = (DELTA,)) -> DataFrame:
+    """Which batches of each ingest stream were committed, as unbroken runs.
+
+    One row per ``stream_id`` and run of ``batch_id`` values without a gap, with
+    its least and greatest commit.  A stream's runs number no more than its
+    lost batches, so this stays small however many commits it stands for.
+    """
+    named = F.col("stream_id").isNotNull() & F.col("batch_id").isNotNull()
+    counted = counted_commits(commits).where(F.col("action").isin(*actions) & named)
+    in_order = Window.partitionBy("stream_id").orderBy("batch_id")
+    runs = counted.withColumn("__run", F.col("batch_id") - F.row_number().over(in_order))
+    return runs.groupBy("stream_id", "__run").agg(
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.min("commit_id").alias("first_commit"),
+        F.max("commit_id").alias("last_commit"),
+    ).drop("__run")
+
+
 def compaction_schedule(commits: DataFrame, changes: DataFrame, every: int) -> DataFrame:
     """Inline compactions that ingest runs after every ``every`` counted delta commits.
 
@@ -83,8 +109,6 @@ def compaction_schedule(commits: DataFrame, changes: DataFrame, every: int) -> D
     distinct log records of the group's commits.  A trailing partial group
     gives no row.
     """
-    from pyspark.sql import Window
-
     deltas = counted_delta_commits(commits).select("commit_id")
     # The timeline is one row per commit, so ordering it in one window is
     # bounded by the commit count, not the data.

@@ -1,13 +1,11 @@
 """Following a table as a stream: emit the rows each new commit wrote.
 
-The follower streams the table's timeline folder: every commit record is a
-new file, so Spark's file source delivers new commits as they complete and
-the checkpoint remembers which were seen.  For each completed, counted delta
-commit (from ``start`` on, in commit order) the sink reads that commit's log
-folder and writes its rows, once, to the output; a replayed micro-batch
-overwrites the same per-commit output folder, so every commit is emitted
-exactly once across restarts.  Compactions and cleans emit nothing; rows are
-not merged by key, so a stale record appears as written.
+Spark's file source watches the table's timeline folder, so each poll starts
+when a commit has appeared.  The poll then takes the counted delta commits since
+the one before, in order, and notes how far it went before it acts.  A replayed
+poll therefore takes the same commits, and none is lost if records were folded
+into a summary while the follower was down.  Compactions and cleans emit nothing;
+rows are not merged by key, so a stale record appears as written.
 """
 
 from __future__ import annotations
@@ -16,85 +14,79 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.lake.table import TIMELINE_SCHEMA, LakeTable
-from keelson.operators.timeline import COMPLETED, DELTA
+from keelson.lake.table import TIMELINE_SCHEMA, LakeTable, path_exists
 from keelson.streaming.ingest import checkpoint_stream_id, start_ingest
 
 # Seconds between polls for new commits.
 POLL_INTERVAL = "4 seconds"
 
 
-def new_commits(table: LakeTable, batch: DataFrame, start: int | str) -> list[int]:
-    """Counted delta commits that one poll brings, from ``start`` on, in commit order.
+class CommitFollower:
+    """``foreachBatch`` function that hands each poll's new commits to ``apply(commits, batch_id)``."""
 
-    ``start`` is a commit number, or an instant ``yyyyMMddHHmmss``, which
-    compares as text.
-    """
-    # Commit records of one poll: metadata-sized.
-    done = batch.where((F.col("state") == COMPLETED) & (F.col("action") == DELTA))
-    seen = {r["commit_id"] for r in done.select("commit_id").collect()}
-    if not seen:
-        return []
-    table.refresh()  # another process may have committed since the last poll
-    by = "instant" if isinstance(start, str) else "commit_id"
-    counted = {r["commit_id"] for r in table._counted_ids(table._timeline_rows()) if r[by] >= start}
-    return sorted(seen & counted)
-
-
-class CommitEmitter:
-    """``foreachBatch`` sink writing the rows of each newly completed commit."""
-
-    def __init__(self, table: LakeTable, out: str, start: int | str = 0):
-        self.spark = table.spark
+    def __init__(self, table: LakeTable, apply: Callable[[list[int], int], None], checkpoint: str, start: int | str = 0):
         self.table = table
-        self.out = out
+        self.apply = apply
+        self.positions = f"{checkpoint}_positions"
         self.start = start
 
+    def _position(self, batch_id: int) -> int | None:
+        folder = f"{self.positions}/{batch_id}"
+        return self.table.spark.read.parquet(folder).first()[0] if path_exists(self.table.spark, f"{folder}/_SUCCESS") else None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        emit = new_commits(self.table, batch, self.start)
-        if not emit:
-            return
-        written = self.table._log_rows(emit).dropDuplicates()
+        self.table.refresh()  # another process may have committed since the last poll
+        commits = self.table.delta_commits(self.start, after=self._position(batch_id - 1) or 0)
+        upto = self._position(batch_id)
+        if upto is None:
+            upto = max(commits, default=self._position(batch_id - 1) or 0)
+            position = self.table.spark.createDataFrame([(upto,)], "upto long")
+            position.coalesce(1).write.mode("overwrite").parquet(f"{self.positions}/{batch_id}")
+        commits = [c for c in commits if c <= upto]
+        if commits:
+            self.apply(commits, batch_id)
+
+
+def emit_commits(table: LakeTable, out: str) -> Callable[[list[int], int], None]:
+    """Write the rows of each commit to its own folder below ``out``."""
+
+    def apply(commits: list[int], batch_id: int) -> None:
         # One write per poll; replacing only the emitted commits' folders keeps
         # a replayed poll from emitting a commit twice.
-        written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "_commit"
-        ).parquet(self.out)
+        rows = table._log_rows(commits).dropDuplicates()
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_commit").parquet(out)
 
+    return apply
 
-class CommitUpserter:
-    """``foreachBatch`` sink applying each newly completed commit to another table.
+
+def upsert_commits(source: LakeTable, target: LakeTable, checkpoint: str) -> Callable[[list[int], int], None]:
+    """Apply each commit's rows to another table.
 
     The target's ``written_by`` column takes the commit's number.  A replayed
     poll is one that the target has committed already, so it is skipped.
     """
 
-    def __init__(self, source: LakeTable, target: LakeTable, checkpoint: str, start: int | str = 0):
-        self.source = source
-        self.target = target
-        self.checkpoint = checkpoint
-        self.start = start
+    def apply(commits: list[int], batch_id: int) -> None:
+        rows = source._log_rows(commits).withColumnRenamed("_commit", "written_by")
+        target.upsert(rows, checkpoint_stream_id(source.spark, checkpoint), batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        commits = new_commits(self.source, batch, self.start)
-        if commits:
-            rows = self.source._log_rows(commits).withColumnRenamed("_commit", "written_by")
-            self.target.upsert(rows, checkpoint_stream_id(self.source.spark, self.checkpoint), batch_id)
+    return apply
 
 
 def follow_commits(
     table: LakeTable,
-    sink: Callable[[DataFrame, int], None],
+    apply: Callable[[list[int], int], None],
     checkpoint: str,
+    start: int | str = 0,
     interval: str = POLL_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Hand the timeline records that appear in ``table`` to ``sink``, poll by poll."""
-    commits = table.spark.readStream.schema(TIMELINE_SCHEMA).parquet(f"{table.timeline_dir}/*")
-    return start_ingest(commits, sink, checkpoint, interval=interval, available_now=available_now)
+    """Hand the commits that appear in ``table`` from ``start`` on to ``apply``, poll by poll."""
+    records = table.spark.readStream.schema(TIMELINE_SCHEMA).parquet(f"{table.timeline_dir}/*")
+    sink = CommitFollower(table, apply, checkpoint, start)
+    return start_ingest(records, sink, checkpoint, interval=interval, available_now=available_now)
 
 
 def follow_table(
@@ -108,7 +100,7 @@ def follow_table(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start following ``table``; emitted rows land under ``out/_commit=<n>``."""
-    return follow_commits(table, CommitEmitter(table, out, start), checkpoint, interval, available_now)
+    return follow_commits(table, emit_commits(table, out), checkpoint, start, interval, available_now)
 
 
 def read_emitted(spark: SparkSession, table: LakeTable, out: str) -> DataFrame:

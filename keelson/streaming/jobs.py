@@ -433,7 +433,7 @@ def table_follow_upsert(spark: SparkSession, tables_dir: str, start: str = FOLLO
     is the commit of the followed table that wrote the row.
     """
     from keelson.plans.lake_jobs import TEXT_SCHEMA, stored_table
-    from keelson.streaming.follow import CommitUpserter, follow_commits
+    from keelson.streaming.follow import follow_commits, upsert_commits
 
     (spec,) = _specs(spark, tables_dir, ["persona_mor"])
     if not spec.read_streaming:
@@ -445,8 +445,9 @@ def table_follow_upsert(spark: SparkSession, tables_dir: str, start: str = FOLLO
     checkpoint = f"{source.path}_follow_checkpoint"
     query = follow_commits(
         source,
-        CommitUpserter(source, target, checkpoint, start),
+        upsert_commits(source, target, checkpoint),
         checkpoint,
+        start,
         interval=f"{spec.check_interval_s or 4} seconds",
         available_now=True,
     )
