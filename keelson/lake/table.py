@@ -55,7 +55,7 @@ from pyspark.sql.types import (
 
 from keelson.operators import snapshot as snap
 from keelson.operators.snapshot import MergeRule
-from keelson.operators.timeline import CLEAN, COMPACTION, COMPLETED, DELTA, committed_batches
+from keelson.operators.timeline import CLEAN, COMPACTION, COMPLETED, DELTA, committed_batches, counted_commits
 
 COMMIT = "commit"  # a copy-on-write commit
 INFLIGHT = "INFLIGHT"
@@ -88,6 +88,18 @@ TIMELINE_SCHEMA = StructType(
 _WRITTEN_THIS_RUN: set[str] = set()
 
 
+# Longest list of keys that is looked up by a filter instead of a join.
+NAMED_KEYS = 256
+
+
+def any_of(column: str, values: list) -> Column:
+    """``column`` equals one of ``values``, put so that Parquet tests each value by itself."""
+    tests = [F.col(column) == F.lit(v) for v in values] or [F.lit(False)]
+    while len(tests) > 1:  # pairwise, as a long chain would nest too deeply
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) // 2 * 2 :]
+    return tests[0]
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
@@ -544,9 +556,13 @@ class LakeTable:
 
     def incremental(self, start: str | int, hidden: bool = False) -> DataFrame:
         """Current rows of keys whose winner was written at or after ``start``."""
-        out = self.snapshot(hidden=True).where(
-            F.col("_commit") >= snap.start_commit(self.commits(), start)
-        )
+        since, rows = snap.start_commit(self.commits(), start), self._timeline_rows()
+        if self.merge_on_read:
+            cols = self._columns_all()
+            stored = self.current_base(rows).select(*cols).unionByName(self.pending_changes(rows).select(*cols))
+            out = snap.changed_since(stored, since, self.rule)
+        else:
+            out = self.snapshot(hidden=True).where(F.col("_commit") >= since)
         return out if hidden else out.select(*self.columns)
 
     def commit_rows(self, start: int = 0) -> DataFrame:
@@ -616,6 +632,17 @@ class LakeTable:
             (r[0] is None, r[0]) for r in df.select(self.part).distinct().collect()
         }
 
+    def _partitions_of(self, stored: DataFrame, keys: DataFrame) -> set[tuple[bool, str | None]]:
+        """Partitions that hold any of ``keys`` now.
+
+        A short list of keys becomes a filter that Parquet answers from the
+        Bloom filters of its row groups, most of which are then never read.
+        """
+        few = [r[0] for r in keys.limit(NAMED_KEYS + 1).collect()]
+        if len(few) > NAMED_KEYS:
+            return self._distinct_partitions(stored.join(keys, self.key, "left_semi"))
+        return self._distinct_partitions(stored.where(any_of(self.key, few)))
+
     def _written_counts(self, folder: str) -> dict[tuple[bool, str | None], int]:
         """Rows per partition of a folder just written (one row per partition)."""
         try:
@@ -655,13 +682,15 @@ class LakeTable:
             touched |= set(self._versions(rows))
         else:
             keys = incoming.select(self.key).distinct()
-            touched |= self._distinct_partitions(stored.join(keys, self.key, "left_semi"))
+            touched |= self._partitions_of(stored, keys)
         if not touched:
             return []
         old = stored.where(self._partition_filter(touched))
         merged = self.rule.merge(old.unionByName(incoming.select(*self._columns_all())))
         out_dir = f"{self.base_dir}/_version={commit_id}"
-        self._writer_input(merged, self.part).write.mode("overwrite").partitionBy(self.part).parquet(out_dir)
+        writer = self._writer_input(merged, self.part).write.mode("overwrite").partitionBy(self.part)
+        writer = writer.option(f"parquet.bloom.filter.enabled#{self.key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+        writer.parquet(out_dir)
         _WRITTEN_THIS_RUN.add(out_dir)
         counts = self._written_counts(out_dir)
         return [
@@ -777,6 +806,34 @@ class LakeTable:
                     out.append((*k, v))
         return out
 
+    def removable(self) -> DataFrame:
+        """Files in this table's folder that no read needs: ``reason, pt, commit_id, file, rows``.
+
+        ``expired`` versions are those that retention gave up but another process
+        wrote; ``rolled_back`` and ``unknown`` data belongs to commits that never
+        finished or have no record, ``replayed`` data to batches committed
+        twice.  Nothing is removed; that is left to an operator.
+        """
+        commits = self.timeline()
+        entries = commits.select("commit_id", "action", "state", F.inline("partitions"))
+        removed = entries.where(F.col("action") == CLEAN).select(F.coalesce("pt", F.lit("")).alias("__pt"), F.col("version").alias("commit_id"), F.lit(True).alias("__removed"))
+        counted = counted_commits(commits).select("commit_id", F.lit(True).alias("__counted"))
+        found = self.spark.createDataFrame([], f"pt {self.schema[self.part].dataType.simpleString()}, commit_id long, file string")
+        for folder, column, schema in ((self.base_dir, "_version", self._base_schema()), (self.changes_dir, "_commit", self._changes_schema())):
+            if path_exists(self.spark, folder):
+                rows = self.spark.read.schema(schema).parquet(folder)
+                found = found.unionByName(rows.select(F.col(self.part).alias("pt"), F.col(column).alias("commit_id"), F.input_file_name().alias("file")))
+        files = found.groupBy("pt", "commit_id", "file").agg(F.count("*").alias("rows")).withColumn("__pt", F.coalesce(F.col("pt").cast("string"), F.lit("")))
+        known = files.join(commits.select("commit_id", "state"), "commit_id", "left").join(counted, "commit_id", "left").join(removed.distinct(), ["__pt", "commit_id"], "left")
+        reason = (
+            F.when(F.col("__removed") & F.col("file").contains("/_version="), "expired")
+            .when(F.col("__counted"), None)
+            .when(F.col("state").isNull(), "unknown")
+            .when(F.col("state") == COMPLETED, "replayed")
+            .otherwise("rolled_back")
+        )
+        return known.select(reason.alias("reason"), F.col("pt").cast("string").alias("pt"), "commit_id", "file", "rows").where("reason is not null")
+
     def clean(self, retain: int) -> int | None:
         """Expire base versions beyond the newest ``retain + 1`` per partition.
 

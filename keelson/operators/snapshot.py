@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.latest import OrderItem, latest_by
 from keelson.operators.timeline import DELTA, counted_commits
+from keelson.session import materialized
 
 STORED_COLUMNS = ["uuid", "name", "age", "dt", "pt"]
 
@@ -169,8 +170,20 @@ def incremental(
     Keys whose winner is older are left out, even when a later stale record
     of them exists.
     """
-    snap = snapshot(base, changes, commits, rule)
-    return snap.where(F.col("_commit") >= start_commit(commits, start))
+    return changed_since(merged_rows(base, changes, commits, rule), start_commit(commits, start), rule)
+
+
+def changed_since(rows: DataFrame, since: Column, rule: MergeRule = DEFAULT_RULE) -> DataFrame:
+    """Current rows of keys whose winner was written at or after commit ``since``.
+
+    ``rows`` are a table's rows before the merge.  Only keys with a row since
+    then can have such a winner, so the others are left out before the merge.
+    Their list is written first: Spark then knows its size, and unless it is
+    too long to broadcast, no row of another key is shuffled.
+    """
+    changed = rows.where(F.col("_commit") >= since).select(rule.key).distinct()
+    touched = rows.join(materialized(changed, "changed-keys"), rule.key, "left_semi")
+    return rule.merge(touched).where(F.col("_commit") >= since)
 
 
 def partition_range(

@@ -216,6 +216,33 @@ def retain_versions_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expired_versions(load(spark, tables_dir, "lake_base"), int(retain))
 
 
+def uncounted_log(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    """Log files of commits that no read counts, with the reason and their rows.
+
+    ``replayed`` commits finished but repeat an earlier batch, ``rolled_back``
+    ones never finished, and ``unknown`` ones aren't in the timeline.
+    """
+    counted = tl.counted_commits(commits).select(F.col("commit_id").alias("_commit"))
+    rows = changes.join(counted, "_commit", "left_anti").dropDuplicates()
+    files = rows.groupBy("pt", F.col("_commit").alias("commit_id"), F.col("_file").alias("file")).agg(F.count("*").alias("rows"))
+    state = F.col("state")
+    reason = F.when(state.isNull(), "unknown").when(state == tl.COMPLETED, "replayed").otherwise("rolled_back")
+    return files.join(commits.select("commit_id", "state"), "commit_id", "left").withColumn("reason", reason)
+
+
+def removal_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored data that no current read needs, for an operator to remove.
+
+    Expired base versions under the table's retention, and log records of
+    commits that don't count.  Compacted log records are kept for time travel.
+    """
+    st = stored_state(spark, tables_dir)
+    expired = retain_versions_plan(spark, tables_dir).select(
+        F.lit("expired").alias("reason"), "pt", F.col("_version").alias("commit_id"), F.col("_file").alias("file"), "rows"
+    )
+    return expired.unionByName(uncounted_log(st.changes, st.commits).select(*expired.columns))
+
+
 def table_define_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every declared table spec before any write."""
     return validate_specs(load(spark, tables_dir, "table_specs"))

@@ -8,7 +8,7 @@ caller can point them at a live stream or another table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS, split_decode
@@ -341,6 +341,29 @@ def approx_keys_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_label_keys(_messages(spark, tables_dir))
 
 
+def last_header(headers: Column, key: str) -> Column:
+    """Text of the last header named ``key``; NULL if there is none or it isn't UTF-8."""
+    named = F.filter(headers, lambda h: h["key"] == key)
+    return utf8_text(F.get(named, F.size(named) - 1)["value"])
+
+
+def producer_formats(messages: DataFrame, headers: DataFrame) -> DataFrame:
+    """Messages and undecodable ones per producer, schema version and number of fields."""
+    day = utc_day(F.col("timestamp"), messages.schema["timestamp"].dataType)
+    decoded = split_decode(messages.select(*POSITION, "timestamp", "value"))
+    fields = field_count(utf8_text(F.col("value"))).cast("int")
+    sent = distinct_messages(decoded.select(*POSITION, day.alias("day"), fields.alias("fields"), "is_bad"))
+    named = headers.select(*POSITION, *[last_header(F.col("headers"), k).alias(k) for k in ("producer", "schema_version")])
+    return sent.join(distinct_messages(named), POSITION, "left").groupBy("producer", "schema_version", "fields").agg(
+        F.count("*").alias("messages"), F.count_if("is_bad").alias("bad"), F.min("day").alias("first_day")
+    )
+
+
+def producer_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which producers send widened, short or undecodable records, and since when."""
+    return producer_formats(_messages(spark, tables_dir), load(spark, tables_dir, "feed_headers"))
+
+
 def error_reasons(messages: DataFrame) -> DataFrame:
     """Undecodable messages per topic partition and reason, with their offset span."""
     decoded = split_decode(messages.select(*POSITION, "value")).where(F.col("is_bad"))

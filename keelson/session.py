@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,6 +30,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/keelson/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` into the shared folder and read it back.
+
+    Its lineage ends there, and Spark knows its size when it plans a join.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Session settings these jobs are planned for on a large cluster: adaptive
 # execution sizes shuffle partitions from runtime statistics, splits skewed
 # join partitions, and picks broadcast joins only for sides measured small.
