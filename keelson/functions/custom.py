@@ -17,7 +17,7 @@ sinks: either a ``DataFrame -> DataFrame`` function of Spark expressions
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from keelson.session import materialized
+
 
 @dataclass
 class RecordDecoder:
@@ -78,6 +80,37 @@ def python_decoder(decode: Callable[[bytes | None], tuple | None], output: Struc
     return RecordDecoder(fn, output)
 
 
+def split_messages(messages: DataFrame, split: Callable[[bytes], Iterable[bytes]], value: str = "value") -> DataFrame:
+    """One row per part that ``split`` finds in each message.
+
+    ``value`` becomes the part's bytes and ``part`` its number, from 1; the
+    other columns are repeated.  ``split`` runs as a table function beside each
+    message, so parts are passed on one by one, however many there are.
+    """
+
+    class Parts:
+        def eval(self, message):
+            for number, part in enumerate(split(message), 1):
+                yield number, part
+
+    parts = F.udtf(Parts, returnType="part int, __part binary")(F.col(value).outer())
+    return messages.lateralJoin(parts).drop(value).withColumnRenamed("__part", value)
+
+
+def decode_bundles(
+    messages: DataFrame, split: Callable[[bytes], Iterable[bytes]], decoder: Callable[[DataFrame], DataFrame], quarantine: str
+) -> DataFrame:
+    """Decode messages that hold several records each, with the user's own code.
+
+    ``split`` cuts a message into records and ``decoder`` decodes each by itself,
+    so a bad one leaves its neighbours good.  Bad parts also go to the folder
+    ``quarantine`` with their raw bytes and position.
+    """
+    decoded = materialized(decoder(split_messages(messages, split)), "bundles")
+    decoded.where("is_bad").write.parquet(quarantine)
+    return decoded
+
+
 def map_rows(
     df: DataFrame, fn: Callable[[dict], dict], output: StructType | str
 ) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.lake.table import LakeTable, _escape_path_name, _sql_text
+from keelson.lake.table import LakeTable, _escape_path_name, _sql_text, newest_folder
+from keelson.session import materialized
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -293,6 +294,48 @@ def set_partitions(
     return {"add": len(adds), "relocate": len(moves), "drop": len(drops)}
 
 
+def changed_partitions(old: DataFrame, new: DataFrame, part: str) -> DataFrame:
+    """Partitions whose fingerprints differ: ``part, action, old_rows, new_rows``."""
+    was = old.select(F.col(part).alias("__was"), F.col("rows").alias("old_rows"), F.col("print").alias("__old"))
+    both = new.join(was, F.col(part).eqNullSafe(F.col("__was")), "full_outer")
+    action = F.when(F.col("__old").isNull(), "add").when(F.col("print").isNull(), "drop").when((F.col("print") != F.col("__old")) | (F.col("rows") != F.col("old_rows")), "rewrite")
+    count = lambda c, name: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(name)
+    label = F.when(F.col("print").isNull(), F.col("__was")).otherwise(F.col(part)).alias(part)
+    return both.select(label, action.alias("action"), count("old_rows", "old_rows"), count("rows", "new_rows")).where("action is not null")
+
+
+def publish_changed(spark: SparkSession, rows: DataFrame, db: str, table: str, folder: str, part: str = "pt", db_location: str | None = None) -> DataFrame:
+    """Let ``db.table`` serve ``rows``, writing only partitions that changed since the last time.
+
+    ``folder`` keeps the publications: their data, and per partition the number
+    of rows, a fingerprint of them and where they lie.  Returns the changed
+    partitions with their action (``add``, ``drop`` or ``rewrite``) and row
+    counts.  Without changes no file is written.
+    """
+    columns = [f for f in rows.schema if f.name != part] + [rows.schema[part]]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    ensure_partitioned_table(spark, db, table, ddl, part, folder, db_location)
+    # NULL and empty text, and neighbouring columns, must not hash alike.
+    values = [x for f in columns[:-1] for x in (F.col(f.name), F.col(f.name).isNull())]
+    state = f"{rows.schema[part].name} {rows.schema[part].dataType.simpleString()}, rows long, print decimal(38,0), location string"
+    new = rows.groupBy(part).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("print"))
+    last = newest_folder(spark, f"{folder}/published")
+    old = spark.read.schema(state).parquet(f"{folder}/published/{last}") if last else spark.createDataFrame([], state)
+    new = materialized(new, "fingerprints")
+    changes = changed_partitions(old, new, part)
+    found = changes.collect()  # one row per partition, like all that follows
+    if found:
+        written = [r[part] for r in found if r["action"] != "drop"]
+        target = f"{folder}/data/{last + 1}"
+        chosen = F.col(part).isin([v for v in written if v is not None]) | (F.col(part).isNull() & F.lit(None in written))
+        rows.where(chosen).hint("rebalance", part).write.partitionBy(part).parquet(target)
+        places = {r[part]: r["location"] for r in old.collect()}
+        kept = [(r[part], r["rows"], r["print"], partition_folder(target, part, r[part]) if r[part] in written else places[r[part]]) for r in new.collect()]
+        set_partitions(spark, f"{db}.{table}", part, {k[0]: k[3] for k in kept}, places)
+        spark.createDataFrame(kept, state).coalesce(1).write.parquet(f"{folder}/published/{last + 1}")
+    return spark.createDataFrame(found, changes.schema)
+
+
 def publish_rows(
     spark: SparkSession, rows: DataFrame, db: str, table: str, folder: str, part: str = "pt", db_location: str | None = None
 ) -> DataFrame:

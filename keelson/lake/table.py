@@ -125,6 +125,12 @@ def _folders(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
 
 
+def newest_folder(spark: SparkSession, path: str) -> int:
+    """The greatest number that names a completely written folder in ``path``; 0 if none."""
+    found = sorted(map(int, _folders(spark, path)), reverse=True)
+    return next((n for n in found if path_exists(spark, f"{path}/{n}/_SUCCESS")), 0)
+
+
 def _delete_path(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
@@ -382,6 +388,15 @@ class LakeTable:
             out.append(r)
         return out
 
+    def last_commit(self) -> int:
+        """Number of the newest commit, maintenance included."""
+        return max((r["commit_id"] for r in self._timeline_rows()), default=0)
+
+    def rewritten_since(self, commit: int) -> set[tuple[bool, str | None]]:
+        """Partitions that got a new base version after ``commit``."""
+        counted = [r for r in self._counted_ids(self._timeline_rows()) if r["action"] in (COMMIT, COMPACTION)]
+        return {(bool(e["is_null"]), e["pt"]) for r in counted for e in r["partitions"] or [] if e["version"] > commit}
+
     def already_committed(self, stream_id: str, batch_id: int, rows: list[Row] | None = None) -> bool:
         """True when this stream's batch is already a completed commit."""
         rows = self._timeline_rows() if rows is None else rows

@@ -8,18 +8,22 @@ and each partition is expected at ``<table path>/pt=<name>``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.codecs import RECORD_COLUMNS
-from keelson.lake.catalog import desired_partitions, partition_plan, publish_rows
+from keelson.functions.scalars import epoch_millis
+from keelson.lake.catalog import desired_partitions, partition_plan, publish_changed, publish_rows
 from keelson.plans.lake_reports import TABLE, stored_state
 from keelson.plans.topic_reports import latest_records
-from keelson.session import new_run_dir
+from keelson.session import materialized, new_run_dir
 from keelson.sources.specs import read_spec
 from keelson.sources.tables import load
 
 SYNC_DB = "lake_db"
+LAST_PUBLICATION = "2026-03-31 23:00:00"
 
 
 def _listed(catalog: DataFrame, db: str, table: str) -> DataFrame:
@@ -58,10 +62,10 @@ def catalog_sync_mor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans[0].unionByName(plans[1])
 
 
-def _newest_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _newest_text_rows(messages: DataFrame) -> DataFrame:
     """What the main ingest leaves in a table: the newest record per uuid by
     ``dt`` as text, ties to the later arrival, an empty partition as NULL."""
-    newest = latest_records(load(spark, tables_dir, "feed_messages"), "text")
+    newest = latest_records(messages, "text")
     rows = newest.select(*[F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS])
     return rows.withColumn("pt", F.when(F.col("pt") != "", F.col("pt")))
 
@@ -75,11 +79,29 @@ def catalog_sync_cow(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = read_spec(load(spark, tables_dir, "table_specs"), "persona_cow")
     db, table = spec.sync_db or SYNC_DB, spec.sync_table or spec.name
     root = new_run_dir(spark, "catalog_sync_cow")
-    rows = _newest_text_rows(spark, tables_dir)
+    rows = _newest_text_rows(load(spark, tables_dir, "feed_messages"))
     written = publish_rows(spark, rows, db, table, f"{root}/{table}", db_location=_db_location(root, db))
     return _plan(desired_partitions(written, spec.path), load(spark, tables_dir, "catalog_partitions"), db, table)
 
 
+def changed_partition_publish(spark: SparkSession, tables_dir: str, last: str = LAST_PUBLICATION) -> DataFrame:
+    """Publish the copy-on-write table's rows as of ``last``, then again with all messages.
+
+    ``last`` is a UTC time.  Returns the partitions that the second publication
+    changed; the others keep their files.
+    """
+    spec = read_spec(load(spark, tables_dir, "table_specs"), "persona_cow")
+    db, table = spec.sync_db or SYNC_DB, spec.sync_table or spec.name
+    root = new_run_dir(spark, "changed_partition_publish")
+    messages = load(spark, tables_dir, "feed_messages")
+    moment = datetime.datetime.fromisoformat(last).replace(tzinfo=datetime.timezone.utc)
+    sent = epoch_millis("timestamp", messages.schema["timestamp"].dataType)
+    for part in (messages.where(sent < int(moment.timestamp() * 1000)), messages):
+        rows = materialized(_newest_text_rows(part), "newest-rows")
+        changes = publish_changed(spark, rows, db, table, f"{root}/{table}", db_location=_db_location(root, db))
+    return changes
+
+
 def catalog_publish_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish both tables to the session catalog and read each back by name.
 
@@ -91,7 +113,7 @@ def catalog_publish_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     served = {
         f"{TABLE}_ro": st.read_optimized(),
         f"{TABLE}_rt": st.snapshot(),
-        "persona_cow": _newest_text_rows(spark, tables_dir),
+        "persona_cow": _newest_text_rows(load(spark, tables_dir, "feed_messages")),
     }
     found = []
     for name, rows in served.items():

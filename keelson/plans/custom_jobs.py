@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from keelson.functions.codecs import RECORD_COLUMNS
-from keelson.functions.custom import map_rows, python_decoder
+from keelson.functions.custom import decode_bundles, map_rows, python_decoder
+from keelson.session import new_run_dir
 from keelson.sources.tables import load
 from keelson.sources.topic import POSITION, distinct_messages, good_records
 
@@ -68,6 +69,21 @@ def custom_decoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(*POSITION, *RECORD_COLUMNS, "is_bad")
 
 
+def decode_line_bundles(bundles: DataFrame) -> DataFrame:
+    """Records of bundled messages, one per line, with the user's splitter and decoder.
+
+    Takes ``partition, bundle, value``; parts are numbered from 1 within their
+    bundle, empty ones included.
+    """
+
+    def lines(value):
+        return bytes(value or b"").split(b"\n")
+
+    quarantine = f"{new_run_dir(bundles.sparkSession, 'bundles')}/quarantine"
+    decoded = decode_bundles(bundles, lines, comma_record_decoder(), quarantine)
+    return decoded.select("partition", "bundle", "part", *RECORD_COLUMNS, "is_bad")
+
+
 def custom_row_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records passed through a user's one-to-one row transform."""
     good = good_records(load(spark, tables_dir, "feed_messages")).select(*RECORD_COLUMNS)

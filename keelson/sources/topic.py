@@ -45,6 +45,9 @@ MESSAGE_SCHEMA = StructType(
 )
 POSITION = ["partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
+# Most that one micro-batch takes from a backlog.
+MOST_OFFSETS = 500_000_000
+MOST_BYTES = 64 << 30
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -82,11 +85,13 @@ def topic_stream(
     this is Spark's Kafka source starting at ``earliest``; the consumed
     position lives in the query's checkpoint, so a restart resumes where the
     last committed batch ended.  Otherwise ``path`` is a folder (or one file)
-    of Parquet message files, read as a file stream.
+    of Parquet message files, read as a file stream.  A backlog is cut into
+    batches of ``MOST_OFFSETS`` messages or ``MOST_BYTES``, unless the options
+    or ``max_files_per_trigger`` say otherwise.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        for k, v in kafka_options.items():
+        for k, v in {"maxOffsetsPerTrigger": str(MOST_OFFSETS), **kafka_options}.items():
             reader = reader.option(k, v)
         return reader.load()
     if path is None:
@@ -94,6 +99,8 @@ def topic_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MOST_BYTES)
     if not _is_dir(spark, path):
         # A single file: stream its folder, restricted to that file name.
         folder, name = posixpath.split(path.rstrip("/"))

@@ -3,17 +3,19 @@
 One streaming query reads the topic and hands every micro-batch to
 :class:`IngestSink` through ``foreachBatch``.  Per batch the sink
 
-1. drops verbatim redeliveries inside the batch (copies across batches are
-   harmless: the per-key merge is idempotent),
-2. decodes the messages once and caches the result,
+1. decodes the messages once, drops verbatim redeliveries inside the batch
+   (copies across batches are harmless: the per-key merge is idempotent),
+2. caches the records, with the raw bytes of undecodable messages only,
 3. writes undecodable messages, with their position and raw bytes, to the
    quarantine (one folder per stream and batch, overwritten on replay),
 4. optionally prints every decoded record from the tasks that hold it,
 5. upserts each target table with its own projection; each target skips a
    batch it already committed, so a replayed batch after a restart changes
    nothing, and a failure between two targets is repaired by the replay,
-6. publishes each target to the catalog, and
-7. records the consumed positions of the consumer group.
+6. publishes each target to the catalog,
+7. with ``together``, records which commits of the targets belong together, so
+   that readers of :func:`read_together` find a batch in all of them or none, and
+8. records the consumed positions of the consumer group.
 
 The source position lives in the query's checkpoint, so the stream resumes
 after the last committed batch with neither loss nor duplicates.
@@ -32,7 +34,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 
 from keelson.functions.codecs import RECORD_COLUMNS
 from keelson.lake.catalog import CatalogSync
-from keelson.lake.table import LakeTable
+from keelson.lake.table import LakeTable, newest_folder
 from keelson.streaming.console import print_rows
 from keelson.sources.topic import POSITION
 
@@ -143,6 +145,29 @@ def as_select(query: str) -> Callable[[DataFrame], DataFrame]:
     return conform
 
 
+def record_together(tables: Sequence[LakeTable], folder: str) -> None:
+    """Note the commits at which ``tables`` hold the same batches.
+
+    Records are numbered by the first table's commits, which always rise.
+    """
+    commits = [(t.name, t.last_commit()) for t in tables]
+    record = tables[0].spark.createDataFrame(commits, "table_name string, commit_id long")
+    record.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{commits[0][1]}")
+
+
+def read_together(tables: Sequence[LakeTable], folder: str) -> list[DataFrame]:
+    """Snapshots of ``tables`` that hold the same batches.
+
+    A table may be one batch ahead while the others are written or after a
+    stop; it is then read as it stood before, which needs one retained version.
+    """
+    newest = newest_folder(tables[0].spark, folder)
+    if not newest:
+        return [t.snapshot().limit(0) for t in tables]
+    commits = {r["table_name"]: r["commit_id"] for r in tables[0].spark.read.parquet(f"{folder}/{newest}").collect()}
+    return [t.snapshot(upto=commits[t.name]) for t in tables]
+
+
 @dataclass
 class IngestSink:
     """The ``foreachBatch`` function of an ingest stream.
@@ -159,6 +184,7 @@ class IngestSink:
     positions: str | None = None
     group_id: str | None = None
     check_keys: bool = False
+    together: str | None = None
     _stream_id: str | None = field(default=None, repr=False)
 
     def stream_id(self, spark: SparkSession) -> str:
@@ -169,7 +195,10 @@ class IngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sid = self.stream_id(spark)
-        decoded = self.decoder(batch.dropDuplicates(POSITION)).persist()
+        decoded = self.decoder(batch)
+        if not self.check_keys:  # which may still quarantine a decoded record
+            decoded = decoded.withColumn("value", F.when(F.col("is_bad"), F.col("value")))
+        decoded = decoded.dropDuplicates(POSITION).persist()
         try:
             if self.quarantine:
                 bad = decoded.where(F.col("is_bad")).select(
@@ -188,8 +217,10 @@ class IngestSink:
                 # Also after a replayed batch: a stop may have come between its commit and this.
                 if target.catalog is not None:
                     target.catalog.sync()
+            if self.together:
+                record_together([t.table for t in self.targets], self.together)
             if self.positions:
-                self._commit_positions(batch, f"{sid}-{batch_id}")
+                self._commit_positions(decoded, f"{sid}-{batch_id}")
         finally:
             decoded.unpersist()
 

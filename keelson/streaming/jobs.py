@@ -26,7 +26,9 @@ from keelson.session import new_run_dir
 from keelson.sources.specs import TableSpec, read_spec
 from keelson.sources.tables import load, table_path
 from keelson.sources.topic import POSITION, topic_stream
+from keelson.streaming.changelog import ChangeLog
 from keelson.streaming.console import print_rows
+from keelson.streaming.counts import LiveCounts
 from keelson.streaming.replay import replay_quarantine
 from keelson.streaming.ingest import (
     IngestSink,
@@ -34,6 +36,8 @@ from keelson.streaming.ingest import (
     as_query,
     as_select,
     as_text_record,
+    as_typed_record,
+    read_together,
     start_ingest,
 )
 
@@ -41,6 +45,8 @@ from keelson.streaming.ingest import (
 STREAM_INTERVAL = "60 seconds"
 SQL_INTERVAL = "2 seconds"
 INGEST_GROUP = "persona-ingest"
+# How long a printed message is remembered, so that a copy isn't printed again.
+REPEAT_LIMIT = "7 days"
 LOCATED_INSERT = "SELECT id, name, age, ts, loc, _ts, _part, _off FROM {records}"
 TYPED_INSERT = "SELECT uuid, name, age, dt, pt, _ts, _part, _off FROM {records}"
 
@@ -102,6 +108,7 @@ def start_spec_ingest(
     retain_default: int | None = None,
     optional: StructField | None = None,
     check_keys: bool = False,
+    together: bool = False,
 ) -> tuple[list[LakeTable], StreamingQuery]:
     """Start an ingest stream into the tables ``specs`` declare, under ``root``.
 
@@ -133,6 +140,7 @@ def start_spec_ingest(
         positions=f"{root}/consumer_offsets" if group_id else None,
         group_id=group_id,
         check_keys=check_keys,
+        together=f"{root}/together" if together else None,
     )
     query = start_ingest(
         stream, sink, checkpoint, interval=interval, available_now=available_now, query_name=job
@@ -214,6 +222,58 @@ def fanout_stream_ingest(
     )
 
 
+def atomic_fanout_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One stream into two tables of different structure that readers may join.
+
+    ``persona_mor`` keeps each person's newest record and ``persona_typed_cow``
+    the last to arrive.  Both are read at commits that hold the same batches.
+    """
+    root = new_run_dir(spark, "atomic_fanout_ingest")
+    tables = _run(
+        spark,
+        tables_dir,
+        "atomic_fanout_ingest",
+        split_decode,
+        [as_text_record(), as_typed_record(RECORD_COLUMNS)],
+        ["persona_mor", "persona_typed_cow"],
+        max_files_per_trigger=max_files_per_trigger,
+        root=root,
+        together=True,
+    )
+    newest, last = read_together(tables, f"{root}/together")
+    return newest.join(last.select("uuid", *[F.col(c).alias(f"last_{c}") for c in RECORD_COLUMNS[1:]]), "uuid")
+
+
+def upsert_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A change log of the topic: what each record did to its person's row.
+
+    Late records are printed with the batch that brings them.
+    """
+    root = new_run_dir(spark, "upsert_changelog_stream")
+    stream = topic_stream(spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger)
+    log = ChangeLog(spark, f"{root}/changes", f"{root}/_checkpoints/changes")
+    start_ingest(stream, log, log.checkpoint, interval=STREAM_INTERVAL, available_now=True).awaitTermination()
+    return log.read().select(*POSITION, "change", *RECORD_COLUMNS, *[f"old_{c}" for c in RECORD_COLUMNS[1:]])
+
+
+def live_person_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Persons per day label and age, counted anew after every batch where rows changed."""
+    root = new_run_dir(spark, "live_person_counts")
+    (spec,) = _specs(spark, tables_dir, ["persona_cow"])
+    table = spec_table(spark, spec, root).reopened()
+    counts = LiveCounts(table, f"{root}/person_counts", ["age"])
+    checkpoint = f"{root}/_checkpoints/counts"
+    ingest = IngestSink(split_decode, [Target(table, as_text_record())], checkpoint, quarantine=f"{root}/quarantine")
+
+    def ingest_and_count(batch: DataFrame, batch_id: int) -> None:
+        ingest(batch, batch_id)
+        counts.refresh()
+
+    stream = topic_stream(spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger)
+    start_ingest(stream, ingest_and_count, checkpoint, interval=STREAM_INTERVAL, available_now=True).awaitTermination()
+    return counts.read().select("pt", F.col("age").cast("int").alias("age"), "persons")
+
+
 def text_mor_stream_ingest(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -384,26 +444,36 @@ class _PrintSink:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        good = split_decode(batch.dropDuplicates(POSITION)).where(~F.col("is_bad"))
+        good = split_decode(batch).where(~F.col("is_bad"))
         rows = good.select(*POSITION, *RECORD_COLUMNS)
         print_rows(rows)
         rows.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
 
 
-def console_stream_print(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print the topic's decoded records as they pass; no table is written.
+def once_within(stream: DataFrame, limit: str = REPEAT_LIMIT) -> DataFrame:
+    """The stream's messages without copies delivered again in a later batch.
+
+    Positions are remembered for ``limit`` of broker time.  A message that comes
+    more than that behind the newest one is taken for a copy and left out.
+    """
+    timed = stream.withColumn("__sent", F.col("timestamp").cast("timestamp")).withWatermark("__sent", limit)
+    return timed.dropDuplicatesWithinWatermark(POSITION).drop("__sent")
+
+
+def console_stream_print(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Print the topic's decoded records once as they pass; no table is written.
 
     Returns the records printed, one per message position.
     """
     root = new_run_dir(spark, "console_stream_print")
     out = f"{root}/printed"
-    stream = topic_stream(spark, table_path(tables_dir, "feed_messages"))
+    stream = once_within(topic_stream(spark, table_path(tables_dir, "feed_messages"), max_files_per_trigger=max_files_per_trigger))
     query = start_ingest(
         stream, _PrintSink(out), f"{root}/_checkpoints/console", interval=STREAM_INTERVAL, available_now=True
     )
     query.awaitTermination()
     schema = "partition INT, offset BIGINT, uuid STRING, name STRING, age INT, dt BIGINT, pt STRING, batch INT"
-    return spark.read.schema(schema).parquet(out).drop("batch").dropDuplicates(POSITION)
+    return spark.read.schema(schema).parquet(out).drop("batch")
 
 
 def streaming_table_read(spark: SparkSession, tables_dir: str, start: int | str = 0) -> DataFrame:

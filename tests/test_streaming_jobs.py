@@ -96,6 +96,14 @@ def test_console_stream_print(spark, odd):
     assert collect(jobs.console_stream_print(spark, odd)) == want
 
 
+def test_copies_in_a_later_batch_are_not_printed(spark, odd, tmp_path):
+    messages = spark.read.parquet(f"{odd}/feed_messages.parquet").limit(200).coalesce(1)
+    for _ in range(2):  # the same messages again, in a second file
+        messages.write.mode("append").parquet(f"{tmp_path}/feed_messages.parquet")
+    printed = jobs.console_stream_print(spark, str(tmp_path), max_files_per_trigger=1)
+    assert 0 < printed.count() == printed.select("partition", "offset").distinct().count()
+
+
 def test_streaming_table_read(spark, odd):
     ok = brute.counted(odd)
     rows = {
