@@ -8,8 +8,9 @@ hold every pair that shares a bucket.
 
 Inside such a component every document is compared with its centre, the member
 that shares the most buckets.  Only documents that aren't near the centre are
-compared with all members, in blocks, so no link is lost to the star shape and
-a large group of copies stays linear.  Documents with equal shingle sets are
+compared further, in blocks, with the members that share one of their rarest
+shingles, so no link is lost to the star shape, a large group of copies stays
+linear, and documents with a common template aren't compared pair by pair.  Documents with equal shingle sets are
 sketched and compared once.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
@@ -160,6 +161,25 @@ def _link_blocks(percent: int):
     return run
 
 
+def _by_rare_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """Deal the members of clusters with far documents into clusters that may hold links.
+
+    Two sets that share enough also share one of their rarest shingles: of a set
+    of n, those that remain if ``percent`` of n are taken away, and one more.
+    Documents that only share a template have rare shingles of their own, so
+    they are compared with nothing.
+    """
+    open_ones = members.where("not near").select("cluster").distinct()
+    sets = members.join(open_ones, "cluster", "left_semi").select("id", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = sets.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    rank = F.row_number().over(Window.partitionBy("id", "text").orderBy("seen", "shingle"))
+    ranked = sets.join(common, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(1))).withColumn("rank", rank)
+    rare = stored(ranked.where((F.col("seen") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).select("id", "shingle"), "rare-shingles")
+    stars = rare.groupBy("shingle").agg(F.min("id").alias("star"))
+    groups = components(rare.join(stars, "shingle").select(F.col("id").alias("a"), F.col("star").alias("b")))
+    return members.drop("cluster").join(groups.withColumnRenamed("component", "cluster"), "id")
+
+
 def _far_links(members: DataFrame, percent: int) -> DataFrame:
     """Links of documents that aren't near their centre, found in blocks of a cluster."""
     far = members.where("not near").select("cluster", "id", "shingles")
@@ -203,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged = stored(judged, "near-centre")
     links = judged.where("near").select(F.col("id").alias("a"), F.col("centre").alias("b"))
     if judged.where("not near").limit(1).count():
-        links = links.union(_far_links(members.join(judged.select("id", "near"), "id"), percent))
+        links = links.union(_far_links(_by_rare_shingles(members.join(judged.select("id", "near"), "id"), percent), percent))
 
     groups = sets.select("whole", "id").join(components(links), "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     return sketches.join(groups, "whole", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))

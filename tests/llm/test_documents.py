@@ -70,6 +70,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert [found[k] for k in range(len(texts))] == brute_groups(texts, 3, 92)
 
 
+def test_documents_of_one_template_are_not_compared(spark):
+    # Made-up letters: a common text, then words of their own; the last two are near.
+    common = [f"t{k}" for k in range(90)]
+    own = [[f"d{doc}w{k}" for k in range(40)] for doc in range(60)]
+    texts = [" ".join([*common, *words]) for words in own] + [" ".join([*common, *own[-1][:-1], "other"])]
+    sets = [list(x.view("int64").tolist()) for x in near_dedup.shingle_sets(pa.array(texts), 3)]
+    members = spark.createDataFrame([(k, 0, False, s) for k, s in enumerate(sets)], "id long, cluster long, near boolean, shingles array<long>")
+    assert {r["id"] for r in near_dedup._by_rare_shingles(members, 85).collect()} == {59, 60}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r["component"] for r in near_dedup.near_duplicates(df, size=3, percent=85).collect()}
+    assert found == {k: min(k, 59) for k in range(61)}
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).count() == 0
