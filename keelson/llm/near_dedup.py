@@ -170,7 +170,9 @@ def _by_rare_shingles(members: DataFrame, percent: int) -> DataFrame:
     they are compared with nothing.
     """
     open_ones = members.where("not near").select("cluster").distinct()
-    sets = members.join(open_ones, "cluster", "left_semi").select("id", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # Each set is hashed here, not once per shingle.
+    hashed = members.join(open_ones, "cluster", "left_semi").select("id", "shingles", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"))
+    sets = hashed.select("id", "text", "n", F.explode("shingles").alias("shingle"))
     common = sets.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
     rank = F.row_number().over(Window.partitionBy("id", "text").orderBy("seen", "shingle"))
     ranked = sets.join(common, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(1))).withColumn("rank", rank)
