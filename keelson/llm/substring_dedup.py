@@ -31,7 +31,7 @@ from keelson.llm.words import Words, runs_of_words, slices, split_words, text_by
 
 TRIPLE = 3
 BUCKET_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _PACKED = "bucket long, ids binary, tags binary, firsts binary, sizes binary, text binary"
 _CUTS = "id long, tag long, first int, many int"
 _ID, _TAG, _COVERED = "_repeats_id", "_repeats_tag", "_repeats_covered"
