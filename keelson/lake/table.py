@@ -17,6 +17,9 @@ Spark:
     counts.  A crash between the data and the record leaves files that no reader
     looks at; the retry takes the next number, and :meth:`LakeTable.removable`
     lists what was left.
+``adopted/<n>/``
+    Names files that stand in for the table's own up to some commit: those of
+    a taken-over table, or the copy in ``purged/<n>/`` without purged keys.
 ``summary/<n>/``
     Stands in for the records of commits up to ``n``: which batches were
     committed (``batches``), what reads and writes still need (``state``) and,
@@ -56,6 +59,7 @@ from pyspark.sql.types import (
 from keelson.operators import snapshot as snap
 from keelson.operators.snapshot import MergeRule
 from keelson.operators.timeline import CLEAN, COMPACTION, COMPLETED, DELTA, committed_batches, counted_commits
+from keelson.session import materialized
 
 COMMIT = "commit"  # a copy-on-write commit
 INFLIGHT = "INFLIGHT"
@@ -167,13 +171,29 @@ class LakeTable:
     inherited_base: DataFrame | None = field(default=None, repr=False, compare=False)
     inherited_changes: DataFrame | None = field(default=None, repr=False, compare=False)
     inherited_upto: int = 0
+    # Whether each key lies in one current partition of those files.
+    inherited_unique: bool = False
 
     def __post_init__(self) -> None:
-        if self.inherited_base is None and path_exists(self.spark, f"{self.path}/adopted/_SUCCESS"):
-            files = self.spark.read.parquet(f"{self.path}/adopted").first()
+        if self.inherited_base is None:
+            self._read_inherited()
+
+    def _read_inherited(self) -> None:
+        """Read the files that the newest takeover or purge names, if there was one."""
+        number = newest_folder(self.spark, f"{self.path}/adopted")
+        if number:
+            files = self.spark.read.parquet(f"{self.path}/adopted/{number}").first()
             self.inherited_base = self.spark.read.parquet(files["base"])
             self.inherited_changes = self.spark.read.parquet(files["changes"])
-            self.inherited_upto = files["upto"]
+            self.inherited_upto, self.inherited_unique = files["upto"], files["unique"]
+
+    def _inherit(self, base_path: str, changes_path: str, upto: int, unique: bool) -> None:
+        """From now on, read everything up to commit ``upto`` from the given files."""
+        number = newest_folder(self.spark, f"{self.path}/adopted") + 1
+        files = self.spark.createDataFrame([(base_path, changes_path, upto, unique)], "base string, changes string, upto long, unique boolean")
+        files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/adopted/{number}")
+        self._read_inherited()
+        self.refresh()
 
     # ------------------------------------------------------------------ paths
 
@@ -535,7 +555,7 @@ class LakeTable:
         may list a moved key in two partitions, and rewriting each of them on
         its own keeps both rows.
         """
-        return self.inherited_upto == 0
+        return self.inherited_upto == 0 or self.inherited_unique
 
     def snapshot(self, upto: int | None = None, hidden: bool = False) -> DataFrame:
         """Current row per key (merge-on-read: base merged with pending changes).
@@ -761,6 +781,7 @@ class LakeTable:
             out_dir = f"{self.changes_dir}/_commit={commit_id}"
             data = self._writer_input(prepared.drop("_commit"), None)
             data.write.mode("overwrite").parquet(out_dir)
+            _WRITTEN_THIS_RUN.add(out_dir)
             counts = self._written_counts(out_dir)
             entries = [
                 {"pt": n, "is_null": is_null, "rows": c, "version": None}
@@ -827,7 +848,8 @@ class LakeTable:
         ``expired`` versions are those that retention gave up but another process
         wrote; ``rolled_back`` and ``unknown`` data belongs to commits that never
         finished or have no record, ``replayed`` data to batches committed
-        twice.  Nothing is removed; that is left to an operator.
+        twice.  ``purged`` files were replaced when persons were purged, whose
+        rows they still hold.  Nothing is removed; that is left to an operator.
         """
         commits = self.timeline()
         entries = commits.select("commit_id", "action", "state", F.inline("partitions"))
@@ -841,7 +863,8 @@ class LakeTable:
         files = found.groupBy("pt", "commit_id", "file").agg(F.count("*").alias("rows")).withColumn("__pt", F.coalesce(F.col("pt").cast("string"), F.lit("")))
         known = files.join(commits.select("commit_id", "state"), "commit_id", "left").join(counted, "commit_id", "left").join(removed.distinct(), ["__pt", "commit_id"], "left")
         reason = (
-            F.when(F.col("__removed") & F.col("file").contains("/_version="), "expired")
+            F.when(F.col("commit_id") <= self.inherited_upto, "purged")
+            .when(F.col("__removed") & F.col("file").contains("/_version="), "expired")
             .when(F.col("__counted"), None)
             .when(F.col("state").isNull(), "unknown")
             .when(F.col("state") == COMPLETED, "replayed")
@@ -871,6 +894,54 @@ class LakeTable:
                 _delete_path(self.spark, f"{folder}/{self.part}={value}")
         return commit_id
 
+    def _stored_rows(self, log: bool) -> DataFrame:
+        """All base or log rows, of every version and commit, also those that no read counts."""
+        folder, number, schema, inherited = (
+            (self.changes_dir, "_commit", self._changes_schema(), self.inherited_changes)
+            if log
+            else (self.base_dir, "_version", self._base_schema(), self.inherited_base)
+        )
+        rows = self._empty(schema)
+        if path_exists(self.spark, folder):
+            rows = self.spark.read.schema(schema).parquet(folder).where(F.col(number) > self.inherited_upto)
+        if inherited is None:
+            return rows
+        types = {f.name: f.dataType for f in schema}
+        old = inherited.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in inherited.columns])
+        return old.unionByName(rows, allowMissingColumns=True)
+
+    def purge_inactive(self, start: str | int) -> DataFrame:
+        """Remove for good every key that no commit has written since ``start``.
+
+        ``start`` is a commit number or an instant, as for :meth:`incremental`.
+        Returns the purged keys with ``last_commit, base_rows, log_rows``.
+
+        All versions and log records are copied without these keys' rows, and
+        the table reads the copy from then on, time travel included.  Until the
+        copy is complete, it reads the old files.  Those written by this process
+        are then deleted; :meth:`removable` lists the others, and files of a
+        taken-over table stay with their owner.  A catalog that serves the table
+        still holds the old rows until the table is fully compacted and synced.
+        """
+        wide = self.reopened()
+        base, log = wide._stored_rows(log=False), wide._stored_rows(log=True)
+        # Written first: the list decides what is removed, so it must not change while rows are copied.
+        gone = materialized(snap.inactive_keys(base, log, self.commits(), start, self.rule), "inactive-keys")
+        if gone.isEmpty():
+            return gone
+        copy = f"{self.path}/purged/{newest_folder(self.spark, f'{self.path}/adopted') + 1}"
+        for name, number, rows in (("base", "_version", base), ("changes", "_commit", log)):
+            kept = rows.join(gone.select(self.key), self.key, "left_anti")
+            # In order of commits, so that reads skip the row groups of others.
+            kept.sortWithinPartitions(number).write.mode("overwrite").parquet(f"{copy}/{name}")
+        self._inherit(f"{copy}/base", f"{copy}/changes", self.last_commit(), self._base_is_unique(self._timeline_rows()))
+        outdated = [p for p in _WRITTEN_THIS_RUN if p.startswith((f"{self.base_dir}/", f"{self.changes_dir}/", f"{self.path}/purged/"))]
+        for path in outdated:
+            _delete_path(self.spark, path)
+            _WRITTEN_THIS_RUN.discard(path)
+        _WRITTEN_THIS_RUN.add(copy)
+        return gone
+
     def with_column(self, name: str, data_type: DataType) -> "LakeTable":
         """The table widened by one column; rows written before read it as NULL.
 
@@ -930,14 +1001,8 @@ class LakeTable:
         self.spark.createDataFrame(records, TIMELINE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.timeline_dir}/adopted"
         )
-        self.inherited_base = base
-        self.inherited_changes = changes
-        self.inherited_upto = max(
-            [r["commit_id"] for r in records] + list(per_version) + list(per_commit) + [0]
-        )
-        files = self.spark.createDataFrame([(base_path, changes_path, self.inherited_upto)], "base string, changes string, upto long")
-        files.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/adopted")
-        self.refresh()
+        upto = max([r["commit_id"] for r in records] + list(per_version) + list(per_commit) + [0])
+        self._inherit(base_path, changes_path, upto, unique=False)
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -186,6 +186,25 @@ def changed_since(rows: DataFrame, since: Column, rule: MergeRule = DEFAULT_RULE
     return rule.merge(touched).where(F.col("_commit") >= since)
 
 
+def inactive_keys(base: DataFrame, changes: DataFrame, commits: DataFrame, start: str | int, rule: MergeRule = DEFAULT_RULE) -> DataFrame:
+    """Keys that no commit has written since ``start``, with what is stored of them.
+
+    ``base`` and ``changes`` hold the rows of all versions and commits.  Returns
+    the key, ``last_commit`` (the last counted one that wrote the key, even if
+    its row lost the merge), ``base_rows`` and ``log_rows`` (redelivered copies
+    count once).  A key found only in uncounted commits has no last commit and
+    isn't returned; nor is any key if no commit is at or after ``start``.
+    """
+    counted = counted_commits(commits).select(F.col("commit_id").alias("_commit"), F.lit(True).alias("counts"))
+    log = changes.select(rule.key, *rule.hidden).distinct().join(counted, "_commit", "left")
+    rows = base.select(rule.key, F.col("_commit").alias("written"), F.lit(1).alias("in_base"))
+    rows = rows.unionByName(log.select(rule.key, F.when(F.col("counts"), F.col("_commit")).alias("written"), F.lit(0).alias("in_base")))
+    stored = rows.groupBy(rule.key).agg(
+        F.max("written").alias("last_commit"), F.sum("in_base").alias("base_rows"), F.sum(1 - F.col("in_base")).alias("log_rows")
+    )
+    return stored.where(F.col("last_commit") < start_commit(commits, start))
+
+
 def partition_range(
     snap: DataFrame, low: str, high: str, rule: MergeRule = DEFAULT_RULE
 ) -> DataFrame:
