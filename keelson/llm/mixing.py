@@ -54,17 +54,22 @@ def mix(docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id", tex
     (its source's target in words) and ``mix_copies``; columns of these names in
     the input are replaced, all others are returned unchanged.  A null source is
     one source, the last.  A source without words has target 0 and no copies.
-    Rows with equal ids are separate documents.
+    Rows with equal ids are separate documents, told apart by their texts.
     """
-    source = F.col(source_col).cast("string")
-    rows = docs.drop(*[c for c in docs.columns if c in _RESULT]).withColumns(
-        {
+    source, text = docs[source_col].cast("string"), docs[text_col]
+    # Under other names meanwhile, as the input's columns may have any.
+    given = {f"given_{k}": c for k, c in enumerate(c for c in docs.columns if c not in _RESULT)}
+    rows = docs.select(
+        *[docs[c].alias(name) for name, c in given.items()],
+        *[value.alias(name) for name, value in {
+            "mix_id": docs[id_col],
+            "mix_text": F.xxhash64(text),
             "mix_key": F.concat(F.when(source.isNull(), "1").otherwise("0"), F.coalesce(source, F.lit(""))),
-            "mix_size": F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long"),
-        }
+            "mix_size": F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long"),
+        }.items()],
     )
     parts = math.isqrt(docs.count()) // 32 + 1
-    rows = rows.withColumns({"mix_class": F.floor(F.log2(F.col("mix_size") + 1) * 8), "mix_part": F.pmod(F.xxhash64(F.col(id_col)), F.lit(parts))})
+    rows = rows.withColumns({"mix_class": F.floor(F.log2(F.col("mix_size") + 1) * 8), "mix_part": F.pmod(F.xxhash64("mix_id"), F.lit(parts))})
     cell = ["mix_key", "mix_class", "mix_part"]
     cells = stored(rows.groupBy(*cell).agg(F.count("*").alias("n"), F.sum("mix_size").alias("size")), "mix-cells")
     goals = targets(cells.groupBy("mix_key").agg(F.sum("size").alias("mix_source_size")), weights, most_times)
@@ -72,10 +77,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id", tex
     so_far = Window.partitionBy("mix_key").orderBy("mix_class", "mix_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.withColumn("mix_before", F.coalesce(F.sum("n").over(so_far), F.lit(0))).drop("n", "size")
     starts = starts.join(goals, "mix_key").withColumns({"mix_chance": chance, "mix_offset": F.pmod(F.xxhash64("mix_key", F.lit(seed)), F.lit(UNIT))})
-    place = F.col("mix_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("mix_size", id_col))
+    place = F.col("mix_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("mix_size", "mix_id", "mix_text"))
     total = F.col("mix_offset") + place * F.col("mix_chance")
     copies = F.floor(total / F.lit(UNIT)) - F.floor((total - F.col("mix_chance")) / F.lit(UNIT))
-    return rows.join(starts, cell).withColumn("mix_copies", copies.cast("long")).drop(*cell, "mix_before", "mix_chance", "mix_offset")
+    mixed = rows.join(starts, cell).withColumn("mix_copies", copies.cast("long"))
+    return mixed.select(*[F.col(name).alias(c) for name, c in given.items()], *_RESULT)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], **options) -> DataFrame:

@@ -11,7 +11,9 @@ window.  Equal windows have equal minimisers and meet in one bucket, where
 sorting them finds the smallest id of each.  Windows repeated within one slice
 of the input are settled before the shuffle, so a passage copied into a third
 of all documents reaches its bucket once per slice, not once per document.
-The number of buckets follows the corpus size, which bounds a bucket's memory.
+The number of buckets follows the corpus size.  Triples that many documents hold
+rank behind all others, so that the windows around a common phrase go by the
+rarer words beside it, to many buckets, instead of all meeting in one.
 """
 
 from __future__ import annotations
@@ -27,10 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.llm.words import Words, runs_of_words, slices, split_words, text_bytes
+from keelson.llm.words import Words, distinct, runs_of_words, slices, split_words, text_bytes
 
 TRIPLE = 3
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
+SAMPLED = 4_000
+COMMON = 8  # sampled documents that hold a common triple
 SLICE_BYTES = 4 << 20
 _PACKED = "bucket long, ids binary, tags binary, firsts binary, sizes binary, text binary"
 _CUTS = "id long, tag long, first int, many int"
@@ -90,7 +94,40 @@ def _stretches(firsts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.nd
     return heads, np.diff(np.append(heads, len(firsts)))
 
 
-def _pack(size: int, buckets: int):
+def _triples_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Upper 48 bits of each document's distinct triples, with the number of documents."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            words = split_words(part.column("text"))
+            triples = runs_of_words(words.hashes, TRIPLE, 3)
+            rows = np.repeat(np.arange(part.num_rows), words.counts)[: len(triples)]
+            values, docs = np.unique(distinct(rows, triples)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(docs)], names=["triple", "docs"])
+
+
+def common_triples(source: DataFrame, rows: int) -> np.ndarray:
+    """Triples that about one document in 500 or more holds, in ascending order.
+
+    They are estimated on ``SAMPLED`` documents or so, which also bounds their
+    number.  They only decide which bucket a window goes to, never the result.
+    """
+    part = source.where(F.pmod(F.xxhash64("id"), F.lit(1 + rows // SAMPLED)) == 0).select("text")
+    docs = part.mapInArrow(_triples_of_documents, "triple long, docs long").groupBy("triple").agg(F.sum("docs").alias("docs"))
+    return np.sort(docs.where(F.col("docs") >= COMMON).select("triple").toArrow().column(0).to_numpy().astype(np.uint64))
+
+
+def _ranks(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Order of the triples from each word on; common ones come last."""
+    triples = runs_of_words(hashes, TRIPLE, 3)
+    ranks = triples >> np.uint64(1)
+    if len(common):
+        keys = triples >> np.uint64(16)
+        at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+        ranks |= (common[at] == keys).astype(np.uint64) << np.uint64(63)
+    return ranks
+
+
+def _pack(size: int, buckets: int, common: np.ndarray):
     """Map side: settle repeats within the slice, pack the other windows by minimiser."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +151,7 @@ def _pack(size: int, buckets: int):
                 if len(heads):
                     firsts = at[known][heads]
                     add(int(words.hashes[0] % np.uint64(buckets)), row[known][heads], firsts, many, None)
-                least = _least(runs_of_words(words.hashes, TRIPLE, 3), size - TRIPLE + 1)
+                least = _least(_ranks(words.hashes, common), size - TRIPLE + 1)
                 at, row = at[~known], row[~known]
                 heads, many = _stretches(at, least[at])
                 goes = (least[at[heads]] % np.uint64(buckets)).astype(np.int64)
@@ -215,9 +252,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if size < TRIPLE:
         raise ValueError(f"a window needs at least {TRIPLE} words")
     source = _named(docs, id_col, text_col).where("id is not null and text is not null")
-    total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + 3 * total // BUCKET_BYTES
-    packed = source.mapInArrow(_pack(size, buckets), _PACKED)
+    rows, total = source.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    buckets = 1 + 3 * (total or 0) // BUCKET_BYTES
+    packed = source.mapInArrow(_pack(size, buckets, common_triples(source, rows)), _PACKED)
     return packed.groupBy("bucket").applyInArrow(_sift(size), _CUTS)
 
 

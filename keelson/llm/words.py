@@ -50,6 +50,15 @@ def powers(count: int, base: np.uint64 = _STEP) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def place_factors(count: int) -> np.ndarray:
+    """A factor of its own for every place in a word.
+
+    Unlike the powers of one number, they don't let the differences of two
+    long words built from the same letters cancel out.
+    """
+    return mix(np.arange(1, max(count, 1) + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column, and where each row begins (one more entry than rows)."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -108,7 +117,7 @@ def split_words(texts: pa.Array, lower: bool = False, breaks: bytes = SEPARATORS
         return Words(data, starts, ends, np.zeros(0, np.uint64), rows)
     sizes = ends - starts
     heads = np.cumsum(sizes) - sizes
-    table, factors, letters = _LOWER_CODES if lower else _BYTE_CODES, powers(int(sizes.max())), data[letter]
+    table, factors, letters = _LOWER_CODES if lower else _BYTE_CODES, place_factors(int(sizes.max())), data[letter]
     hashes = np.empty(len(starts), dtype=np.uint64)
     cuts = np.unique(np.append(np.searchsorted(heads, np.arange(0, len(letters), _PART_BYTES)), len(starts)))
     for first, end in zip(cuts[:-1], cuts[1:]):  # in parts, as a byte takes 20 bytes here

@@ -2,11 +2,13 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import mixing, near_dedup, quality, sentencepiece_codec, substring_dedup, toxicity
+from keelson.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = " ".join(f"w{k}" for k in range(40))
@@ -47,6 +49,27 @@ def test_repeated_passages_go(docs):
         assert all(keep) is False or found[k]["text"] == text
 
 
+def test_a_common_phrase_fills_no_bucket(spark):
+    # Made-up texts that all hold one phrase between words of their own.
+    phrases = [f"{a} {b} phrase" for a in ("one", "some") for b in ("very", "most")]
+    texts = [(k, " ".join([*(f"a{k}x{i}" for i in range(12)), phrases[k % 4], *(f"b{k}x{i}" for i in range(12))])) for k in range(1200)]
+    docs = substring_dedup._named(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text").cache()
+    common = substring_dedup.common_triples(docs, len(texts))
+    assert len(common) == len(phrases)
+
+    def largest(known):
+        ranks = substring_dedup._ranks(split_words(pa.array([t for _, t in texts])).hashes, known)
+        return np.unique(substring_dedup._least(ranks, 11), return_counts=True)[1].max()
+
+    assert largest(common) <= 22 < largest(common[:0])
+
+
+def test_long_words_of_the_same_letters_differ():
+    # Letters dealt by the parity of the place's bits, and the other way round.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    assert len(set(split_words(pa.array([one, one.translate({97: "b", 98: "a"})])).hashes)) == 2
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for text in texts:
@@ -103,6 +126,40 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed_documents(df, (5, 2, 1)).count() == mixed.agg(F.sum("mix_copies")).first()[0]
 
 
+def brute_targets(sizes, weights, most):
+    """Share all words by weight; what full sources can't take goes to the others, again and again."""
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    full = set()
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        share = {s: most * sizes[s] if s in full else left * weight[s] / sum(weight[o] for o in sizes if o not in full) for s in sizes}
+        over = {s for s in sizes if s not in full and share[s] > most * sizes[s]}
+        if not over:
+            return share
+        full |= over
+
+
+@pytest.mark.parametrize("weights", [(5, 2, 1), (1, 9)])
+def test_targets_and_clashing_columns(spark, weights):
+    # Made-up documents, some with equal ids; two sources are too small for their share.
+    rows = [(k // 2, "word " * (k % 9), s, k, "x") for k in range(400) for s in [["b", "a", None, "ä", "c"][0 if k % 40 == 0 else 1 if k % 40 == 1 else 2 + k % 3]]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_offset long, mix_key string")
+    found = mixing.mix(df, weights).collect()
+    assert len(found) == len(rows) and {r["mix_offset"] for r in found} == set(range(400))
+    sizes = {}
+    for _, text, source, *_ in rows:
+        sizes[source] = sizes.get(source, 0) + len(words(text))
+    want = brute_targets(sizes, weights, 3)
+    assert any(t == 3 * sizes[s] for s, t in want.items())
+    assert all(r["mix_target"] == pytest.approx(want[r["source"]]) for r in found)
+    again = {(r["mix_offset"], r["mix_copies"]) for r in mixing.mix(df.repartition(5, "mix_offset"), weights).collect()}
+    assert again == {(r["mix_offset"], r["mix_copies"]) for r in found}
+
+
+def test_mix_of_nothing(spark):
+    assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string"), (5, 2, 1)).count() == 0
+
+
 def test_mix_of_texts_without_words(docs):
     assert mixing.mix(docs.where("text is null or text = ''"), (5, 2, 1)).agg(F.sum("mix_copies")).first()[0] == 0
 
