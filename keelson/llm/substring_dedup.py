@@ -33,8 +33,8 @@ from keelson.llm.words import Words, distinct, runs_of_words, slices, split_word
 
 TRIPLE = 3
 BUCKET_BYTES = 8 << 20
-SAMPLED = 4_000
-COMMON = 8  # sampled documents that hold a common triple
+SAMPLED = 2_000
+COMMON = 4  # sampled documents that hold a common triple
 SLICE_BYTES = 4 << 20
 _PACKED = "bucket long, ids binary, tags binary, firsts binary, sizes binary, text binary"
 _CUTS = "id long, tag long, first int, many int"
