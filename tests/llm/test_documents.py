@@ -179,11 +179,11 @@ def test_scores_without_labels_and_on_odd_texts(spark, docs):
     assert len(scores) == len(TEXTS) + 1 and {r["s"] for r in scores} == {0.5}
 
 
-def test_telling_words_come_from_all_labelled_rows(spark):
+def test_telling_words_come_from_the_fitted_rows(spark):
     labels = spark.range(80).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
     plain = labels.select("doc_id", F.lit("plain").alias("text"))
     fitted = {r["id"] for r in quality.labelled_sample(plain, labels, ["toxic"], most_rows=10).collect()}
-    rows = [(k, "plain grim" if k % 2 and k not in fitted else "plain") for k in range(80)]
+    rows = [(k, ("plain grim" if k in fitted else "plain other") if k % 2 else "plain") for k in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     chain = toxicity.fit_chain(docs, labels, ["toxic"], words=1, most_rows=10)
     assert len(fitted) == 10 and chain.vocabulary.tolist() == toxicity._word_rows(pa.array(["grim"]))[1].tolist()
