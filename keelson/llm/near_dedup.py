@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.components import components
 from keelson.llm.storage import stored
-from keelson.llm.words import mix, runs_of_words, slices, split_words
+from keelson.llm.words import frugal, mix, runs_of_words, slices, split_words
 
 BANDS, BINS = 20, 6
 BLOCK = 256
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     returned once per row, and a link of any of its texts links that id.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    sketches = stored(texts.mapInArrow(_sketch(size, bands, bins), "id long, n_shingles long, whole binary, bands array<long>"), "sketches")
+    sketches = stored(texts.mapInArrow(frugal(_sketch(size, bands, bins)), "id long, n_shingles long, whole binary, bands array<long>"), "sketches")
     full = sketches.where("whole is not null")
     sets = stored(full.groupBy("whole").agg(F.min(F.struct("id", "bands")).alias("first")).select("whole", "first.*"), "shingle-sets")
 
@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = stored(clusters.join(weights, "id"), "clusters")
     centres = clusters.groupBy("cluster").agg(F.max(F.struct("n", -F.col("id"))).alias("top")).select("cluster", (-F.col("top.col2")).alias("centre"))
 
-    members = texts.join(clusters.select("id", "cluster"), "id").mapInArrow(_with_sets(size), "id long, cluster long, shingles array<long>")
+    members = texts.join(clusters.select("id", "cluster"), "id").mapInArrow(frugal(_with_sets(size)), "id long, cluster long, shingles array<long>")
     members = stored(members, "members")
     heads = members.join(centres, [members["id"] == centres["centre"], members["cluster"] == centres["cluster"]]).select(centres["cluster"], "centre", F.col("shingles").alias("middle"))
     shared = F.size(F.array_intersect("shingles", "middle"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.boosted_trees import BoostedTrees, fit
 from keelson.llm.text_stats import STATISTICS, text_statistics
-from keelson.llm.words import slices
+from keelson.llm.words import frugal, slices
 
 MOST_ROWS = 40_000
 ACCEPTED = 0.3
@@ -56,7 +56,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: list[str], id_col
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text", most_rows: int = MOST_ROWS) -> BoostedTrees:
     """Fit on labelled documents outside the held-out fifth; without labels every score is 0.5."""
     sample = labelled_sample(docs, labels, [label], id_col, text_col, most_rows)
-    stats = F.arrow_udf(_statistics, "array<float>")
+    stats = F.arrow_udf(frugal(_statistics), "array<float>")
     table = sample.select("id", F.col(label).cast("double").alias("label"), stats("text").alias("stats")).toArrow().sort_by("id")
     values = table.column("stats").combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return fit(values, table.column("label").to_numpy())
@@ -68,7 +68,7 @@ def quality_score(model: BoostedTrees, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_over_slices(texts, 0, lambda part: model.predict(text_statistics(part))).ravel(), pa.float64())
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(frugal(score), "double")(text)
 
 
 def quality_scores(spark, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.llm.words import Words, distinct, runs_of_words, slices, split_words, text_bytes
+from keelson.llm.words import Words, distinct, frugal, runs_of_words, slices, split_words, text_bytes
 
 TRIPLE = 3
 BUCKET_BYTES = 8 << 20
@@ -112,7 +112,7 @@ def common_triples(source: DataFrame, rows: int) -> np.ndarray:
     number.  They only decide which bucket a window goes to, never the result.
     """
     part = source.where(F.pmod(F.xxhash64("id"), F.lit(1 + rows // SAMPLED)) == 0).select("text")
-    docs = part.mapInArrow(_triples_of_documents, "triple long, docs long").groupBy("triple").agg(F.sum("docs").alias("docs"))
+    docs = part.mapInArrow(frugal(_triples_of_documents), "triple long, docs long").groupBy("triple").agg(F.sum("docs").alias("docs"))
     return np.sort(docs.where(F.col("docs") >= COMMON).select("triple").toArrow().column(0).to_numpy().astype(np.uint64))
 
 
@@ -254,8 +254,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     source = _named(docs, id_col, text_col).where("id is not null and text is not null")
     rows, total = source.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = 1 + 3 * (total or 0) // BUCKET_BYTES
-    packed = source.mapInArrow(_pack(size, buckets, common_triples(source, rows)), _PACKED)
-    return packed.groupBy("bucket").applyInArrow(_sift(size), _CUTS)
+    packed = source.mapInArrow(frugal(_pack(size, buckets, common_triples(source, rows))), _PACKED)
+    return packed.groupBy("bucket").applyInArrow(frugal(_sift(size)), _CUTS)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
@@ -273,7 +273,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cuts = cuts.groupBy(F.col("id").alias(_ID), F.col("tag").alias(_TAG)).agg(F.collect_list(F.struct("first", "many")).alias(_COVERED))
     tagged = docs.withColumns({_ID: F.col(id_col).cast("long"), _TAG: _checksum(F.col(text_col))})
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_words long, n_removed long").fields])
-    return tagged.join(cuts, [_ID, _TAG], "left").drop(_ID, _TAG).mapInArrow(_cut(size, docs.columns, text_col), schema)
+    return tagged.join(cuts, [_ID, _TAG], "left").drop(_ID, _TAG).mapInArrow(frugal(_cut(size, docs.columns, text_col)), schema)
 
 
 def substring_dedup_digest(spark, tables_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ script, belongs to a word.  Null texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,6 +84,37 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
         first = end
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def frugal(work: Callable) -> Callable:
+    """Let a Python worker hand freed memory back to the system when ``work`` is done.
+
+    Spark keeps workers for later tasks.  Each would otherwise hold on to some
+    150 MB after large texts, which the executor then lacks in every later stage.
+    """
+    if inspect.isgeneratorfunction(work):
+
+        @functools.wraps(work)
+        def run(batches):
+            yield from work(batches)
+            _release_memory()
+
+    else:
+
+        @functools.wraps(work)
+        def run(rows):
+            out = work(rows)
+            _release_memory()
+            return out
+
+    return run
+
+
 @dataclass
 class Words:
     """Words of a column: byte spans, hashes, and the first word of each row."""
