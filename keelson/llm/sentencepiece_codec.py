@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.llm.words import slices, text_bytes
+from keelson.llm.words import frugal, slices, text_bytes
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -171,7 +171,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, sizes, exact], names=[key.name, "ids", "n_ids", "exact"])
 
     schema = StructType([key, *StructType.fromDDL("ids array<int>, n_ids int, exact boolean").fields])
-    return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(run, schema)
+    return docs.select(id_col, F.col(text_col).alias("text")).mapInArrow(frugal(run), schema)
 
 
 def encoded_documents(spark, tables_dir: str) -> DataFrame:

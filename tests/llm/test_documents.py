@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import mixing, near_dedup, quality, sentencepiece_codec, substring_dedup, toxicity
-from keelson.llm.words import split_words
+from keelson.llm.words import frugal, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE = " ".join(f"w{k}" for k in range(40))
@@ -64,6 +64,16 @@ def test_a_common_phrase_fills_no_bucket(spark):
     assert largest(common) <= 22 < largest(common[:0])
 
 
+def test_frugal_work_returns_what_it_did():
+    batches = [pa.record_batch({"n": [1, 2]}), pa.record_batch({"n": [3]})]
+
+    def each(batches):
+        yield from batches
+
+    assert list(frugal(each)(iter(batches))) == batches
+    assert frugal(lambda rows: rows.slice(1))(batches[0]).to_pylist() == [{"n": 2}]
+
+
 def test_long_words_of_the_same_letters_differ():
     # Letters dealt by the parity of the place's bits, and the other way round.
     one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
