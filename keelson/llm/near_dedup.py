@@ -167,12 +167,14 @@ def _by_rare_shingles(members: DataFrame, percent: int) -> DataFrame:
     Two sets that share enough also share one of their rarest shingles: of a set
     of n, those that remain if ``percent`` of n are taken away, and one more.
     Documents that only share a template have rare shingles of their own, so
-    they are compared with nothing.
+    they are compared with nothing.  A shingle counts per cluster: in a large
+    corpus some shingles recur by chance, and would chain most clusters together.
     """
     open_ones = members.where("not near").select("cluster").distinct()
     # Each set is hashed here, not once per shingle.
-    hashed = members.join(open_ones, "cluster", "left_semi").select("id", "shingles", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"))
-    sets = hashed.select("id", "text", "n", F.explode("shingles").alias("shingle"))
+    hashed = members.join(open_ones, "cluster", "left_semi").select("id", "cluster", "shingles", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"))
+    sets = hashed.select("id", "text", "n", "cluster", F.explode("shingles").alias("shingle"))
+    sets = sets.select("id", "text", "n", F.xxhash64("cluster", "shingle").alias("shingle"))
     common = sets.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
     rank = F.row_number().over(Window.partitionBy("id", "text").orderBy("seen", "shingle"))
     ranked = sets.join(common, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(1))).withColumn("rank", rank)

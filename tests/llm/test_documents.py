@@ -116,6 +116,14 @@ def test_documents_of_one_template_are_not_compared(spark):
     assert found == {k: min(k, 59) for k in range(61)}
 
 
+def test_a_chance_shingle_does_not_chain_clusters(spark):
+    # Made-up hashes: each cluster's documents share shingles of their own, and 7 occurs in both clusters.
+    sets = [(1, 0, [7, *range(10, 20)]), (2, 0, [7, *range(10, 20)]), (3, 1, [7, *range(30, 40)]), (4, 1, [7, *range(30, 40)])]
+    members = spark.createDataFrame([(k, c, False, s) for k, c, s in sets], "id long, cluster long, near boolean, shingles array<long>")
+    dealt = {r["id"]: r["cluster"] for r in near_dedup._by_rare_shingles(members, 9).collect()}
+    assert dealt == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).count() == 0
