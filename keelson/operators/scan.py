@@ -17,29 +17,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with at most so many rows is scanned whole in one task.
+WHOLE_KEY_ROWS = 100_000
+
+
+def busy_blocks(df: DataFrame, key: Sequence[str], block: Column, most: int = WHOLE_KEY_ROWS) -> Column | None:
+    """``block`` for keys with more than ``most`` rows in ``df``, NULL for others.
+
+    The scans below carry values between blocks, which costs further shuffles;
+    with this, only busy keys need them.  None if there is no such key.  The
+    keys come from a sketch in one pass: it finds every key with more than a
+    thousandth of the rows.  An estimate only steers how rows spread over tasks.
+    """
+    top = df.select(F.call_function("approx_top_k", F.xxhash64(*key), F.lit(1_000), F.lit(10_000)).alias("top"))
+    busy = [r["item"] for r in top.select(F.inline("top")).where(F.col("count") > most).collect()]
+    return F.when(F.xxhash64(*key).isin(busy), block) if busy else None
+
 
 def prior_max(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     value: str,
-    block: Column,
+    block: Column | None,
     out: str = "prior_max",
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among the key's strictly earlier rows.
 
     ``order`` must be unique within a key, and ``block`` must never decrease
     along ``order`` within a key (e.g. the first order column cut into fixed
-    windows).  Rows without an earlier row get NULL.
+    windows).  Rows without an earlier row get NULL.  A key whose block is NULL,
+    or every key if ``block`` is None, is scanned whole (see :func:`busy_blocks`).
     """
     key = list(key)
+    if block is None:
+        whole = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(whole))
     staged = df.withColumn("__blk", block)
     bkey = key + ["__blk"]
     within = Window.partitionBy(*bkey).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = staged.withColumn("__in", F.max(value).over(within))
-    blocks = staged.groupBy(*bkey).agg(F.max(value).alias("__bmax"))
+    blocks = staged.where("__blk is not null").groupBy(*bkey).agg(F.max(value).alias("__bmax"))
     carry_w = Window.partitionBy(*key).orderBy("__blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -55,24 +75,33 @@ def previous_value(
     key: Sequence[str],
     order: str,
     value: str,
-    block_size: int,
+    block: int | str | None,
     out: str = "previous",
+    backwards: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the row with the next lower ``order`` in the key.
 
     ``order`` is an integer column unique within the key (an offset).  Rows are
-    cut into blocks of ``block_size`` consecutive order values; the first row of
+    cut into blocks of ``block`` consecutive order values; the first row of
     a block takes the last value of the nearest earlier non-empty block.
+    ``block`` may also name a column of blocks, as for :func:`prior_max`, or be None.  With
+    ``backwards`` the value is that of the row with the next higher ``order``.
     """
     key = list(key)
-    staged = df.withColumn("__blk", F.call_function("div", F.col(order), F.lit(block_size)))
-    bkey = key + ["__blk"]
-    within = Window.partitionBy(*bkey).orderBy(order)
+    along = lambda c: F.col(c).desc() if backwards else F.col(c)
+    if block is None:
+        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*key).orderBy(along(order))))
+    staged, place = df, block
+    if isinstance(block, int):
+        staged, place = df.withColumn("__blk", F.call_function("div", F.col(order), F.lit(block))), "__blk"
+    bkey = key + [place]
+    within = Window.partitionBy(*bkey).orderBy(along(order))
     rows = staged.withColumn("__in", F.lag(value).over(within)).withColumn(
         "__first", F.row_number().over(within) == 1
     )
-    blocks = staged.groupBy(*bkey).agg(F.max_by(value, order).alias("__last"))
-    carry_w = Window.partitionBy(*key).orderBy("__blk")
+    last = F.min_by if backwards else F.max_by
+    blocks = staged.where(F.col(place).isNotNull()).groupBy(*bkey).agg(last(value, order).alias("__last"))
+    carry_w = Window.partitionBy(*key).orderBy(along(place))
     carry = blocks.select(*bkey, F.lag("__last").over(carry_w).alias("__carry"))
     joined = rows.join(carry, bkey, "left")
     return joined.withColumn(

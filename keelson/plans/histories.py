@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.functions.codecs import RECORD_COLUMNS
 from keelson.operators import timeline as tl
 from keelson.operators.latest import latest_by
-from keelson.operators.scan import numbered, previous_value
+from keelson.operators.scan import WHOLE_KEY_ROWS, busy_blocks, numbered, previous_value
 from keelson.plans.lake_reports import stored_state
 from keelson.plans.topic_reports import LATE_BLOCK_MS, latest_records
 from keelson.session import new_run_dir
@@ -22,22 +22,25 @@ from keelson.sources.topic import ARRIVAL, good_records
 HISTORY_DDL = "uuid STRING, name STRING, age INT, pt STRING, valid_from BIGINT, valid_to BIGINT"
 
 
-def record_versions(records: DataFrame) -> DataFrame:
+def record_versions(records: DataFrame, most: int = WHOLE_KEY_ROWS) -> DataFrame:
     """The versions of each ``uuid`` with the time each was valid.
 
     ``records`` are decoded records with their arrival.  Of records with equal
     ``uuid`` and ``dt`` the last arrival counts.  Neighbours in time with equal
-    name, age and partition are one version.  Both looks at a neighbour work in
-    blocks of time, so a key with very many records is spread over tasks.
+    name, age and partition are one version.  A key with more than ``most``
+    records is looked at in blocks of time, so that it is spread over tasks.
     """
     values = ["name", "age", "pt"]
-    at_time = latest_by(records, ["uuid", "dt"], ARRIVAL, values).withColumn("is", F.struct(*values))
-    seen = previous_value(at_time, ["uuid"], "dt", "is", LATE_BLOCK_MS, out="was")
-    begins = seen.where(~F.col("was").eqNullSafe(F.col("is"))).select("uuid", *values, "dt")
-    # Backwards in time, the version before is the one that follows.
-    backwards = begins.withColumn("back", F.bitwise_not("dt"))
-    ended = previous_value(backwards, ["uuid"], "back", "dt", LATE_BLOCK_MS, out="valid_to")
-    return ended.select("uuid", *values, F.col("dt").alias("valid_from"), "valid_to")
+    block = busy_blocks(records, ["uuid"], F.call_function("div", F.col("dt"), F.lit(LATE_BLOCK_MS)), most)
+    place = ["uuid"] if block is None else ["uuid", "block"]
+    # Dealt once by key and block, which every step below can use.
+    dealt = (records if block is None else records.withColumn("block", block)).repartition(*place)
+    block = None if block is None else "block"
+    at_time = latest_by(dealt.withColumn("is", F.struct(*values)), [*place, "dt"], ARRIVAL, ["is"])
+    seen = previous_value(at_time, ["uuid"], "dt", "is", block, out="was")
+    begins = seen.where(~F.col("was").eqNullSafe(F.col("is"))).select(*place, "is", "dt")
+    ended = previous_value(begins, ["uuid"], "dt", "dt", block, out="valid_to", backwards=True)
+    return ended.select("uuid", "is.*", F.col("dt").alias("valid_from"), "valid_to")
 
 
 def record_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:

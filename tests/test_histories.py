@@ -29,6 +29,10 @@ def test_record_history(spark, tables):
     assert collect(histories.record_history_build(spark, tables)) == _sorted(want)
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_record_versions_over_blocks(spark):
     # Made-up records: a value that comes back, a late and a repeated one, and the least and greatest times.
     rows = [("a", "x", 1, dt, "p", 0, 0, k) for k, dt in enumerate([5, -(2**63), 2**63 - 1, 120_000])]
@@ -42,6 +46,15 @@ def test_record_versions_over_blocks(spark):
     ]
 
 
+def test_record_versions_of_busy_keys(spark):
+    # Made-up records: with blocks of time the answer is that of a key scanned whole, which takes one shuffle.
+    rows = [("a" if k % 3 else "b", f"n{k * k % 5 // 2}", 1, k * 25_000 - 500_000, "p", k, 0, k) for k in range(60)]
+    records = spark.createDataFrame(rows, "uuid string, name string, age int, dt long, pt string, timestamp int, partition int, offset long")
+    whole = histories.record_versions(records)
+    assert shuffles(whole) == 1
+    assert collect(histories.record_versions(records, most=30)) == collect(whole)
+
+
 def test_key_version_history(spark, tables):
     ok = brute.counted(tables)
     cols = (*brute.COLS, "_commit", "_seq")
