@@ -23,7 +23,7 @@ from keelson.functions.codecs import RECORD_COLUMNS, TYPED_DDL
 from keelson.functions.scalars import epoch_millis
 from keelson.lake.table import text_table
 from keelson.operators.latest import latest_by
-from keelson.operators.scan import prior_max
+from keelson.operators.scan import WHOLE_KEY_ROWS, busy_blocks, prior_max
 from keelson.sources.topic import ARRIVAL, POSITION, good_records
 from keelson.streaming.console import print_rows
 from keelson.streaming.ingest import arrival_columns, checkpoint_stream_id
@@ -34,19 +34,25 @@ OLD_VALUES = ["name", "age", "dt", "pt"]
 LOG_DDL = f"partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, {TYPED_DDL}, change STRING, old_name STRING, old_age INT, old_dt BIGINT, old_pt STRING, batch BIGINT"
 
 
-def changes_of(records: DataFrame) -> DataFrame:
+def changes_of(records: DataFrame, most: int = WHOLE_KEY_ROWS) -> DataFrame:
     """Add ``change`` and the ``old_`` columns to records with their arrival.
 
     ``insert`` for a key's first record, ``late`` if an earlier one has a greater
     ``dt``, else ``update``.  The old values are those of the earlier record with
-    the greatest ``dt``, the last arrival among equals.
+    the greatest ``dt``, the last arrival among equals.  Keys with more than
+    ``most`` records are scanned in blocks of time.
     """
     ms = epoch_millis("timestamp", records.schema["timestamp"].dataType)
-    staged = records.withColumn("__row", F.struct("dt", *ARRIVAL, "name", "age", "pt"))
-    seen = prior_max(staged, ["uuid"], ARRIVAL, "__row", F.floor(ms / BLOCK_MS), out="__old")
+    block = busy_blocks(records, ["uuid"], F.floor(ms / BLOCK_MS), most)
+    packed = ["dt", *ARRIVAL, "name", "age", "pt"]
+    others = [c for c in records.columns if c not in packed]
+    # Only the packed row is shuffled, not its columns as well.
+    staged = records.select(*others, F.struct(*packed).alias("__row"), (F.lit(None) if block is None else block).alias("__block"))
+    seen = prior_max(staged, ["uuid"], [f"__row.{c}" for c in ARRIVAL], "__row", None if block is None else F.col("__block"), out="__old")
     old = F.col("__old")
-    change = F.when(old.isNull(), "insert").when(old["dt"] > F.col("dt"), "late").otherwise("update")
-    return seen.select(*records.columns, change.alias("change"), *[old[c].alias(f"old_{c}") for c in OLD_VALUES])
+    change = F.when(old.isNull(), "insert").when(old["dt"] > F.col("__row.dt"), "late").otherwise("update")
+    columns = [F.col(f"__row.{c}" if c in packed else c).alias(c) for c in records.columns]
+    return seen.select(*columns, change.alias("change"), *[old[c].alias(f"old_{c}") for c in OLD_VALUES])
 
 
 class ChangeLog:

@@ -17,6 +17,7 @@ from keelson.plans import catalog_reports
 from keelson.session import new_run_dir
 from keelson.sources.topic import topic_stream
 from keelson.streaming import ingest, jobs
+from keelson.streaming.changelog import changes_of
 
 
 def changes(folder):
@@ -38,6 +39,17 @@ def test_change_log(spark, odd, split_topic):  # noqa: F811
     assert sorted(map(tuple, jobs.upsert_changelog_stream(spark, split_topic, max_files_per_trigger=1).collect())) == want
 
 
+def test_changes_of_busy_keys(spark):
+    # Made-up records: with blocks of time the answer is that of a key scanned whole, which takes one shuffle.
+    rows = [("a" if k % 3 else "b", f"n{k}", 1, k * 7 % 30, "p", k * 25, 0, k) for k in range(60)]
+    records = spark.createDataFrame(rows, "uuid string, name string, age int, dt long, pt string, seconds long, partition int, offset long")
+    records = records.withColumn("timestamp", F.timestamp_seconds("seconds")).drop("seconds")
+    whole = changes_of(records)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert collect(changes_of(records, most=30)) == collect(whole)
+    assert {r["change"] for r in whole.collect()} == {"insert", "late", "update"}
+
+
 def test_live_counts(spark, odd, split_topic):  # noqa: F811
     want = Counter((r[4], int(r[2])) for r in brute.stream_latest(odd))
     for folder, files in ((odd, None), (split_topic, 1)):
