@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def print_rows(df: DataFrame) -> None:
@@ -10,13 +11,14 @@ def print_rows(df: DataFrame) -> None:
 
     Each task writes its own rows to its standard output as ``a | b | c``
     (NULL spelled out); nothing is collected to the driver, so the print
-    scales with the cluster.  The task-side function is self-contained so
-    that executors need nothing of this package.
+    scales with the cluster.  Spark makes the lines, so that Python gets one
+    text per row.  The task-side function is self-contained so that executors
+    need nothing of this package.
     """
-    columns = df.columns
+    shown = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in df.columns]
 
     def emit(rows):
         for row in rows:
-            print(" | ".join("NULL" if row[c] is None else str(row[c]) for c in columns))
+            print(row[0])
 
-    df.foreachPartition(emit)
+    df.select(F.concat_ws(" | ", *shown)).foreachPartition(emit)
