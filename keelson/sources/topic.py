@@ -116,7 +116,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Drop verbatim redeliveries: one row per ``(partition, offset)``."""
+    """Drop verbatim redeliveries: one row per ``(partition, offset)``.
+
+    Rows with text are first brought together by position.  Spark would
+    otherwise sort them in each reading task as well, which takes memory for the
+    whole of its input and finds hardly any copies.
+    """
+    if any(isinstance(f.dataType, (StringType, BinaryType)) for f in messages.schema.fields):
+        messages = messages.repartition(*POSITION)
     return messages.dropDuplicates(POSITION)
 
 

@@ -36,7 +36,7 @@ from keelson.functions.codecs import RECORD_COLUMNS
 from keelson.lake.catalog import CatalogSync
 from keelson.lake.table import LakeTable, newest_folder
 from keelson.streaming.console import print_rows
-from keelson.sources.topic import POSITION
+from keelson.sources.topic import POSITION, distinct_messages
 
 Decoder = Callable[[DataFrame], DataFrame]
 
@@ -198,7 +198,7 @@ class IngestSink:
         decoded = self.decoder(batch)
         if not self.check_keys:  # which may still quarantine a decoded record
             decoded = decoded.withColumn("value", F.when(F.col("is_bad"), F.col("value")))
-        decoded = decoded.dropDuplicates(POSITION).persist()
+        decoded = distinct_messages(decoded).persist()
         try:
             if self.quarantine:
                 bad = decoded.where(F.col("is_bad")).select(

@@ -5,7 +5,7 @@ import re
 
 from keelson.functions.codecs import csv_decode, split_decode, split_decode_good
 from keelson.plans import topic_reports
-from keelson.sources.topic import good_records
+from keelson.sources.topic import decoded_messages, good_records
 
 
 def _plan(df):
@@ -39,3 +39,9 @@ def test_good_records_parse_once(spark, tables):
     plan = _plan(good_records(_messages(spark, tables), distinct=False))
     assert plan.count("split(") == 1
     assert not re.search(r"^\W*Filter ", plan, re.M)
+
+
+def test_redeliveries_are_sorted_out_once(spark, tables):
+    plan = _plan(decoded_messages(_messages(spark, tables)))
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert plan.count("Exchange") == 1
