@@ -31,6 +31,8 @@ LATE_BLOCK_MS = 60_000
 ROWS_PER_BLOCK = 1_000_000
 # Offsets per block when scanning a topic partition in offset order.
 OFFSET_BLOCK = 1 << 20
+# Messages that one task joins with their headers.
+JOINED_PER_TASK = 500_000
 # Relative standard deviation asked of the distinct-count sketch.
 APPROX_RSD = 0.01
 # Rank accuracy of the quantile sketch (error about 1 / accuracy).
@@ -348,13 +350,20 @@ def last_header(headers: Column, key: str) -> Column:
 
 
 def producer_formats(messages: DataFrame, headers: DataFrame) -> DataFrame:
-    """Messages and undecodable ones per producer, schema version and number of fields."""
+    """Messages and undecodable ones per producer, schema version and number of fields.
+
+    The number of tasks follows from that of the messages, as positions take far
+    less room when shuffled than when sorted.  Redeliveries are dropped after the
+    join, which leaves the rows in the order that this needs.
+    """
+    tasks = messages.count() // JOINED_PER_TASK + 1
     day = utc_day(F.col("timestamp"), messages.schema["timestamp"].dataType)
     decoded = split_decode(messages.select(*POSITION, "timestamp", "value"))
     fields = field_count(utf8_text(F.col("value"))).cast("int")
-    sent = distinct_messages(decoded.select(*POSITION, day.alias("day"), fields.alias("fields"), "is_bad"))
+    sent = decoded.select(*POSITION, day.alias("day"), fields.alias("fields"), "is_bad")
     named = headers.select(*POSITION, *[last_header(F.col("headers"), k).alias(k) for k in ("producer", "schema_version")])
-    return sent.join(distinct_messages(named), POSITION, "left").groupBy("producer", "schema_version", "fields").agg(
+    both = sent.repartition(tasks, *POSITION).join(named, POSITION, "left").dropDuplicates(POSITION)
+    return both.groupBy("producer", "schema_version", "fields").agg(
         F.count("*").alias("messages"), F.count_if("is_bad").alias("bad"), F.min("day").alias("first_day")
     )
 

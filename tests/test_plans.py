@@ -45,3 +45,12 @@ def test_redeliveries_are_sorted_out_once(spark, tables):
     plan = _plan(decoded_messages(_messages(spark, tables)))
     assert len(re.findall(r"\bSort \[", plan)) == 1
     assert plan.count("Exchange") == 1
+
+
+def test_format_audit_gets_tasks_by_its_messages(spark, tables, monkeypatch):
+    messages, headers = _messages(spark, tables), spark.read.parquet(f"{tables}/feed_headers.parquet")
+    want = sorted(map(str, topic_reports.producer_formats(messages, headers).collect()))
+    monkeypatch.setattr(topic_reports, "JOINED_PER_TASK", 100, raising=False)
+    audit = topic_reports.producer_formats(messages, headers)
+    assert f"hashpartitioning(partition#, offset#, {messages.count() // 100 + 1})" in re.sub(r"#\d+L?", "#", _plan(audit))
+    assert sorted(map(str, audit.collect())) == want
