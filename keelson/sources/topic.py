@@ -120,11 +120,12 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     Rows with text are first brought together by position.  Spark would
     otherwise sort them in each reading task as well, which takes memory for the
-    whole of its input and finds hardly any copies.
+    whole of its input and finds hardly any copies.  The offset comes first, as
+    it tells most rows apart, which makes the sort quicker.
     """
     if any(isinstance(f.dataType, (StringType, BinaryType)) for f in messages.schema.fields):
         messages = messages.repartition(*POSITION)
-    return messages.dropDuplicates(POSITION)
+    return messages.dropDuplicates(POSITION[::-1])
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
