@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keelson.functions.codecs import RECORD_COLUMNS, TYPED_DDL
 from keelson.functions.scalars import epoch_millis
-from keelson.lake.table import text_table
+from keelson.lake.table import _folders, text_table
 from keelson.operators.latest import latest_by
 from keelson.operators.scan import WHOLE_KEY_ROWS, busy_blocks, prior_max
 from keelson.sources.topic import ARRIVAL, POSITION, good_records
@@ -75,8 +75,13 @@ class ChangeLog:
             rows = self.spark.read.schema(LOG_DDL).option("recursiveFileLookup", "true").parquet(f"{self.path}/log")
         except AnalysisException:  # nothing written yet
             rows = self.spark.createDataFrame([], LOG_DDL)
-        # A position written again counts as written last.
-        return latest_by(rows.where(F.col("batch") < upto), POSITION, ["batch"])
+        rows = rows.where(F.col("batch") < upto)
+        # A batch writes each position once, so one batch is read as it stands.
+        if sum(int(n.removeprefix("part-")) < upto for n in _folders(self.spark, f"{self.path}/log")) < 2:
+            return rows
+        # A position written again counts as written last.  Its rows are brought
+        # together first, or each reading task would sort all of its input too.
+        return latest_by(rows.repartition(*POSITION), POSITION, ["batch"])
 
     def read(self) -> DataFrame:
         """The log so far, one row per record."""

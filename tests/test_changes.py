@@ -1,5 +1,6 @@
 """Change log, live counts, joint reads, publishing what changed, and bundles, against plain Python."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -15,7 +16,7 @@ from keelson.functions.custom import decode_bundles
 from keelson.lake.catalog import publish_changed
 from keelson.plans import catalog_reports
 from keelson.session import new_run_dir
-from keelson.sources.topic import topic_stream
+from keelson.sources.topic import MESSAGE_DDL, topic_stream
 from keelson.streaming import ingest, jobs
 from keelson.streaming.changelog import changes_of
 
@@ -39,6 +40,21 @@ def test_change_log(spark, odd, split_topic):  # noqa: F811
     assert sorted(map(tuple, jobs.upsert_changelog_stream(spark, split_topic, max_files_per_trigger=1).collect())) == want
 
 
+def test_a_log_of_one_batch_is_read_as_it_stands(spark):
+    # Made-up messages: one sent twice, one with an empty name and two that can't be decoded, then a late record.
+    lines = [(0, b"a,ann,1,20,x"), (0, b"a,ann,1,20,x"), (1, b"b,,2,5,y"), (2, b"broken"), (3, None), (4, b"a,amy,1,10,x")]
+    folder = new_run_dir(spark, "one-batch")
+    rows = [("t", 0, n, datetime.datetime(2026, 3, 1, 0, n), 0, None, v) for n, v in lines]
+    spark.createDataFrame(rows, MESSAGE_DDL).write.parquet(f"{folder}/feed_messages.parquet")
+    log = jobs.upsert_changelog_stream(spark, folder)
+    assert "Exchange" not in log._jdf.queryExecution().executedPlan().toString()
+    assert collect(log, ["offset", "change", "uuid", "name", "pt", "old_name"]) == [
+        (0, "insert", "a", "ann", "x", None),
+        (1, "insert", "b", "", "y", None),
+        (4, "late", "a", "amy", "x", "ann"),
+    ]
+
+
 def test_changes_of_busy_keys(spark):
     # Made-up records: with blocks of time the answer is that of a key scanned whole, which takes one shuffle.
     rows = [("a" if k % 3 else "b", f"n{k}", 1, k * 7 % 30, "p", k * 25, 0, k) for k in range(60)]
