@@ -43,8 +43,9 @@ def replay_quarantine(table: LakeTable, quarantine: str, decoder: Decoder = csv_
         table = table.with_column("replayed", BooleanType())
     if not path_exists(spark, quarantine):
         return table
-    decoded = decoder(waiting_messages(spark, quarantine))
-    readable = decoded.where(~F.col("is_bad") & (F.col(table.key) != "")).persist()
+    # Kept before the filter, which Spark would otherwise answer by parsing each message again.
+    decoded = decoder(waiting_messages(spark, quarantine)).drop("value").persist()
+    readable = decoded.where(~F.col("is_bad") & (F.col(table.key) != ""))
     try:
         many, digest = readable.agg(F.count("*"), F.sum(F.xxhash64(*POSITION).cast("decimal(38,0)"))).first()
         if not many:
@@ -58,5 +59,5 @@ def replay_quarantine(table: LakeTable, quarantine: str, decoder: Decoder = csv_
         table.upsert(late, f"replay-{many}-{digest}", 0)
         readable.select(*POSITION).write.mode("append").parquet(_marks(quarantine))
     finally:
-        readable.unpersist()
+        decoded.unpersist()
     return table

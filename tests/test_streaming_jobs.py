@@ -1,6 +1,7 @@
 """Streaming ingest and follow jobs against plain-Python versions."""
 
 import os
+import re
 
 import brute
 import pytest
@@ -269,3 +270,17 @@ def test_replaying_again_changes_nothing(spark, tmp_path):
         assert collect(table.snapshot()) == [("k1", "a, b", None, "7", "p", True)]
         assert table.commits().count() == 1
         assert collect(waiting_messages(spark, quarantine).select("offset")) == [(2,), (3,)]
+
+
+def test_quarantined_messages_are_parsed_once(spark, tmp_path, monkeypatch):
+    from keelson.lake.table import LakeTable, text_table
+    from keelson.streaming.replay import replay_quarantine
+
+    # A made-up message.
+    rows = spark.createDataFrame([(0, 1, b'k1,"a, b",,7,p')], "partition int, offset long, value binary")
+    rows.withColumn("timestamp", F.timestamp_seconds(F.lit(1))).write.parquet(str(tmp_path / "quarantine"))
+    schema = spark.createDataFrame([], "uuid string, name string, age string, dt string, pt string").schema
+    plans = []
+    monkeypatch.setattr(LakeTable, "upsert", lambda self, batch, *args: plans.append(batch._jdf.queryExecution().executedPlan().toString()))
+    replay_quarantine(text_table(spark, str(tmp_path / "t"), "t", schema), str(tmp_path / "quarantine"))
+    assert "split(" in plans[0] and not re.search(r"Filter .*split\(", plans[0])
