fanout_stream_ingest: find the newest rows once for both tables

Symptom: each target table sorted and shuffled the whole batch to find the newest record per key, though both store the same rows. Reading the merge-on-read table joined its base twice with a log that had nothing pending.
Evidence: over 340,058 messages two stages each shuffled the same 148,487 rows (11 MB), and the final read scanned the merge-on-read base twice.
Fix: targets with the same projection, schema and merge rule share one cached set of newest rows. A merge-on-read table without pending changes is read from its base alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1138 s, shuffle 6.66 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 9.08 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 5995 -> 4877 s, shuffle 40.30 -> 24.72 GB, spill 0.00 -> 0.00 GB, read 64.91 -> 53.11 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1339 -> 1119 s, shuffle 6.66 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 9.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -569,7 +569,7 @@ class LakeTable:
         rows = self._rows_at(upto)
         cols = self._columns_all()
         base = self.current_base(rows, upto).select(*cols)
-        if not self.merge_on_read:
+        if not self.merge_on_read or not self._pending_ids(rows, upto):
             out = base if self._base_is_unique(rows, upto) else self.rule.merge(base)
             return out if hidden else out.select(*self.columns)
         pending = self.pending_changes(rows, upto).select(*cols)
@@ -697,22 +697,25 @@ class LakeTable:
         rows: list[Row],
         full: bool,
         unique: bool = False,
+        cached: bool = False,
     ) -> list[dict]:
         """Merge ``incoming`` into the base and write version ``commit_id``.
 
         Rewrites the incoming rows' partitions and those that hold their keys
         now (all current partitions when ``full``).  The incoming rows are kept
-        while that is found out, so they are computed once.  ``unique`` tells
-        that they hold each key once.  Returns the partition entries of the new
-        version, zero counts included.
+        while that is found out, so they are computed once, unless the caller has
+        ``cached`` them.  ``unique`` tells that they hold each key once.  Returns
+        the partition entries of the new version, zero counts included.
         """
-        incoming = incoming.persist()
+        if not cached:
+            incoming = incoming.persist()
         try:
             if unique and not self._versions(rows):
                 return self._write_first(incoming, commit_id)
             return self._rewrite_kept(incoming, commit_id, rows, full)
         finally:
-            incoming.unpersist()
+            if not cached:
+                incoming.unpersist()
 
     def _rewrite_kept(self, incoming: DataFrame, commit_id: int, rows: list[Row], full: bool) -> list[dict]:
         stored = self.current_base(rows).select(*self._columns_all())
@@ -776,21 +779,26 @@ class LakeTable:
             }
         )
 
-    def upsert(self, batch: DataFrame, stream_id: str | None = None, batch_id: int | None = None) -> int | None:
+    def newest(self, batch: DataFrame) -> DataFrame:
+        """The rows that :meth:`upsert` stores of ``batch``: the newest per key, in the table's types."""
+        return self._prepare(batch, 0)
+
+    def upsert(self, batch: DataFrame, stream_id: str | None = None, batch_id: int | None = None, merged: bool = False) -> int | None:
         """Write one batch as one commit; returns its number, or None if skipped.
 
         A batch of a stream that is already committed (same ``stream_id`` and
         ``batch_id``) is skipped, which makes a replayed micro-batch harmless.
         Copy-on-write rewrites the touched partitions as a new base version;
         merge-on-read appends the batch's per-key winners as a delta commit
-        and then compacts and cleans as configured.
+        and then compacts and cleans as configured.  ``merged`` tells that the
+        batch comes from :meth:`newest` and is cached, so that neither is done again.
         """
         rows = self._timeline_rows()
         if stream_id is not None and self.already_committed(stream_id, batch_id, rows):
             return None
         commit_id, instant = self._next_commit(rows)
         started = _now()
-        prepared = self._prepare(batch, commit_id)
+        prepared = batch.withColumn("_commit", F.lit(commit_id).cast("bigint")) if merged else self._prepare(batch, commit_id)
         if self.merge_on_read:
             self._record(commit_id, instant, DELTA, started, [], stream_id, batch_id, INFLIGHT)
             out_dir = f"{self.changes_dir}/_commit={commit_id}"
@@ -806,7 +814,7 @@ class LakeTable:
             self._after_delta()
         else:
             self._record(commit_id, instant, COMMIT, started, [], stream_id, batch_id, INFLIGHT)
-            entries = self._rewrite(prepared, commit_id, rows, full=False, unique=True)
+            entries = self._rewrite(prepared, commit_id, rows, full=False, unique=True, cached=merged)
             self._record(commit_id, instant, COMMIT, started, entries, stream_id, batch_id)
             if self.retain_commits is not None:
                 self.clean(self.retain_commits)

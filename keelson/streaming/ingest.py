@@ -9,7 +9,8 @@ One streaming query reads the topic and hands every micro-batch to
 3. writes undecodable messages, with their position and raw bytes, to the
    quarantine (one folder per stream and batch, overwritten on replay),
 4. optionally prints every decoded record from the tasks that hold it,
-5. upserts each target table with its own projection; each target skips a
+5. upserts each target table with its own projection, finding the newest row
+   per key once for targets that store the same; each target skips a
    batch it already committed, so a replayed batch after a restart changes
    nothing, and a failure between two targets is repaired by the replay,
 6. publishes each target to the catalog,
@@ -54,6 +55,11 @@ class Target:
     catalog: CatalogSync | None = None
     optional: StructField | None = None
 
+    @property
+    def form(self) -> tuple:
+        """Targets of one form store the same rows of a batch."""
+        return id(self.conform), self.table.rule, self.table._row_schema().json()
+
     def widen_for(self, rows: DataFrame) -> None:
         """Add the optional column if the table lacks it and ``rows`` need it."""
         added = self.optional
@@ -199,6 +205,7 @@ class IngestSink:
         if not self.check_keys:  # which may still quarantine a decoded record
             decoded = decoded.withColumn("value", F.when(F.col("is_bad"), F.col("value")))
         decoded = distinct_messages(decoded).persist()
+        newest: dict[tuple, DataFrame] = {}
         try:
             if self.quarantine:
                 bad = decoded.where(F.col("is_bad")).select(
@@ -213,7 +220,13 @@ class IngestSink:
                 if self.check_keys:
                     rows = self._with_keys(rows, target.table.key, good, self._quarantined(sid, batch_id))
                 target.widen_for(rows)
-                target.table.upsert(rows, sid, batch_id)
+                form = target.form
+                shared = [t.form for t in self.targets].count(form) > 1
+                if shared:
+                    if form not in newest:
+                        newest[form] = target.table.newest(rows).persist()
+                    rows = newest[form]
+                target.table.upsert(rows, sid, batch_id, merged=shared)
                 # Also after a replayed batch: a stop may have come between its commit and this.
                 if target.catalog is not None:
                     target.catalog.sync()
@@ -222,7 +235,8 @@ class IngestSink:
             if self.positions:
                 self._commit_positions(decoded, f"{sid}-{batch_id}")
         finally:
-            decoded.unpersist()
+            for kept in (decoded, *newest.values()):
+                kept.unpersist()
 
     def _quarantined(self, sid: str, batch_id: int) -> str:
         return f"{self.quarantine}/stream={sid}/batch={batch_id}"

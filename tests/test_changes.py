@@ -14,6 +14,7 @@ from test_timeline_fold import batch, small_table
 from keelson.functions.codecs import split_decode
 from keelson.functions.custom import decode_bundles
 from keelson.lake.catalog import publish_changed
+from keelson.lake.table import LakeTable
 from keelson.plans import catalog_reports
 from keelson.session import new_run_dir
 from keelson.sources.topic import MESSAGE_DDL, topic_stream
@@ -128,3 +129,22 @@ def test_bundles_keep_good_parts_beside_bad_ones(spark):
     got = decode_bundles(messages, lambda m: bytes(m or b"").split(b"\n"), split_decode, f"{folder}/bad")
     assert collect(got, ["id", "part", "uuid", "pt", "is_bad"]) == sorted([(1, 1, "k1", "d", False), (1, 2, None, None, True), (1, 3, None, None, True), (1, 4, "k2", "d\r", False), (2, 1, None, None, True)], key=str)
     assert spark.read.parquet(f"{folder}/bad").count() == 3
+
+
+def test_targets_that_store_the_same_share_the_newest_rows(spark, monkeypatch):
+    # Made-up messages: a redelivered one, an older record and one that can't be decoded.
+    lines = [(0, b"a,ann,1,20,x"), (0, b"a,ann,1,20,x"), (1, b"a,amy,1,10,y"), (2, b"broken"), (3, b"b,,2,5,y")]
+    messages = spark.createDataFrame([("t", 0, n, datetime.datetime(2026, 3, 1, 0, n), 0, None, v) for n, v in lines], MESSAGE_DDL)
+    folder = new_run_dir(spark, "shared")
+    tables = [small_table(spark, f"{folder}/{mor}", mor, compact_every=1) for mor in (True, False)]
+    conform, merged = ingest.as_text_record(), []
+    prepare = LakeTable._prepare
+    monkeypatch.setattr(LakeTable, "_prepare", lambda self, *args: merged.append(self) or prepare(self, *args))
+    sink = ingest.IngestSink(split_decode, [ingest.Target(t, conform) for t in tables], f"{folder}/none")
+    sink._stream_id = "s"
+    for runs in (1, 2):  # the second time is a replay
+        sink(messages, 0)
+        for table in tables:
+            assert collect(table.snapshot()) == [("a", "ann", "1", "20", "x"), ("b", "", "2", "5", "y")]
+            assert "Join" not in table.snapshot()._jdf.queryExecution().executedPlan().toString()
+        assert len(merged) == runs
